@@ -55,6 +55,11 @@ def _position(h1: Column, h2: Column, m: Column, i: Column) -> Column:
     return F.pmod(a + i * b, m)
 
 
+def _bit_mask(bit: Column) -> Column:
+    """``1 << bit`` as a 64-bit word (bit 63 gives the sign bit)."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.cast("int"))
+
+
 def build_layers(pairs: DataFrame, error_rate: float = 0.01) -> DataFrame:
     """One Bloom layer per key from distinct ``(key, member, layer)`` rows.
 
@@ -72,7 +77,7 @@ def build_layers(pairs: DataFrame, error_rate: float = 0.01) -> DataFrame:
         F.explode(F.transform(F.sequence(F.lit(0), F.col("_k") - 1),
                               lambda i: _position(h1, h2, F.col("_m"), i.cast("bigint")))).alias("_pos"))
     words = positions.groupBy("key", "_n", "_layer", "_m", "_k", (F.col("_pos") / 64).cast("bigint").alias("_w")) \
-        .agg(F.bit_or(F.shiftleft(F.lit(1).cast("bigint"), (F.col("_pos") % 64).cast("int"))).alias("_bits"))
+        .agg(F.bit_or(_bit_mask(F.col("_pos") % 64)).alias("_bits"))
     per_key = words.groupBy("key", "_n", "_layer", "_m", "_k").agg(
         F.map_from_entries(F.collect_list(F.struct("_w", "_bits"))).alias("_map"))
     dense = F.transform(F.sequence(F.lit(0).cast("bigint"), (F.col("_m") / 64).cast("bigint") - 1),
@@ -93,7 +98,7 @@ def maybe_contains(layers: Column, member: Column) -> Column:
         def bit_set(i: Column) -> Column:
             pos = _position(h1, h2, layer["m"], i.cast("bigint"))
             word = F.element_at(layer["words"], (pos / 64).cast("int") + 1)
-            return F.shiftright(word, (pos % 64).cast("int")).bitwiseAND(F.lit(1)) == 1
+            return word.bitwiseAND(_bit_mask(pos % 64)) != 0
 
         return F.forall(F.sequence(F.lit(0), layer["k"] - 1), bit_set)
 

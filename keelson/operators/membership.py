@@ -84,7 +84,10 @@ def load_outcomes(rows: DataFrame, order: list[Column], chunk: Column, value: st
     the key comes from a small per-piece table.  A member's first piece comes from a partial
     aggregation per ``(key, member)``.
     """
-    ordered = rows.withColumn("_ord", F.struct(*order)).withColumn("_chunk", chunk)
+    # Exact duplicate rows tie on every ordering column; a per-row id settles the tie the same
+    # way in every window, so each copy gets one consistent set of flags.
+    ordered = rows.withColumn("_ord", F.struct(*order, F.monotonically_increasing_id().alias("_tie")))
+    ordered = ordered.withColumn("_chunk", chunk)
     w = Window.partitionBy("key", "_chunk").orderBy("_ord")
     w_pair = Window.partitionBy("key", "_chunk", "member").orderBy("_ord")
     ordered = (ordered
