@@ -17,6 +17,7 @@ from keelson.operators import upsert as ups
 from keelson.session import new_run_dir
 from keelson.sinks.ledger import OffsetLedger
 from keelson.sinks.versioned import VersionedTable
+from keelson.streaming.jobs import archive_rows, archive_sink, read_archive
 from keelson.sources.tables import read_table
 
 LOG, LEDGER, TARGET = "log_records", "offset_commits", "follower_counts"
@@ -179,3 +180,26 @@ def upsert_latest(spark: SparkSession, root: str, table_dir: str | None = None)
 
 def upsert_change_report(spark: SparkSession, root: str) -> DataFrame:
     return ups.upsert_change_report(read_table(spark, root, TARGET), ups.latest_from_log(_log(spark, root)))
+
+
+# -- archive backfill -----------------------------------------------------------------------
+
+def log_archive_backfill(spark: SparkSession, root: str, group: str = "archive-backfill",
+                         start: str = "2025-12-01 00:00:00", end: str = "2025-12-08 00:00:00",
+                         topics=("tweets", "tweet_events"), work: str | None = None) -> DataFrame:
+    """Archive every record of ``[start, end)`` for a new group and write its first commit.
+
+    Redelivered copies are archived once.  The batch is written under the group's first
+    commit number, so a rerun publishes a new attempt of the same batch (replacing the
+    earlier one for readers) and the unchanged commit is not appended twice.
+    """
+    work = work or new_run_dir(spark, "log_archive_backfill")
+    ledger = _working_ledger(spark, root, f"{work}/ledger", "log_archive_backfill")
+    log = _batch(spark, root, start, end).where(F.col("topic").isin(*topics))
+    records = log.dropDuplicates(["topic", "partition", "offset"])
+    existing = ledger.last_commit_seq(group)
+    seq = existing if existing else 1
+    sink = archive_sink(spark, f"{work}/archive")
+    sink.write(archive_rows(records), seq)
+    ledger.commit(offs.batch_offset_ranges(records), group, seq)
+    return read_archive(spark, f"{work}/archive", ledger, group).select("topic", "value")

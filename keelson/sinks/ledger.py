@@ -29,6 +29,7 @@ from keelson.operators.offsets import (
     compact_ledger,
     current_offsets,
     group_positions,
+    latest_ledger_rows,
 )
 
 _GEN = re.compile(r"/gen=(\d+)/")
@@ -45,7 +46,7 @@ class OffsetLedger:
     def generation(self) -> int | None:
         """The current generation, found from the visible data files (no job is run)."""
         try:
-            files = self.spark.read.parquet(self.root).inputFiles()
+            files = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.root).inputFiles()
         except AnalysisException:
             return None
         gens = [int(m.group(1)) for f in files if (m := _GEN.search(f))]
@@ -64,6 +65,29 @@ class OffsetLedger:
     def current_offsets(self) -> DataFrame:
         return current_offsets(self.read())
 
+    def snapshot(self, group: str) -> tuple[dict[tuple[str, int], int], int]:
+        """One small read of a group's state: ``{(topic, partition): next_offset}`` and the
+        group's last commit number (0 when it has none).  Tombstoned partitions are absent.
+        """
+        rows = latest_ledger_rows(self.read().where(F.col("group_id") == group)).collect()
+        positions = {(r.topic, r.partition): r.next_offset for r in rows if r.next_offset is not None}
+        last = max((r.commit_seq for r in rows), default=0)
+        return positions, int(last or 0)
+
+    def commit_ranges(self, group: str, seq: int, ranges: list[tuple[str, int, int, int]],
+                      positions: dict[tuple[str, int], int]) -> bool:
+        """Append one commit from known ranges ``(topic, partition, from, to)``.
+
+        ``positions`` is the snapshot the batch was verified against.  Nothing is written when
+        every partition is already at ``to + 1`` (the batch was committed before).
+        """
+        if all(positions.get((t, p)) == to + 1 for t, p, _, to in ranges):
+            return False
+        at = datetime.now(timezone.utc)
+        rows = [(group, t, p, seq, frm, to + 1, at) for t, p, frm, to in ranges]
+        self.append(self.spark.createDataFrame(rows, LEDGER_SCHEMA))
+        return True
+
     def last_commit_seq(self, group: str) -> int:
         row = self.read().where(F.col("group_id") == group).agg(F.max("commit_seq")).first()
         return int(row[0]) if row and row[0] is not None else 0
@@ -80,7 +104,7 @@ class OffsetLedger:
         gen = self.generation() or 0
         rows.select(*LEDGER_COLUMNS).coalesce(1).write.mode("append").parquet(self._gen_path(gen))
 
-    def commit(self, ranges: DataFrame, group: str) -> DataFrame | None:
+    def commit(self, ranges: DataFrame, group: str, seq: int | None = None) -> DataFrame | None:
         """Record a processed batch's ranges (``topic, partition, from_offset, to_offset``).
 
         Returns the appended rows, or ``None`` when the batch changes no position (a replay of
@@ -93,7 +117,8 @@ class OffsetLedger:
             F.col("next_offset").isNull() | (F.col("to_offset") + 1 != F.col("next_offset")))
         if changes.limit(1).count() == 0:
             return None
-        seq = self.last_commit_seq(group) + 1
+        if seq is None:
+            seq = self.last_commit_seq(group) + 1
         rows = commit_rows(ranges, group, seq, committed_at=datetime.now(timezone.utc))
         self.append(rows)
         return rows
