@@ -7,6 +7,8 @@ default they use a fresh folder under the session's shared work folder.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from keelson.operators import log as logops
 from keelson.operators import offsets as offs
 from keelson.operators import upsert as ups
 from keelson.session import new_run_dir
+from keelson.sinks.dbapi import SqliteConnector, UpsertTable, create_table, read_table_parallel, upsert
 from keelson.sinks.ledger import OffsetLedger
 from keelson.sinks.versioned import VersionedTable
 from keelson.streaming.jobs import archive_rows, archive_sink, read_archive
@@ -203,3 +206,37 @@ def log_archive_backfill(spark: SparkSession, root: str, group: str = "archive-b
     sink.write(archive_rows(records), seq)
     ledger.commit(offs.batch_offset_ranges(records), group, seq)
     return read_archive(spark, f"{work}/archive", ledger, group).select("topic", "value")
+
+
+# -- relational upsert ------------------------------------------------------------------------
+
+FOLLOWER_TABLE = UpsertTable(
+    table="follower_counts", keys=("id",), values=("follower_cnt",),
+    order=("ord_ts_us", "ord_topic", "ord_partition", "ord_offset"))
+FOLLOWER_TYPES = {"id": "BIGINT", "follower_cnt": "INTEGER", "ord_ts_us": "BIGINT",
+                  "ord_topic": "TEXT", "ord_partition": "INTEGER", "ord_offset": "BIGINT"}
+
+
+def _flat_order(df: DataFrame) -> DataFrame:
+    ord_ = F.col("ord")
+    return df.select("id", "follower_cnt",
+                     F.unix_micros(ord_["timestamp"]).alias("ord_ts_us"), ord_["topic"].alias("ord_topic"),
+                     ord_["partition"].alias("ord_partition"), ord_["offset"].alias("ord_offset"))
+
+
+def jdbc_upsert_sink(spark: SparkSession, root: str, connect=None, spec: UpsertTable = FOLLOWER_TABLE,
+                     batch_size: int = 100) -> DataFrame:
+    """Upsert the newest count per user from the whole log into a database table.
+
+    The table starts as a copy of the target.  ``connect`` opens the database (default: a
+    SQLite file in a fresh work folder on this machine).  The table is read back in parallel.
+    """
+    if connect is None:
+        folder = new_run_dir(spark, "jdbc_upsert_sink")
+        os.makedirs(folder, exist_ok=True)
+        connect = SqliteConnector(f"{folder}/target.db")
+    create_table(connect, spec, FOLLOWER_TYPES)
+    initial = ups.with_order(read_table(spark, root, TARGET))
+    upsert(_flat_order(initial), connect, spec, batch_size).collect()
+    upsert(_flat_order(ups.latest_from_log(_log(spark, root))), connect, spec, batch_size).collect()
+    return read_table_parallel(spark, connect, spec.table, "id bigint, follower_cnt int", "id")

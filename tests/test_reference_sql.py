@@ -17,14 +17,21 @@ MODULES = [installs, log, membership, store_calls]
 def report(name):
     for module in MODULES:
         fn = getattr(module, name, None)
-        if fn is not None:
+        if fn is not None and fn.__module__ == module.__name__:
             return fn
     raise LookupError(name)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+SCALES = ["sf0.001", "sf0.01"]
+#: A small copy of the tables with nulls, repeated rows and repeated keys, when present.
+ODD = "odd"
+
+
+@pytest.mark.parametrize("scale", SCALES + [ODD])
 @pytest.mark.parametrize("name", names())
 def test_report_matches_reference_sql(spark, name, scale):
     root = os.path.join(data_dir(), scale)
+    if scale == ODD and not os.path.isdir(root):
+        pytest.skip("no odd tables in the data folder")
     df = report(name)(spark, root)
     assert_same(df, duck(root), reference_sql(name))
