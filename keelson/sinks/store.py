@@ -81,6 +81,10 @@ class SqliteKeyValueStore:
         def __init__(self, path: str, timeout: float):
             self.conn = sqlite3.connect(path, timeout=timeout, isolation_level=None, check_same_thread=False)
             self.lock = threading.Lock()
+            # Write-ahead logging lets readers and the one writer proceed together and avoids
+            # a full sync per small transaction.
+            self.conn.execute("PRAGMA journal_mode=WAL")
+            self.conn.execute("PRAGMA synchronous=NORMAL")
             self.conn.execute("CREATE TABLE IF NOT EXISTS store_keys (key TEXT PRIMARY KEY, expires_at INTEGER)")
             self.conn.execute("CREATE TABLE IF NOT EXISTS store_members (key TEXT, member TEXT, "
                               "PRIMARY KEY (key, member))")
