@@ -64,27 +64,34 @@ def build_layers(pairs: DataFrame, error_rate: float = 0.01) -> DataFrame:
     """One Bloom layer per key from distinct ``(key, member, layer)`` rows.
 
     ``layer`` is the index the new layer will have in its key's list (0 for a new key); it
-    sets the layer's error budget.  Output: ``key, layer (struct), layer_index``.
+    sets the layer's error budget.  An optional ``last_s`` column (newest install second of
+    the pair) is carried to the key as its maximum.  Output: ``key, layer (struct),
+    layer_index[, last_s]``.
     """
-    sizes = pairs.groupBy("key").agg(F.count(F.lit(1)).alias("_n"), F.max("layer").alias("_layer"))
+    carry = "last_s" in pairs.columns
+    extra = [F.max("last_s").alias("last_s")] if carry else []
+    sizes = pairs.groupBy("key").agg(F.count(F.lit(1)).alias("_n"), F.max("layer").alias("_layer"), *extra)
     p = layer_error(error_rate, F.col("_layer"))
     m, k = _sizing(F.col("_n"), p)
-    sizes = sizes.select("key", "_n", "_layer", m.alias("_m"), k.alias("_k"))
+    sizes = sizes.select("key", "_n", "_layer", m.alias("_m"), k.alias("_k"), *(["last_s"] if carry else []))
     sized = pairs.select("key", "member").join(sizes, "key")
     h1, h2 = _hashes(F.col("member"))
+    # Per-key values ride along as grouping columns (they depend on the key only).
+    keys = ["key", "_n", "_layer", "_m", "_k"] + (["last_s"] if carry else [])
     positions = sized.select(
-        "key", "_n", "_layer", "_m", "_k",
+        *keys,
         F.explode(F.transform(F.sequence(F.lit(0), F.col("_k") - 1),
                               lambda i: _position(h1, h2, F.col("_m"), i.cast("bigint")))).alias("_pos"))
-    words = positions.groupBy("key", "_n", "_layer", "_m", "_k", (F.col("_pos") / 64).cast("bigint").alias("_w")) \
+    words = positions.groupBy(*keys, (F.col("_pos") / 64).cast("bigint").alias("_w")) \
         .agg(F.bit_or(_bit_mask(F.col("_pos") % 64)).alias("_bits"))
-    per_key = words.groupBy("key", "_n", "_layer", "_m", "_k").agg(
+    per_key = words.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("_w", "_bits"))).alias("_map"))
     dense = F.transform(F.sequence(F.lit(0).cast("bigint"), (F.col("_m") / 64).cast("bigint") - 1),
                         lambda w: F.coalesce(F.element_at(F.col("_map"), w), F.lit(0).cast("bigint")))
     layer = F.struct(F.col("_n").alias("n"), F.col("_m").alias("m"), F.col("_k").alias("k"),
                      dense.alias("words"))
-    return per_key.select("key", layer.alias("layer"), F.col("_layer").alias("layer_index"))
+    return per_key.select("key", layer.alias("layer"), F.col("_layer").alias("layer_index"),
+                          *(["last_s"] if carry else []))
 
 
 def maybe_contains(layers: Column, member: Column) -> Column:

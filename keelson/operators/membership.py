@@ -15,19 +15,22 @@ from keelson.operators.bloom import LAYER_TYPE, build_layers, maybe_contains, pr
 STORE_COLUMNS = ["key", "layers", "expires_at", "created_in"]
 
 
-def _expiry(rows: DataFrame, retention: int) -> DataFrame:
-    return rows.groupBy("key").agg(
-        F.timestamp_seconds(F.max(F.unix_seconds("timestamp")) + F.lit(retention)).alias("_exp"))
+def _pairs(rows: DataFrame) -> DataFrame:
+    """Distinct ``(key, member)`` with the newest install second of each pair (one scan)."""
+    return rows.groupBy("key", "member").agg(F.max(F.unix_seconds("timestamp")).alias("last_s"))
 
 
 def build_store(rows: DataFrame, error_rate: float = 0.01, load_no: int = 1,
                 retention: int = RETENTION_SECONDS) -> DataFrame:
-    """A new filter store from ``(key, member, timestamp)`` rows: one layer per key."""
-    pairs = rows.select("key", "member").distinct().withColumn("layer", F.lit(0))
-    layers = build_layers(pairs, error_rate)
-    store = layers.join(_expiry(rows, retention), "key")
-    return store.select("key", F.array("layer").alias("layers"), F.col("_exp").alias("expires_at"),
-                        F.lit(load_no).cast("int").alias("created_in"))
+    """A new filter store from ``(key, member, timestamp)`` rows: one layer per key.
+
+    The rows are read once: the pair aggregation carries each pair's newest install, and
+    the key's expiry comes out of the same per-key size aggregation as the filter size.
+    """
+    layers = build_layers(_pairs(rows).withColumn("layer", F.lit(0)), error_rate)
+    return layers.select("key", F.array("layer").alias("layers"),
+                         F.timestamp_seconds(F.col("last_s") + F.lit(retention)).alias("expires_at"),
+                         F.lit(load_no).cast("int").alias("created_in"))
 
 
 def merge_store(store: DataFrame, rows: DataFrame, as_of, error_rate: float = 0.01,
@@ -40,13 +43,15 @@ def merge_store(store: DataFrame, rows: DataFrame, as_of, error_rate: float = 0.
     nothing, because every member of the second pass is already present.
     """
     live = store.where(F.col("expires_at") > instant(as_of))
-    pairs = rows.select("key", "member").distinct()
+    pairs = _pairs(rows)
+    expiry = pairs.groupBy("key").agg(
+        F.timestamp_seconds(F.max("last_s") + F.lit(retention)).alias("_exp"))
     probed = pairs.join(live.select("key", F.col("layers").alias("_old")), "key", "left")
     fresh = probed.where(~maybe_contains(F.col("_old"), F.col("member"))).select(
         "key", "member", F.coalesce(F.size("_old"), F.lit(0)).cast("int").alias("layer"))
     added = build_layers(fresh, error_rate)
     empty = F.array().cast(f"array<{LAYER_TYPE}>")
-    merged = (live.join(added, "key", "full").join(_expiry(rows, retention), "key", "full"))
+    merged = live.join(added, "key", "full").join(expiry, "key", "full")
     return merged.select(
         "key",
         F.concat(F.coalesce(F.col("layers"), empty),
