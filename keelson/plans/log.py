@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.installs import in_range
+from keelson.functions.jsonfmt import struct_json
 from keelson.operators import log as logops
 from keelson.operators import offsets as offs
 from keelson.operators import upsert as ups
@@ -86,7 +87,7 @@ def log_key_skew(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
 def json_serialize(spark: SparkSession, root: str) -> DataFrame:
     """Each target row as compact JSON, null properties left out."""
     target = read_table(spark, root, TARGET)
-    return target.select("id", F.to_json(F.struct("id", "follower_cnt")).alias("json"))
+    return target.select("id", struct_json("id", "follower_cnt").alias("json"))
 
 
 # -- offsets --------------------------------------------------------------------------------

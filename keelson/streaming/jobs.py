@@ -40,6 +40,9 @@ class StreamSettings:
     trigger: dict | None = None       # default: availableNow
     start_policy: str = "latest"
     fail_on: tuple[str, ...] = ()
+    #: Every partition of the subscribed topics; the Kafka source needs a starting offset for
+    #: each of them.  Partitions without a saved position start by ``start_policy``.
+    partitions: list[tuple[str, int]] | None = None
 
 
 def run_reliable_stream(spark: SparkSession, settings: StreamSettings, ledger: OffsetLedger,
@@ -48,9 +51,9 @@ def run_reliable_stream(spark: SparkSession, settings: StreamSettings, ledger: O
     starting = None
     if settings.source.kind == "kafka":
         positions = [tuple(r) for r in ledger.positions(group).collect()]
+        partitions = settings.partitions or [(t, p) for t, p, _ in positions]
         starting = kafka_starting_offsets(
-            positions, settings.topics, [(t, p) for t, p, _ in positions],
-            -1 if settings.start_policy == "latest" else -2)
+            positions, settings.topics, partitions, -1 if settings.start_policy == "latest" else -2)
     stream = read_log_stream(spark, settings.source, settings.topics, starting)
     runner = ReliableBatch(ledger, group, writer, settings.start_policy, settings.fail_on)
     trigger = settings.trigger or {"availableNow": True}

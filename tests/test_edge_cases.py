@@ -6,6 +6,7 @@ All rows below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -17,9 +18,11 @@ from keelson.functions import (
     parse_local_timestamp,
     parse_user,
 )
+from keelson.functions.jsonfmt import map_json, struct_json
 from keelson.operators import installs as iops
 from keelson.operators import log as logops
 from keelson.operators.store_calls import outcome_metrics
+from keelson.sources.log import kafka_starting_offsets
 from keelson.operators import upsert as ups
 
 UTC = dt.timezone.utc
@@ -75,8 +78,10 @@ def test_quarantine_keeps_rejected_text(spark):
 
 def test_serialize_leaves_out_nulls(spark):
     df = spark.createDataFrame([(7, 5), (7, None)], "id bigint, follower_cnt int")
-    got = [r.j for r in df.select(F.to_json(F.struct("id", "follower_cnt")).alias("j")).collect()]
+    got = [r.j for r in df.select(struct_json("id", "follower_cnt").alias("j")).collect()]
     assert got == ['{"id":7,"follower_cnt":5}', '{"id":7}']
+    maps = spark.createDataFrame([({"a": 1, "b": None},)], "m map<string,int>")
+    assert maps.select(map_json(F.col("m")).alias("j")).first().j == '{"a":1}'
 
 
 def test_iso_timestamps(spark):
@@ -186,3 +191,9 @@ def test_outcome_counters_skip_later_steps(spark):
     assert (m["bf_insert.succeeded"], m["bf_insert.dup"], m["bf_insert.other"], m["bf_insert.failed"]) \
         == (2, 1, 1, 2)
     assert (m["ttl.succeeded"], m["ttl.bigger_value_set"], m["ttl.other"], m["ttl.failed"]) == (1, 1, 1, 1)
+
+
+def test_kafka_starting_offsets_cover_every_partition():
+    spec = json.loads(kafka_starting_offsets([("a", 0, 15), ("b", 1, 7)], ["a", "b"],
+                                             [("a", 0), ("a", 1), ("b", 1)], -1))
+    assert spec == {"a": {"0": 15, "1": -1}, "b": {"1": 7}}
