@@ -179,3 +179,21 @@ def clean_install_postbacks(installs: DataFrame, codes: DataFrame, click_zone: s
         parse_local_timestamp(F.col("click_time_local"), click_zone).alias("click_time"),
         "publisher_id", "received_at",
     )
+
+
+def arrival_delay(installs: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC install day: rows, late rows (over an hour), and arrival delay percentiles.
+
+    The delay is ``received_at - timestamp`` in whole seconds.  Percentiles are approximate
+    (a bounded sketch per task, merged), so a day with a huge share of the rows is no burden.
+    """
+    rows = installs.where(F.col(TS).isNotNull())
+    delay = (F.unix_seconds("received_at") - F.unix_seconds(TS)).alias("_delay")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(TS) / 86400).cast("int")).alias("install_date")
+    q = F.percentile_approx("_delay", [0.5, 0.95, 0.99], accuracy)
+    per_day = rows.select(day, delay).groupBy("install_date").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("_delay") > 3600).alias("late_rows"),
+        F.max("_delay").alias("max_delay_s"), q.alias("_q"))
+    return per_day.select("install_date", "n_rows", "late_rows",
+                          *[F.col("_q")[i].alias(f"p{p}_delay_s") for i, p in enumerate((50, 95, 99))],
+                          "max_delay_s")

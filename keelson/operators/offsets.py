@@ -243,3 +243,19 @@ def ledger_audit(ledger: DataFrame) -> DataFrame:
         *gtp, "commit_seq", F.lit("missing").alias("kind"), "expected_offset",
         F.lit(None).cast("bigint").alias("found_offset"))
     return gaps.unionByName(missing)
+
+
+def commit_activity(ledger: DataFrame) -> DataFrame:
+    """Per group and UTC day of commit: commits, partitions touched, offsets committed, resets.
+
+    ``offsets_committed`` sums ``next_offset - from_offset`` over non-tombstone rows (exact
+    repeats once), so it counts the offset span each commit covered.
+    """
+    rows = ledger.dropDuplicates()
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("committed_at") / 86400).cast("int"))
+    live = F.col("next_offset").isNotNull()
+    return rows.groupBy("group_id", day.alias("commit_date")).agg(
+        F.count_distinct("commit_seq").alias("commits"),
+        F.count_distinct(F.when(live, F.struct("topic", "partition"))).alias("partitions"),
+        F.sum(F.when(live, F.col("next_offset") - F.col("from_offset"))).cast("bigint").alias("offsets_committed"),
+        F.count_if(~live).alias("tombstones"))

@@ -241,3 +241,8 @@ def jdbc_upsert_sink(spark: SparkSession, root: str, connect=None, spec: UpsertT
     upsert(_flat_order(initial), connect, spec, batch_size).collect()
     upsert(_flat_order(ups.latest_from_log(_log(spark, root))), connect, spec, batch_size).collect()
     return read_table_parallel(spark, connect, spec.table, "id bigint, follower_cnt int", "id")
+
+
+def ledger_commit_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per consumer group and day: commits, partitions touched, offsets committed, resets."""
+    return offs.commit_activity(_ledger(spark, root))

@@ -88,3 +88,22 @@ def test_store_call_latency_ranks(spark, sf001):
         positions = [i + 1 for i, v in enumerate(values) if v == got]
         assert positions, got
         assert min(abs(p - target) for p in positions) <= 0.01 * n
+
+
+def test_install_arrival_delay(spark, sf001):
+    by_day: dict[dt.date, list[int]] = {}
+    for r in brute.table(sf001, "install_postbacks"):
+        if r["timestamp"] is None:
+            continue
+        ts_s = math.floor(r["timestamp"].timestamp())
+        delay = math.floor(r["received_at"].timestamp()) - ts_s
+        by_day.setdefault(dt.datetime.fromtimestamp(ts_s, dt.timezone.utc).date(), []).append(delay)
+    rows = {r.install_date: r for r in installs.install_arrival_delay(spark, sf001).collect()}
+    assert set(rows) == set(by_day)
+    for day, delays in by_day.items():
+        r, values = rows[day], sorted(delays)
+        assert (r.n_rows, r.late_rows, r.max_delay_s) == (len(values), sum(d > 3600 for d in values), values[-1])
+        for q, got in ((0.5, r.p50_delay_s), (0.95, r.p95_delay_s), (0.99, r.p99_delay_s)):
+            target = math.ceil(q * len(values))
+            positions = [i + 1 for i, v in enumerate(values) if v == got]
+            assert positions and min(abs(p - target) for p in positions) <= 0.01 * len(values) + 1
