@@ -24,8 +24,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.sources.tables import join_small
-
 LAYER_TYPE = "struct<n:bigint,m:bigint,k:int,words:array<bigint>>"
 _SEED_TEXT = "keelson-bloom"
 
@@ -115,8 +113,9 @@ def maybe_contains(layers: Column, member: Column) -> Column:
 def probe(candidates: DataFrame, store: DataFrame) -> DataFrame:
     """Add ``maybe_present`` to ``(key, member)`` candidates by looking up their key's filter.
 
-    A key without a filter answers false.  The lookup is an equi-join on ``key``; the store
-    is broadcast only when its size has been checked (see :func:`keelson.sources.join_small`).
+    A key without a filter answers false.  The lookup is an equi-join on ``key``: the store
+    has one row per key and grows with the data, so the join is left to adaptive execution
+    (a shuffle join, broadcast only when the store turns out small at run time).
     """
-    joined = join_small(candidates, store.select("key", F.col("layers").alias("_layers")), "key", "left")
+    joined = candidates.join(store.select("key", F.col("layers").alias("_layers")), "key", "left")
     return joined.withColumn("maybe_present", maybe_contains(F.col("_layers"), F.col("member"))).drop("_layers")

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.payload import decode_utf8, parse_user, payload_kind
-from keelson.sources.tables import join_small
 
 RECORD_ID = ["topic", "partition", "offset"]
 
@@ -107,7 +106,8 @@ def log_key_skew(log: DataFrame, top: int = 10) -> DataFrame:
     best = top_k_per_group(per_key, ["topic"],
                            [F.col("n_records").desc(), F.col("key").asc_nulls_first()],
                            top, salt_key="key")
-    with_total = join_small(best, totals, "topic")
+    # Both sides hold a few rows per topic; adaptive execution broadcasts them at run time.
+    with_total = best.join(totals, "topic")
     return with_total.select(
         "topic", F.col("rank").cast("int").alias("rank"), "key", "n_records",
         (F.col("n_records") / F.col("_total")).cast("double").alias("share"))

@@ -171,8 +171,8 @@ def consumer_lag(ledger: DataFrame, records: DataFrame) -> DataFrame:
     grid = pairs.join(ends, "topic")
     pos = current_offsets(ledger).select("group_id", *PARTITION, "next_offset")
     grid = grid.join(pos, ["group_id", *PARTITION], "left")
-    probe = grid.where(F.col("next_offset").isNotNull()).select(
-        "group_id", F.col("topic").alias("_t"), F.col("partition").alias("_p"), "next_offset")
+    # Positions come from the ledger alone (a few rows per partition), so the size check is cheap.
+    probe = pos.select("group_id", F.col("topic").alias("_t"), F.col("partition").alias("_p"), "next_offset")
     cond = ((F.col("topic") == F.col("_t")) & (F.col("partition") == F.col("_p"))
             & (F.col("offset") >= F.col("next_offset")))
     unread = (join_small(offsets, probe, cond, "inner")
