@@ -72,12 +72,18 @@ def keyed_rows(installs: DataFrame, start=None, end=None, prefix: str = KEY_PREF
 
 def device_app_summary(installs: DataFrame, start, end, as_of, prefix: str = KEY_PREFIX,
                        retention: int = RETENTION_SECONDS) -> DataFrame:
-    """Per key: installs (duplicates included), distinct apps and the longest remaining life."""
+    """Per key: installs (duplicates included), distinct apps and the longest remaining life.
+
+    Rows are first reduced to ``(key, member)`` pairs (a partial aggregation, so a shared
+    device id is combined map-side), then rolled up per key; no distinct-expansion is needed.
+    """
     rows = keyed_rows(installs, start, end, prefix)
-    return rows.groupBy("key").agg(
-        F.count(F.lit(1)).alias("n_installs"),
-        F.count_distinct("member").alias("n_apps"),
-        F.max(ttl_seconds(F.col(TS), as_of, retention)).alias("ttl_seconds"),
+    pairs = rows.groupBy("key", "member").agg(
+        F.count(F.lit(1)).alias("_n"), F.max(ttl_seconds(F.col(TS), as_of, retention)).alias("_ttl"))
+    return pairs.groupBy("key").agg(
+        F.sum("_n").alias("n_installs"),
+        F.count(F.lit(1)).alias("n_apps"),
+        F.max("_ttl").alias("ttl_seconds"),
     )
 
 
@@ -138,8 +144,8 @@ def hot_device_keys(installs: DataFrame, top: int = 20) -> DataFrame:
     ``orderBy().limit()`` plans as a distributed top-k (each task keeps its best ``top``), so
     only ``top`` rows per task reach the final merge.
     """
-    per_dev = installs.where(F.col(DEV).isNotNull()).groupBy(DEV).agg(
-        F.count(F.lit(1)).alias("n_installs"), F.count_distinct(APP).alias("n_apps"))
+    pairs = installs.where(F.col(DEV).isNotNull()).groupBy(DEV, APP).agg(F.count(F.lit(1)).alias("_n"))
+    per_dev = pairs.groupBy(DEV).agg(F.sum("_n").alias("n_installs"), F.count(APP).alias("n_apps"))
     best = per_dev.orderBy(F.col("n_installs").desc(), F.col(DEV).asc()).limit(top)
     rank = F.row_number().over(Window.orderBy(F.col("n_installs").desc(), F.col(DEV).asc()))
     return best.select(rank.alias("rank"), DEV, "n_installs", "n_apps")

@@ -163,20 +163,21 @@ def consumer_lag(ledger: DataFrame, records: DataFrame) -> DataFrame:
     """Per group, topic and log partition: saved position, log end, lag and unread records.
 
     ``unread`` counts distinct offsets at or after the position, so holes and redelivered
-    copies do not count.  Positions are joined to distinct offsets after a size check.
+    copies do not count.  Records already read are dropped by a broadcast join against the
+    positions (a few rows per partition, size-checked) before the de-duplication, so only
+    unread offsets are shuffled; the log end is a partial ``max``.
     """
-    offsets = records.select(*PARTITION, "offset").distinct()
-    ends = offsets.groupBy(*PARTITION).agg((F.max("offset") + 1).alias("log_end"))
+    ends = records.groupBy(*PARTITION).agg((F.max("offset") + 1).alias("log_end"))
     pairs = ledger.select("group_id", "topic").distinct()
     grid = pairs.join(ends, "topic")
     pos = current_offsets(ledger).select("group_id", *PARTITION, "next_offset")
     grid = grid.join(pos, ["group_id", *PARTITION], "left")
-    # Positions come from the ledger alone (a few rows per partition), so the size check is cheap.
     probe = pos.select("group_id", F.col("topic").alias("_t"), F.col("partition").alias("_p"), "next_offset")
     cond = ((F.col("topic") == F.col("_t")) & (F.col("partition") == F.col("_p"))
             & (F.col("offset") >= F.col("next_offset")))
-    unread = (join_small(offsets, probe, cond, "inner")
-              .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("_unread")))
+    unread_offsets = join_small(records.select(*PARTITION, "offset"), probe, cond, "inner").select(
+        "group_id", *PARTITION, "offset").distinct()
+    unread = unread_offsets.groupBy("group_id", *PARTITION).agg(F.count(F.lit(1)).alias("_unread"))
     out = grid.join(unread, ["group_id", *PARTITION], "left")
     has_pos = F.col("next_offset").isNotNull()
     return out.select(
