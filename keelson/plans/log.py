@@ -62,14 +62,25 @@ def distinct_user_counts(spark: SparkSession, root: str) -> DataFrame:
 def json_parse_quarantine(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Split payloads into typed accepted rows and a quarantine folder of rejected text.
 
-    Both folders are written (replacing earlier output) and the union is read back.
+    Accepted rows go to ``<output>/accepted`` (typed id and count), rejected rows with their
+    decoded text to ``<output>/quarantine``; both replace earlier output.  The result is both
+    folders read back, one row per record.
     """
     output = output or new_run_dir(spark, "json_parse_quarantine")
-    classified = logops.classify_payloads(_log(spark, root))
-    classified.write.mode("overwrite").partitionBy("accepted").parquet(output)
-    back = spark.read.parquet(output)
-    return back.select("topic", "partition", "offset", F.col("accepted").cast("boolean").alias("accepted"),
-                       "id", "followers_count", "rejected_text")
+    classified = logops.classify_payloads(_log(spark, root)).cache()
+    ids = ["topic", "partition", "offset"]
+    classified.where("accepted").select(*ids, "id", "followers_count").write.mode("overwrite").parquet(
+        f"{output}/accepted")
+    classified.where(~F.col("accepted")).select(*ids, "rejected_text").write.mode("overwrite").parquet(
+        f"{output}/quarantine")
+    classified.unpersist()
+    accepted = spark.read.parquet(f"{output}/accepted").select(
+        *ids, F.lit(True).alias("accepted"), "id", "followers_count",
+        F.lit(None).cast("string").alias("rejected_text"))
+    rejected = spark.read.parquet(f"{output}/quarantine").select(
+        *ids, F.lit(False).alias("accepted"), F.lit(None).cast("bigint").alias("id"),
+        F.lit(None).cast("int").alias("followers_count"), "rejected_text")
+    return accepted.unionByName(rejected)
 
 
 def payload_kind_counts(spark: SparkSession, root: str) -> DataFrame:

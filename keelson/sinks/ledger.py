@@ -10,7 +10,8 @@ file into place at job commit, so a commit is seen whole or not at all.  Compact
 the next generation (again a single file, the ledger having one row per partition), which
 readers switch to in one step; older generations stay untouched for audit.
 
-One writer per consumer group is assumed, as with any offset store.
+One writer per consumer group is assumed, as with any offset store; an instance remembers the
+generation it last saw, so a compaction by another process needs a fresh instance.
 """
 
 from __future__ import annotations
@@ -41,16 +42,24 @@ class OffsetLedger:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._gen: int | None = None
 
     # -- reading -------------------------------------------------------------------------
     def generation(self) -> int | None:
-        """The current generation, found from the visible data files (no job is run)."""
+        """The current generation, found from the visible data files (no job is run).
+
+        Generations only grow, so a generation seen once is kept and the listing is skipped
+        when a newer one cannot have been written by this instance.
+        """
+        if self._gen is not None:
+            return self._gen
         try:
             files = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.root).inputFiles()
         except AnalysisException:
             return None
         gens = [int(m.group(1)) for f in files if (m := _GEN.search(f))]
-        return max(gens) if gens else None
+        self._gen = max(gens) if gens else None
+        return self._gen
 
     def read(self) -> DataFrame:
         """All rows of the current generation (an empty frame when nothing is stored)."""
@@ -98,11 +107,13 @@ class OffsetLedger:
         if self.generation() is not None:
             return
         history.select(*LEDGER_COLUMNS).write.mode("errorifexists").parquet(self._gen_path(0))
+        self._gen = 0
 
     def append(self, rows: DataFrame) -> None:
         """Append rows as one atomic commit (a single file in the current generation)."""
         gen = self.generation() or 0
         rows.select(*LEDGER_COLUMNS).coalesce(1).write.mode("append").parquet(self._gen_path(gen))
+        self._gen = gen
 
     def commit(self, ranges: DataFrame, group: str, seq: int | None = None) -> DataFrame | None:
         """Record a processed batch's ranges (``topic, partition, from_offset, to_offset``).
@@ -146,6 +157,7 @@ class OffsetLedger:
         gen = self.generation()
         new_gen = 0 if gen is None else gen + 1
         compact_ledger(self.read()).coalesce(1).write.mode("errorifexists").parquet(self._gen_path(new_gen))
+        self._gen = new_gen
         return new_gen
 
     def _gen_path(self, gen: int) -> str:

@@ -24,7 +24,7 @@ from keelson.operators.upsert import latest_from_log, upsert_latest, with_order
 from keelson.sinks.batch_folder import BatchFolderSink
 from keelson.sinks.ledger import OffsetLedger
 from keelson.sinks.versioned import VersionedTable
-from keelson.sources.log import LogSource, kafka_starting_offsets, read_log_stream
+from keelson.sources.log import LogSource, check_retention, kafka_starting_offsets, read_log, read_log_stream
 from keelson.streaming.reliable import ReliableBatch
 
 ARCHIVE_SCHEMA = "partition int, offset bigint, timestamp timestamp, value string"
@@ -43,12 +43,29 @@ class StreamSettings:
     #: Every partition of the subscribed topics; the Kafka source needs a starting offset for
     #: each of them.  Partitions without a saved position start by ``start_policy``.
     partitions: list[tuple[str, int]] | None = None
+    #: Stop before reading when a saved position points below the first offset still in the
+    #: log (records the group needs are gone).  The Kafka source checks this itself.
+    fail_on_data_loss: bool = True
+
+
+class DataLossError(RuntimeError):
+    """Saved positions point at records that are no longer in the log."""
+
+
+def _check_data_loss(spark: SparkSession, settings: StreamSettings, ledger: OffsetLedger, group: str) -> None:
+    positions = ledger.positions(group)
+    lost = check_retention(read_log(spark, settings.source, settings.topics), positions).collect()
+    if lost:
+        raise DataLossError(f"group {group}: positions below the log start: "
+                            + ", ".join(f"{r.topic}/{r.partition} at {r.next_offset} < {r.log_start}" for r in lost))
 
 
 def run_reliable_stream(spark: SparkSession, settings: StreamSettings, ledger: OffsetLedger,
                         group: str, writer) -> ReliableBatch:
     """Run the log through :class:`ReliableBatch` with ``writer`` until the trigger ends."""
     starting = None
+    if settings.source.kind == "files" and settings.fail_on_data_loss:
+        _check_data_loss(spark, settings, ledger, group)
     if settings.source.kind == "kafka":
         positions = [tuple(r) for r in ledger.positions(group).collect()]
         partitions = settings.partitions or [(t, p) for t, p, _ in positions]

@@ -188,3 +188,9 @@ def test_ledger_commit_twice_compact_and_reset(spark):
     ledger.reset("g", "a")
     assert ledger.snapshot("g")[0] == {}
     assert ledger.read().where(F.col("next_offset").isNull()).count() == 2
+
+
+def test_positions_below_the_log_start_fail_before_reading(spark, run):
+    ledger = _ledger(spark, f"{run}/ledger", {("a", 1): 50})
+    with pytest.raises(jobs.DataLossError):
+        jobs.log_archive_job(spark, _settings(run), ledger, f"{run}/archive", "g")
