@@ -27,6 +27,9 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # The version this instance wrote or read last; one writer per table is assumed, so
+        # it stays current until this instance writes again.
+        self._current: tuple[int, str] | None = None
 
     def _manifest(self) -> DataFrame | None:
         try:
@@ -36,11 +39,14 @@ class VersionedTable:
 
     def current(self) -> tuple[int, str] | None:
         """``(version, folder)`` of the current version, or ``None`` for an empty table."""
+        if self._current is not None:
+            return self._current
         manifest = self._manifest()
         if manifest is None:
             return None
         row = manifest.orderBy(F.col("version").desc(), F.col("written_at").desc()).first()
-        return (int(row["version"]), row["folder"]) if row else None
+        self._current = (int(row["version"]), row["folder"]) if row else None
+        return self._current
 
     def version(self) -> int | None:
         cur = self.current()
@@ -66,4 +72,7 @@ class VersionedTable:
         entry = self.spark.createDataFrame(
             [(version, folder, datetime.now(timezone.utc))], _MANIFEST_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_versions")
+        previous = self.current()
+        if previous is None or version >= previous[0]:
+            self._current = (version, folder)
         return version
