@@ -29,7 +29,6 @@ from keelson.streaming.reliable import ReliableBatch
 
 ARCHIVE_SCHEMA = "partition int, offset bigint, timestamp timestamp, value string"
 QUARANTINE_SCHEMA = "topic string, partition int, offset bigint, rejected_text string"
-ACCEPTED_SCHEMA = "topic string, partition int, offset bigint, id bigint, followers_count int"
 
 
 @dataclass
