@@ -77,7 +77,7 @@ def load_outcomes(rows: DataFrame, order: list[Column], chunk: Column, value: st
 
     ``rows`` has ``key, member`` and ``value`` (a lifetime or candidate expiry, compared as
     numbers).  Rows apply in ``order`` into an empty store.  ``chunk`` must be non-decreasing
-    along ``order`` (for example the hour of the first ordering column); it cuts every key
+    along ``order`` (for example the minute of the first ordering column); it cuts every key
     into pieces so that a key holding a large share of the load is never sorted by one task.
 
     * ``reserve``: ``OK`` for a key's first row, else ``NOT_CALLED``.

@@ -173,7 +173,7 @@ def merge_membership_slices(spark: SparkSession, root: str, first=NOVEMBER, seco
 def _outcomes(rows: DataFrame, as_of) -> DataFrame:
     rows = rows.withColumn("ttl_seconds", ttl_seconds(F.col("timestamp"), as_of))
     order = [F.col(c) for c in APPLY_ORDER]
-    return mops.load_outcomes(rows, order, F.date_trunc("hour", F.col("received_at")))
+    return mops.load_outcomes(rows, order, F.date_trunc("minute", F.col("received_at")))
 
 
 def insert_outcomes(spark: SparkSession, root: str, start=DECEMBER[0], end=DECEMBER[1],
@@ -199,6 +199,6 @@ def membership_daily_loads(spark: SparkSession, root: str, start=DECEMBER[0], en
     rows = rows.withColumn("load_date", F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int")))
     rows = rows.withColumn("candidate", F.unix_seconds(expiry_of(F.col("timestamp"), retention)))
     order = [F.col("load_date")] + [F.col(c) for c in APPLY_ORDER]
-    chunk = F.struct(F.col("load_date"), F.date_trunc("hour", F.col("received_at")))
+    chunk = F.struct(F.col("load_date"), F.date_trunc("minute", F.col("received_at")))
     out = mops.load_outcomes(rows, order, chunk, value="candidate")
     return mops.outcome_totals(out, ["load_date"])
