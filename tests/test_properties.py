@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from keelson.operators import bloom
 from keelson.operators import membership as mops
 from keelson.operators import upsert as ups
+from keelson.operators import offsets as log_ops
 from keelson.plans import installs, log, membership
+from tests.brute import ledger_audit as replay
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2025, 12, 1, tzinfo=UTC)
@@ -81,3 +83,46 @@ def test_reports_run_without_python(spark, sf001):
     for report in reports:
         plan = _plan(report(spark, sf001))
         assert "Python" not in plan and "ArrowEval" not in plan, report.__name__
+
+
+ledger_step = st.tuples(st.integers(0, 2), st.integers(0, 3), st.booleans())
+
+
+@SLOW
+@given(st.lists(ledger_step, min_size=1, max_size=12), st.randoms())
+def test_ledger_audit_matches_a_replay(spark, steps, rnd):
+    """Commits of made-up batches; some skip offsets (gap), re-read them (overlap), miss a
+    partition or forget a position (tombstone).  The audit equals a plain replay."""
+    nxt = {p: 100 * p for p in range(3)}
+    rows = []
+    for seq, (part, jump, tomb) in enumerate(steps, start=1):
+        for p in range(3):
+            if p == part and rnd.random() < 0.3:
+                continue                       # partition missing from this commit
+            if tomb and p == part:
+                rows.append(("g", "t", p, seq, None, None, T0))
+                continue
+            start = nxt[p] + (jump - 1 if p == part else 0)
+            rows.append(("g", "t", p, seq, start, start + 5, T0))
+            nxt[p] = start + 5
+    schema = ("group_id string, topic string, partition int, commit_seq bigint, from_offset bigint, "
+              "next_offset bigint, committed_at timestamp")
+    got = {tuple(r) for r in log_ops.ledger_audit(spark.createDataFrame(rows, schema)).collect()}
+    want = replay([dict(zip(["group_id", "topic", "partition", "commit_seq", "from_offset", "next_offset",
+                             "committed_at"], r)) for r in rows])
+    assert got == want
+
+
+@SLOW
+@given(st.lists(st.tuples(st.sampled_from(["k1", "k2"]), st.sampled_from(["a", "b", "c"]), st.integers(0, 400)),
+                min_size=2, max_size=30), st.integers(1, 29))
+def test_expiry_does_not_depend_on_load_cuts(spark, rows, cut):
+    cut = min(cut, len(rows) - 1)
+    def df(part):
+        return spark.createDataFrame([(k, m, T0 + dt.timedelta(days=d)) for k, m, d in part],
+                                     "key string, member string, timestamp timestamp")
+
+    whole = {r.key: r.expires_at for r in mops.build_store(df(rows)).collect()}
+    first = mops.build_store(df(rows[:cut]))
+    merged = mops.merge_store(first, df(rows[cut:]), "2025-01-01 00:00:00")
+    assert {r.key: r.expires_at for r in merged.collect()} == whole
