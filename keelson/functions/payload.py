@@ -87,3 +87,12 @@ def payload_kind(text: Column) -> Column:
         .when(has("text") & has("user"), "status")
         .otherwise("other")
     )
+
+
+def unknown_fields(text: Column, known: list[str]) -> Column:
+    """Top-level property names of a JSON object that are not in ``known`` (null if not an object).
+
+    With :func:`parse_user` this gives a strict mode that also rejects unexpected fields:
+    ``good & (size(unknown_fields(text, ["user"])) == 0)``.
+    """
+    return F.array_except(F.json_object_keys(text), F.array(*[F.lit(k) for k in known]))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.functions.payload import decode_utf8, parse_user, payload_kind
+from keelson.functions.payload import decode_utf8, parse_user, payload_kind, unknown_fields
 
 RECORD_ID = ["topic", "partition", "offset"]
 
@@ -44,10 +44,16 @@ def distinct_user_counts(log: DataFrame) -> DataFrame:
     return project_user_fields(log).select("id", "followers_count").distinct()
 
 
-def classify_payloads(log: DataFrame) -> DataFrame:
-    """Split records into accepted (typed id and count) and rejected (with their text)."""
+def classify_payloads(log: DataFrame, known_fields: list[str] | None = None) -> DataFrame:
+    """Split records into accepted (typed id and count) and rejected (with their text).
+
+    Unknown fields are ignored unless ``known_fields`` is given: then a record with any other
+    top-level property is rejected too (strict mode).
+    """
     text = decode_utf8(F.col("value"))
     good, user = parse_user(text)
+    if known_fields is not None:
+        good = good & (F.size(unknown_fields(text, known_fields)) == 0)
     return log.select(
         *RECORD_ID,
         good.alias("accepted"),

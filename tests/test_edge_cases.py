@@ -76,6 +76,12 @@ def test_quarantine_keeps_rejected_text(spark):
     assert (rows[3].accepted, rows[3].id, rows[3].rejected_text) == (True, 6, None)
 
 
+def test_strict_mode_rejects_unknown_fields(spark):
+    df = _log(spark, ['{"user":{"id":1}}', '{"user":{"id":2},"text":"x"}'])
+    strict = {r.offset: r.accepted for r in logops.classify_payloads(df, known_fields=["user"]).collect()}
+    assert strict == {0: True, 1: False}
+
+
 def test_serialize_leaves_out_nulls(spark):
     df = spark.createDataFrame([(7, 5), (7, None)], "id bigint, follower_cnt int")
     got = [r.j for r in df.select(struct_json("id", "follower_cnt").alias("j")).collect()]
