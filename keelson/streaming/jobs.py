@@ -22,6 +22,7 @@ from keelson.functions.payload import decode_utf8
 from keelson.operators.log import classify_payloads
 from keelson.operators.upsert import latest_from_log, upsert_latest, with_order
 from keelson.sinks.batch_folder import BatchFolderSink
+from keelson.sinks.dbapi import UpsertTable, upsert
 from keelson.sinks.ledger import OffsetLedger
 from keelson.sinks.versioned import VersionedTable
 from keelson.sources.log import LogSource, check_retention, kafka_starting_offsets, read_log, read_log_stream
@@ -121,6 +122,23 @@ def upsert_writer(table: VersionedTable):
     return write
 
 
+def dbapi_upsert_writer(connect, spec: UpsertTable, batch_size: int = 100):
+    """Upsert each batch's newest count per user into a database table over DB-API.
+
+    The table stores the winning record's ordering columns (``spec.order``: timestamp in
+    microseconds, topic, partition, offset), so a replayed or older batch never overwrites a
+    newer row and the database holds the same result as the versioned table would.
+    """
+    def write(batch: DataFrame, commit_seq: int) -> None:
+        latest = latest_from_log(batch)
+        o = F.col("ord")
+        rows = latest.select("id", "follower_cnt", F.unix_micros(o["timestamp"]).alias(spec.order[0]),
+                             o["topic"].alias(spec.order[1]), o["partition"].alias(spec.order[2]),
+                             o["offset"].alias(spec.order[3]))
+        upsert(rows, connect, spec, batch_size).collect()
+    return write
+
+
 def follower_upsert_job(spark: SparkSession, settings: StreamSettings, ledger: OffsetLedger,
                         table_root: str, initial: DataFrame | None = None,
                         group: str = "follower-upsert") -> DataFrame:

@@ -15,6 +15,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from keelson.plans.log import FOLLOWER_TABLE, FOLLOWER_TYPES
+from keelson.sinks.dbapi import SqliteConnector, create_table, read_table_parallel
 from keelson.sinks.ledger import OffsetLedger
 from keelson.sources.log import LOG_SCHEMA, LogSource
 from keelson.streaming import jobs
@@ -194,3 +196,18 @@ def test_positions_below_the_log_start_fail_before_reading(spark, run):
     ledger = _ledger(spark, f"{run}/ledger", {("a", 1): 50})
     with pytest.raises(jobs.DataLossError):
         jobs.log_archive_job(spark, _settings(run), ledger, f"{run}/archive", "g")
+
+
+def test_upsert_stream_into_a_database_is_idempotent(spark, run):
+    connect = SqliteConnector(f"{run}/target.db")
+    create_table(connect, FOLLOWER_TABLE, FOLLOWER_TYPES)
+    writer = jobs.dbapi_upsert_writer(connect, FOLLOWER_TABLE)
+    ledger = _ledger(spark, f"{run}/ledger", START)
+    jobs.run_reliable_stream(spark, _settings(run), ledger, "g", writer)
+    first = {r.id: r.follower_cnt for r in
+             read_table_parallel(spark, connect, "follower_counts", "id bigint, follower_cnt int", "id", 2).collect()}
+    jobs.run_reliable_stream(spark, _settings(run, "ck-lost"), OffsetLedger(spark, f"{run}/ledger"), "g", writer)
+    writer(spark.read.parquet(f"{run}/log"), 99)      # an old full replay straight into the sink
+    again = {r.id: r.follower_cnt for r in
+             read_table_parallel(spark, connect, "follower_counts", "id bigint, follower_cnt int", "id", 2).collect()}
+    assert again == first and set(first) == {0, 1, 2, 3, 4}
