@@ -157,16 +157,33 @@ class RedisBloomClient:
         return _Client()
 
 
+def split_members(requests: DataFrame, max_members: int) -> DataFrame:
+    """Split requests with more than ``max_members`` members into consecutive requests.
+
+    Every member is still sent; only the request size is bounded.  A split request's parts
+    get ids derived from the original id and the part number.
+    """
+    n_parts = F.greatest(F.ceil(F.size("members") / F.lit(max_members)), F.lit(1)).cast("int")
+    parts = F.transform(F.sequence(F.lit(0), n_parts - 1),
+                        lambda i: F.slice("members", i * max_members + 1, max_members))
+    exploded = requests.select("request_id", "key", "ttl_seconds", n_parts.alias("_n"),
+                               F.posexplode(parts).alias("_part", "members"))
+    rid = F.when(F.col("_n") == 1, F.col("request_id")).otherwise(F.xxhash64("request_id", "_part"))
+    return exploded.select(rid.alias("request_id"), "key", "members", "ttl_seconds")
+
+
 def publish(requests: DataFrame, client_factory, rate_per_second: float | None = None,
-            max_attempts: int = 3, partitions: int | None = None, threads: int = 4) -> DataFrame:
+            max_attempts: int = 3, partitions: int | None = None, threads: int = 4,
+            max_members: int = 1000) -> DataFrame:
     """Send every ``(request_id, key, members, ttl_seconds)`` row to the store; returns the call log.
 
     ``request_id`` identifies the request in the call log (for example a hash of the source
     row's id); ``rate_per_second`` is the limit for the whole job, split evenly over the tasks.
+    Requests with more than ``max_members`` members are split (see :func:`split_members`).
     """
     ship_package(requests.sparkSession)
     n = partitions or requests.sparkSession.sparkContext.defaultParallelism
-    rows = requests.select(
+    rows = split_members(requests, max_members).select(
         F.col("request_id").cast("long").alias("request_id"),
         "key", "members", F.col("ttl_seconds").cast("long").alias("ttl_seconds"),
     ).repartition(n, "key")

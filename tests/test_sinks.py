@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keelson.operators.store_calls import outcome_metrics, request_results, write_summary
 from keelson.sinks.batch_folder import BatchFolderSink
 from keelson.sinks.dbapi import SqliteConnector, UpsertTable, create_table, read_table_parallel, upsert
-from keelson.sinks.store import SqliteKeyValueStore, publish
+from keelson.sinks.store import SqliteKeyValueStore, publish, split_members
 
 # The test client below runs inside Python workers, which cannot import this test module.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -125,3 +125,18 @@ def test_batch_folder_rewrite_replaces(spark):
     assert got == [("a", 1), ("a", 1), ("b", 2)]
     assert sorted(tuple(r) for r in sink.read("v int", up_to=1).collect()) == [("a", 1), ("b", 2)]
     assert sink.read("v int").schema.names == ["topic", "v"]
+
+
+def test_split_members_keeps_every_member(spark):
+    requests = spark.createDataFrame(
+        [(1, "k1", [f"m{i}" for i in range(7)], 5), (2, "k2", ["a"], 5), (3, "k3", [], 5)],
+        "request_id long, key string, members array<string>, ttl_seconds long")
+    parts = split_members(requests, 3).collect()
+    by_key = {}
+    for r in parts:
+        by_key.setdefault(r.key, []).append(r)
+    assert sorted(m for r in by_key["k1"] for m in r.members) == sorted(f"m{i}" for i in range(7))
+    assert sorted(len(r.members) for r in by_key["k1"]) == [1, 3, 3]
+    assert [r.members for r in by_key["k3"]] == [[]]
+    assert [r.request_id for r in by_key["k2"]] == [2]
+    assert len({r.request_id for r in by_key["k1"]}) == 3
