@@ -1,20 +1,23 @@
 """Per-key Bloom filters built and probed with native Spark expressions.
 
-A filter store has one row per key::
-
-    key string, layers array<struct<n:bigint, m:bigint, k:int, words:array<bigint>>>,
-    expires_at timestamp, created_in int
-
-Each layer is a Bloom filter (Bloom, 1970) sized for the ``n`` members it was built from:
-``m = -n ln p / (ln 2)^2`` bits rounded up to whole 64-bit words, ``k = ceil(-log2 p)`` hash
-positions.  Positions use double hashing (Kirsch and Mitzenmacher, 2006) of two 64-bit
-xxHash values, ``(h1 + i * h2) mod m``.  Later loads add a layer instead of rebuilding, with
-layer ``j`` given the error budget ``p / 2^(j+1)`` so that the compound false-positive rate
-stays below ``p`` (Almeida et al., "Scalable Bloom Filters", 2007).
-
-Building is distributed by ``(key, word)``: members are exploded into bit positions and OR-ed
-per word with a partial aggregation, so a key with many members is spread over many tasks.
-Only a key's finished words (about ``1.2 * n`` bytes) are gathered into its row.
+A filter store has one row per key, layer and shard::
+
+    key string, layer int, shard int, shards int, n bigint, m bigint, k int,
+    words array<bigint>, expires_at timestamp, created_in int
+
+Each layer of a key is a Bloom filter (Bloom, 1970) for the ``n`` members it was built from.
+A layer with more than ``shard_size`` members is split by a hash of the member into
+``shards`` filters, so no row ever holds more than about ``1.2 * shard_size`` bytes, however
+many members a key has.  Each shard has ``m = -n' ln p / (ln 2)^2`` bits (``n'`` the expected
+members per shard, with 5% slack when split) rounded up to whole 64-bit words, and
+``k = ceil(-log2 p)`` hash positions.  Positions use double hashing (Kirsch and Mitzenmacher,
+2006) of two 64-bit xxHash values, ``(h1 + i * h2) mod m``.  Later loads add a layer instead of
+rebuilding, with layer ``j`` given the error budget ``p / 2^(j+1)`` so that the compound
+false-positive rate stays below ``p`` (Almeida et al., "Scalable Bloom Filters", 2007).
+
+Building is distributed by ``(key, layer, shard, word)``: members are exploded into bit
+positions and OR-ed per word with a partial aggregation.  Probing joins candidates to their
+key's layers, picks the shard from the member's hash, and tests the bits.
 """
 
 from __future__ import annotations
@@ -24,8 +27,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LAYER_TYPE = "struct<n:bigint,m:bigint,k:int,words:array<bigint>>"
 _SEED_TEXT = "keelson-bloom"
+_SHARD_SEED = "keelson-shard"
+#: Members per shard before a layer is split.
+SHARD_SIZE = 100_000
+FILTER_COLUMNS = ["key", "layer", "shard", "shards", "n", "m", "k", "words"]
 
 
 def layer_error(error_rate: float, layer: Column) -> Column:
@@ -33,17 +39,12 @@ def layer_error(error_rate: float, layer: Column) -> Column:
     return F.lit(error_rate) / F.pow(F.lit(2.0), layer + 1)
 
 
-def _sizing(n: Column, p: Column) -> tuple[Column, Column]:
-    bits = F.ceil(n * -F.log(p) / F.lit(math.log(2) ** 2))
-    m = (F.greatest(F.ceil(bits / 64), F.lit(1)) * 64).cast("bigint")
-    k = F.greatest(F.ceil(-F.log2(p)), F.lit(1)).cast("int")
-    return m, k
+def _hashes(member: Column) -> tuple[Column, Column]:
+    return F.xxhash64(member), F.xxhash64(member, F.lit(_SEED_TEXT))
 
 
-def _hashes(member: Column) -> tuple[Column, Column]:
-    h1 = F.xxhash64(member)
-    h2 = F.xxhash64(member, F.lit(_SEED_TEXT))
-    return h1, h2
+def _shard_of(member: Column, shards: Column) -> Column:
+    return F.pmod(F.xxhash64(member, F.lit(_SHARD_SEED)), shards.cast("bigint")).cast("int")
 
 
 def _position(h1: Column, h2: Column, m: Column, i: Column) -> Column:
@@ -58,64 +59,68 @@ def _bit_mask(bit: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.cast("int"))
 
 
-def build_layers(pairs: DataFrame, error_rate: float = 0.01) -> DataFrame:
+def build_layers(pairs: DataFrame, error_rate: float = 0.01, shard_size: int = SHARD_SIZE) -> DataFrame:
     """One Bloom layer per key from distinct ``(key, member, layer)`` rows.
 
     ``layer`` is the index the new layer will have in its key's list (0 for a new key); it
     sets the layer's error budget.  An optional ``last_s`` column (newest install second of
-    the pair) is carried to the key as its maximum.  Output: ``key, layer (struct),
-    layer_index[, last_s]``.
+    the pair) is carried to the key as its maximum.  Output: the filter columns
+    (:data:`FILTER_COLUMNS`) plus ``last_s`` when given.
     """
-    carry = "last_s" in pairs.columns
+    carry = ["last_s"] if "last_s" in pairs.columns else []
     extra = [F.max("last_s").alias("last_s")] if carry else []
-    sizes = pairs.groupBy("key").agg(F.count(F.lit(1)).alias("_n"), F.max("layer").alias("_layer"), *extra)
-    p = layer_error(error_rate, F.col("_layer"))
-    m, k = _sizing(F.col("_n"), p)
-    sizes = sizes.select("key", "_n", "_layer", m.alias("_m"), k.alias("_k"), *(["last_s"] if carry else []))
+    sizes = pairs.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("layer").alias("layer"), *extra)
+    p = layer_error(error_rate, F.col("layer"))
+    shards = F.greatest(F.ceil(F.col("n") / F.lit(shard_size)), F.lit(1)).cast("int")
+    per_shard = F.when(shards == 1, F.col("n")).otherwise(F.ceil(F.col("n") / shards * 1.05))
+    bits = F.ceil(per_shard * -F.log(p) / F.lit(math.log(2) ** 2))
+    m = (F.greatest(F.ceil(bits / 64), F.lit(1)) * 64).cast("bigint")
+    k = F.greatest(F.ceil(-F.log2(p)), F.lit(1)).cast("int")
+    sizes = sizes.select("key", "n", F.col("layer").cast("int").alias("layer"), shards.alias("shards"),
+                         m.alias("m"), k.alias("k"), *carry)
     sized = pairs.select("key", "member").join(sizes, "key")
     h1, h2 = _hashes(F.col("member"))
-    # Per-key values ride along as grouping columns (they depend on the key only).
-    keys = ["key", "_n", "_layer", "_m", "_k"] + (["last_s"] if carry else [])
+    # Per-layer values ride along as grouping columns (they depend on the key only).
+    keys = ["key", "layer", "shards", "n", "m", "k", *carry]
     positions = sized.select(
-        *keys,
-        F.explode(F.transform(F.sequence(F.lit(0), F.col("_k") - 1),
-                              lambda i: _position(h1, h2, F.col("_m"), i.cast("bigint")))).alias("_pos"))
-    words = positions.groupBy(*keys, (F.col("_pos") / 64).cast("bigint").alias("_w")) \
+        *keys, _shard_of(F.col("member"), F.col("shards")).alias("shard"),
+        F.explode(F.transform(F.sequence(F.lit(0), F.col("k") - 1),
+                              lambda i: _position(h1, h2, F.col("m"), i.cast("bigint")))).alias("_pos"))
+    words = positions.groupBy(*keys, "shard", (F.col("_pos") / 64).cast("bigint").alias("_w")) \
         .agg(F.bit_or(_bit_mask(F.col("_pos") % 64)).alias("_bits"))
-    per_key = words.groupBy(*keys).agg(
+    per_shard_rows = words.groupBy(*keys, "shard").agg(
         F.map_from_entries(F.collect_list(F.struct("_w", "_bits"))).alias("_map"))
-    dense = F.transform(F.sequence(F.lit(0).cast("bigint"), (F.col("_m") / 64).cast("bigint") - 1),
+    dense = F.transform(F.sequence(F.lit(0).cast("bigint"), (F.col("m") / 64).cast("bigint") - 1),
                         lambda w: F.coalesce(F.element_at(F.col("_map"), w), F.lit(0).cast("bigint")))
-    layer = F.struct(F.col("_n").alias("n"), F.col("_m").alias("m"), F.col("_k").alias("k"),
-                     dense.alias("words"))
-    return per_key.select("key", layer.alias("layer"), F.col("_layer").alias("layer_index"),
-                          *(["last_s"] if carry else []))
+    return per_shard_rows.select("key", "layer", "shard", "shards", "n", "m", "k", dense.alias("words"), *carry)
 
 
-def maybe_contains(layers: Column, member: Column) -> Column:
-    """True when ``member`` is probably in one of ``layers``; false for a null or empty list.
-
-    Never false for a member that was added (no false negatives).
-    """
+def bits_set(words: Column, m: Column, k: Column, member: Column) -> Column:
+    """True when all ``k`` positions of ``member`` are set in one shard's ``words``."""
     h1, h2 = _hashes(member)
 
-    def in_layer(layer: Column) -> Column:
-        def bit_set(i: Column) -> Column:
-            pos = _position(h1, h2, layer["m"], i.cast("bigint"))
-            word = F.element_at(layer["words"], (pos / 64).cast("int") + 1)
-            return word.bitwiseAND(_bit_mask(pos % 64)) != 0
-
-        return F.forall(F.sequence(F.lit(0), layer["k"] - 1), bit_set)
+    def bit_set(i: Column) -> Column:
+        pos = _position(h1, h2, m, i.cast("bigint"))
+        word = F.element_at(words, (pos / 64).cast("int") + 1)
+        return word.bitwiseAND(_bit_mask(pos % 64)) != 0
 
-    return F.coalesce(F.exists(layers, in_layer), F.lit(False))
+    return F.forall(F.sequence(F.lit(0), k - 1), bit_set)
 
 
 def probe(candidates: DataFrame, store: DataFrame) -> DataFrame:
-    """Add ``maybe_present`` to ``(key, member)`` candidates by looking up their key's filter.
+    """Add ``maybe_present`` to ``(key, member)`` candidates from the store's filters.
 
-    A key without a filter answers false.  The lookup is an equi-join on ``key``: the store
-    has one row per key and grows with the data, so the join is left to adaptive execution
-    (a shuffle join, broadcast only when the store turns out small at run time).
+    Never false for a member that was added; false for a key without filters.  Candidates are
+    joined to their key's layers, each layer's shard is picked from the member's hash, and the
+    shard's bits are tested; the joins are equi-joins left to adaptive execution (the store
+    grows with the keys).
     """
-    joined = candidates.join(store.select("key", F.col("layers").alias("_layers")), "key", "left")
-    return joined.withColumn("maybe_present", maybe_contains(F.col("_layers"), F.col("member"))).drop("_layers")
+    pairs = candidates.select("key", "member").distinct()
+    layers = store.select("key", "layer", "shards").distinct()
+    located = pairs.join(layers, "key").withColumn("shard", _shard_of(F.col("member"), F.col("shards")))
+    shards = store.select("key", "layer", "shard", "m", "k", "words")
+    tested = located.join(shards, ["key", "layer", "shard"]).select(
+        "key", "member", bits_set(F.col("words"), F.col("m"), F.col("k"), F.col("member")).alias("_hit"))
+    hits = tested.groupBy("key", "member").agg(F.bool_or("_hit").alias("_maybe"))
+    out = candidates.join(hits, ["key", "member"], "left")
+    return out.withColumn("maybe_present", F.coalesce(F.col("_maybe"), F.lit(False))).drop("_maybe")

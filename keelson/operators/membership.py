@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.installs import RETENTION_SECONDS, instant
-from keelson.operators.bloom import LAYER_TYPE, build_layers, maybe_contains, probe
+from keelson.operators.bloom import FILTER_COLUMNS, SHARD_SIZE, build_layers, probe
 
-STORE_COLUMNS = ["key", "layers", "expires_at", "created_in"]
+STORE_COLUMNS = [*FILTER_COLUMNS, "expires_at", "created_in"]
 
 
 def _pairs(rows: DataFrame) -> DataFrame:
@@ -21,14 +21,14 @@ def _pairs(rows: DataFrame) -> DataFrame:
 
 
 def build_store(rows: DataFrame, error_rate: float = 0.01, load_no: int = 1,
-                retention: int = RETENTION_SECONDS) -> DataFrame:
+                retention: int = RETENTION_SECONDS, shard_size: int = SHARD_SIZE) -> DataFrame:
     """A new filter store from ``(key, member, timestamp)`` rows: one layer per key.
 
     The rows are read once: the pair aggregation carries each pair's newest install, and
     the key's expiry comes out of the same per-key size aggregation as the filter size.
     """
-    layers = build_layers(_pairs(rows).withColumn("layer", F.lit(0)), error_rate)
-    return layers.select("key", F.array("layer").alias("layers"),
+    layers = build_layers(_pairs(rows).withColumn("layer", F.lit(0)), error_rate, shard_size)
+    return layers.select(*FILTER_COLUMNS,
                          F.timestamp_seconds(F.col("last_s") + F.lit(retention)).alias("expires_at"),
                          F.lit(load_no).cast("int").alias("created_in"))
 
@@ -37,34 +37,40 @@ def merge_store(store: DataFrame, rows: DataFrame, as_of, error_rate: float = 0.
                 load_no: int = 2, retention: int = RETENTION_SECONDS) -> DataFrame:
     """Add a later load to an existing store without rebuilding any filter.
 
-    Keys expired at ``as_of`` are dropped first.  Members that a key's filter already
-    (probably) holds are skipped; the rest form one new layer per key.  Expiry only ever
+    Keys expired at ``as_of`` are dropped first.  Members that a key's filters already
+    (probably) hold are skipped; the rest form one new layer per key.  Expiry only ever
     lengthens, and a key keeps the load it was created in.  Merging the same load twice adds
     nothing, because every member of the second pass is already present.
     """
     live = store.where(F.col("expires_at") > instant(as_of))
     pairs = _pairs(rows)
-    expiry = pairs.groupBy("key").agg(
-        F.timestamp_seconds(F.max("last_s") + F.lit(retention)).alias("_exp"))
-    probed = pairs.join(live.select("key", F.col("layers").alias("_old")), "key", "left")
-    fresh = probed.where(~maybe_contains(F.col("_old"), F.col("member"))).select(
-        "key", "member", F.coalesce(F.size("_old"), F.lit(0)).cast("int").alias("layer"))
+    old_keys = live.groupBy("key").agg(F.max("layer").alias("_top"), F.max("expires_at").alias("_old_exp"),
+                                       F.max("created_in").alias("_created"))
+    probed = probe(pairs.select("key", "member"), live)
+    fresh = probed.where(~F.col("maybe_present")).join(old_keys, "key", "left").select(
+        "key", "member", (F.coalesce(F.col("_top"), F.lit(-1)) + 1).cast("int").alias("layer"))
     added = build_layers(fresh, error_rate)
-    empty = F.array().cast(f"array<{LAYER_TYPE}>")
-    merged = live.join(added, "key", "full").join(expiry, "key", "full")
-    return merged.select(
-        "key",
-        F.concat(F.coalesce(F.col("layers"), empty),
-                 F.when(F.col("layer").isNotNull(), F.array("layer")).otherwise(empty)).alias("layers"),
-        F.greatest(F.col("expires_at"), F.col("_exp")).alias("expires_at"),
-        F.coalesce(F.col("created_in"), F.lit(load_no)).cast("int").alias("created_in"),
-    )
+    new_exp = pairs.groupBy("key").agg(
+        F.timestamp_seconds(F.max("last_s") + F.lit(retention)).alias("_new_exp"))
+    info = old_keys.join(new_exp, "key", "full").select(
+        "key", F.greatest("_old_exp", "_new_exp").alias("expires_at"),
+        F.coalesce(F.col("_created"), F.lit(load_no)).cast("int").alias("created_in"))
+    filters = live.select(*FILTER_COLUMNS).unionByName(added.select(*FILTER_COLUMNS))
+    return filters.join(info, "key").select(*FILTER_COLUMNS, "expires_at", "created_in")
 
 
 def store_summary(store: DataFrame) -> DataFrame:
     """Per key: members counted over its layers, expiry and creating load."""
-    n = F.aggregate(F.col("layers"), F.lit(0).cast("bigint"), lambda acc, l: acc + l["n"])
-    return store.select("key", n.alias("n_members"), "expires_at", "created_in")
+    per_layer = store.groupBy("key", "layer").agg(
+        F.max("n").alias("_n"), F.max("expires_at").alias("_exp"), F.max("created_in").alias("_c"))
+    return per_layer.groupBy("key").agg(
+        F.sum("_n").alias("n_members"), F.max("_exp").alias("expires_at"), F.max("_c").alias("created_in"))
+
+
+def store_keys(store: DataFrame) -> DataFrame:
+    """One row per key: ``key, expires_at, created_in``."""
+    return store.groupBy("key").agg(F.max("expires_at").alias("expires_at"),
+                                    F.max("created_in").alias("created_in"))
 
 
 def probe_candidates(candidates: DataFrame, store: DataFrame) -> DataFrame:

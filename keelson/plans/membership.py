@@ -36,7 +36,7 @@ def _load_rows(spark: SparkSession, root: str, start, end) -> DataFrame:
 
 def build_membership_filters(spark: SparkSession, root: str, start=DECEMBER[0], end=DECEMBER[1],
                              error_rate: float = 0.01) -> DataFrame:
-    """The filter store of one slice: ``key, layers, expires_at, created_in``."""
+    """The filter store of one slice: one row per key, layer and shard (see ``keelson.operators.bloom``)."""
     return mops.build_store(_load_rows(spark, root, start, end), error_rate)
 
 
@@ -134,7 +134,7 @@ def install_membership_reload_job(spark: SparkSession, root: str, first=NOVEMBER
     store.write(mops.merge_store(store.read(), rows2, as_of, error_rate, load_no=2))
     members = rows1.select("key", "member").unionByName(rows2.select("key", "member")).distinct() \
         .groupBy("key").agg(F.count(F.lit(1)).alias("n_members"))
-    current = store.read().select("key", "expires_at", "created_in")
+    current = mops.store_keys(store.read())
     return members.join(current, "key").select("key", "n_members", "expires_at", "created_in")
 
 

@@ -59,7 +59,7 @@ def test_filters_have_no_false_negatives(spark, pairs):
     probed = bloom.probe(rows.select("key", "member").distinct(), store)
     assert probed.where(~F.col("maybe_present")).count() == 0
     merged = mops.merge_store(store, rows, "2025-12-02 00:00:00", 0.01)
-    assert {r.key: len(r.layers) for r in merged.collect()} == {r.key: 1 for r in store.collect()}
+    assert {(r.key, r.layer) for r in merged.collect()} == {(r.key, 0) for r in store.collect()}
 
 
 def _plan(df) -> str:
@@ -122,7 +122,24 @@ def test_expiry_does_not_depend_on_load_cuts(spark, rows, cut):
         return spark.createDataFrame([(k, m, T0 + dt.timedelta(days=d)) for k, m, d in part],
                                      "key string, member string, timestamp timestamp")
 
-    whole = {r.key: r.expires_at for r in mops.build_store(df(rows)).collect()}
+    whole = {r.key: r.expires_at for r in mops.store_keys(mops.build_store(df(rows))).collect()}
     first = mops.build_store(df(rows[:cut]))
     merged = mops.merge_store(first, df(rows[cut:]), "2025-01-01 00:00:00")
-    assert {r.key: r.expires_at for r in merged.collect()} == whole
+    assert {r.key: r.expires_at for r in mops.store_keys(merged).collect()} == whole
+
+
+def test_sharded_filters_have_no_false_negatives(spark):
+    """A key with more members than one shard holds is split, and every member is found."""
+    members = [f"app{i}" for i in range(200)]
+    rows = spark.createDataFrame([("big", m, T0) for m in members] + [("small", "x", T0)],
+                                 "key string, member string, timestamp timestamp")
+    store = mops.build_store(rows, 0.01, shard_size=40).cache()
+    shards = {r.key: r.shards for r in store.select("key", "shards").distinct().collect()}
+    assert shards == {"big": 5, "small": 1}
+    assert store.where(F.col("key") == "big").count() == 5
+    probed = bloom.probe(rows.select("key", "member"), store)
+    assert probed.where(~F.col("maybe_present")).count() == 0
+    others = spark.createDataFrame([("big", f"other{i}") for i in range(2000)], "key string, member string")
+    fp = bloom.probe(others, store).where("maybe_present").count() / 2000
+    assert fp <= 0.02
+    assert mops.store_summary(store).where(F.col("key") == "big").first().n_members == 200
