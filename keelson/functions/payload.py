@@ -26,7 +26,7 @@ STRICT_JSON_OPTIONS = {
 USER_TYPE = "struct<id:bigint,followers_count:int>"
 
 _USER_WRAPPED = f"v struct<user:{USER_TYPE}>, _corrupt_record string"
-_KIND_WRAPPED = "v struct<event:string>, _corrupt_record string"
+_KIND_WRAPPED = "v map<string,string>, _corrupt_record string"
 _OPENS_OBJECT = r"^[ \t\n\r]*\{"
 
 
@@ -70,20 +70,21 @@ def payload_kind(text: Column) -> Column:
 
     The first matching rule wins: invalid (null, empty or not exactly one JSON object), a
     top-level ``delete`` property, a top-level ``limit`` property, ``event`` equal to the string
-    ``user_update``, both ``text`` and ``user`` properties (a status), else other.
+    ``user_update``, both ``text`` and ``user`` properties (a status), else other.  One parse
+    reads the top level as a map, so a property is present even when its value is null.
     """
     parsed = F.from_json(_wrapped(text), _KIND_WRAPPED, STRICT_JSON_OPTIONS)
     valid = F.coalesce(_is_one_object(text, parsed), F.lit(False))
-    keys = F.json_object_keys(text)
+    top = parsed["v"]
 
     def has(name: str) -> Column:
-        return F.coalesce(F.array_contains(keys, name), F.lit(False))
+        return F.coalesce(F.map_contains_key(top, name), F.lit(False))
 
     return (
         F.when(~valid, "invalid")
         .when(has("delete"), "delete")
         .when(has("limit"), "limit")
-        .when(F.coalesce(parsed["v"]["event"] == "user_update", F.lit(False)), "user_update")
+        .when(F.coalesce(top["event"] == "user_update", F.lit(False)), "user_update")
         .when(has("text") & has("user"), "status")
         .otherwise("other")
     )
