@@ -27,6 +27,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelson.functions.installs import instant
+
 _SEED_TEXT = "keelson-bloom"
 _SHARD_SEED = "keelson-shard"
 #: Members per shard before a layer is split.
@@ -107,14 +109,17 @@ def bits_set(words: Column, m: Column, k: Column, member: Column) -> Column:
     return F.forall(F.sequence(F.lit(0), k - 1), bit_set)
 
 
-def probe(candidates: DataFrame, store: DataFrame) -> DataFrame:
+def probe(candidates: DataFrame, store: DataFrame, as_of=None) -> DataFrame:
     """Add ``maybe_present`` to ``(key, member)`` candidates from the store's filters.
 
-    Never false for a member that was added; false for a key without filters.  Candidates are
-    joined to their key's layers, each layer's shard is picked from the member's hash, and the
-    shard's bits are tested; the joins are equi-joins left to adaptive execution (the store
-    grows with the keys).
+    Never false for a member that was added; false for a key without filters, and, when
+    ``as_of`` is given, for a key whose expiry has passed by then.  Candidates are joined to
+    their key's layers, each layer's shard is picked from the member's hash, and the shard's
+    bits are tested; the joins are equi-joins left to adaptive execution (the store grows with
+    the keys).
     """
+    if as_of is not None:
+        store = store.where(F.col("expires_at") > instant(as_of))
     pairs = candidates.select("key", "member").distinct()
     layers = store.select("key", "layer", "shards").distinct()
     located = pairs.join(layers, "key").withColumn("shard", _shard_of(F.col("member"), F.col("shards")))

@@ -73,9 +73,9 @@ def store_keys(store: DataFrame) -> DataFrame:
                                     F.max("created_in").alias("created_in"))
 
 
-def probe_candidates(candidates: DataFrame, store: DataFrame) -> DataFrame:
-    """``(key, member)`` candidates with ``maybe_present`` answered from the store."""
-    return probe(candidates, store)
+def probe_candidates(candidates: DataFrame, store: DataFrame, as_of=None) -> DataFrame:
+    """``(key, member)`` candidates with ``maybe_present`` answered from the store's live keys."""
+    return probe(candidates, store, as_of)
 
 
 def load_outcomes(rows: DataFrame, order: list[Column], chunk: Column, value: str = "ttl_seconds") -> DataFrame:

@@ -143,12 +143,12 @@ def _candidates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def probe_memberships(spark: SparkSession, root: str, start=DECEMBER[0], end=DECEMBER[1],
-                      error_rate: float = 0.01) -> DataFrame:
+                      error_rate: float = 0.01, as_of=AS_OF) -> DataFrame:
     """Every distinct ``(key, member)`` of the table probed against one slice's filters."""
     rows = _load_rows(spark, root, start, end)
     store = mops.build_store(rows, error_rate)
     truth = rows.select("key", "member").distinct().withColumn("in_slice", F.lit(True))
-    probed = mops.probe_candidates(_candidates(spark, root), store)
+    probed = mops.probe_candidates(_candidates(spark, root), store, as_of)
     out = probed.join(truth, ["key", "member"], "left")
     return out.select("key", "member", F.coalesce("in_slice", F.lit(False)).alias("in_slice"),
                       "maybe_present")
@@ -164,7 +164,7 @@ def merge_membership_slices(spark: SparkSession, root: str, first=NOVEMBER, seco
     store.write(mops.merge_store(store.read(), rows2, as_of, error_rate, load_no=2))
     truth = rows1.select("key", "member").unionByName(rows2.select("key", "member")).distinct() \
         .withColumn("in_loads", F.lit(True))
-    probed = mops.probe_candidates(_candidates(spark, root), store.read())
+    probed = mops.probe_candidates(_candidates(spark, root), store.read(), as_of)
     out = probed.join(truth, ["key", "member"], "left")
     return out.select("key", "member", F.coalesce("in_loads", F.lit(False)).alias("in_loads"),
                       "maybe_present")

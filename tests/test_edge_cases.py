@@ -19,7 +19,9 @@ from keelson.functions import (
     parse_user,
 )
 from keelson.functions.jsonfmt import map_json, struct_json
+from keelson.operators import bloom
 from keelson.operators import installs as iops
+from keelson.operators import membership as mops
 from keelson.operators import log as logops
 from keelson.operators.store_calls import outcome_metrics
 from keelson.sources.log import kafka_starting_offsets
@@ -203,3 +205,12 @@ def test_kafka_starting_offsets_cover_every_partition():
     spec = json.loads(kafka_starting_offsets([("a", 0, 15), ("b", 1, 7)], ["a", "b"],
                                              [("a", 0), ("a", 1), ("b", 1)], -1))
     assert spec == {"a": {"0": 15, "1": -1}, "b": {"1": 7}}
+
+
+def test_expired_keys_answer_no_probe(spark):
+    rows = spark.createDataFrame([("old", "a", dt.datetime(2024, 1, 1, tzinfo=UTC)),
+                                  ("new", "a", dt.datetime(2025, 12, 30, tzinfo=UTC))],
+                                 "key string, member string, timestamp timestamp")
+    store = mops.build_store(rows)
+    got = {r.key: r.maybe_present for r in bloom.probe(rows.select("key", "member"), store, "2026-01-01").collect()}
+    assert got == {"old": False, "new": True}
