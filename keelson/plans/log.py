@@ -187,9 +187,8 @@ def upsert_latest(spark: SparkSession, root: str, table_dir: str | None = None)
     older ones, never replaces a newer value.
     """
     table = VersionedTable(spark, table_dir or new_run_dir(spark, "follower_table"))
-    if table.version() is None:
-        table.write(ups.with_order(read_table(spark, root, TARGET)))
-    table.write(ups.upsert_latest(table.read(), ups.latest_from_log(_log(spark, root))))
+    current = table.read() if table.version() is not None else ups.with_order(read_table(spark, root, TARGET))
+    table.write(ups.upsert_latest(current, ups.latest_from_log(_log(spark, root))))
     return table.read().select("id", "follower_cnt")
 
 

@@ -114,11 +114,19 @@ def log_archive_job(spark: SparkSession, settings: StreamSettings, ledger: Offse
 
 # -- upsert ---------------------------------------------------------------------------------
 
-def upsert_writer(table: VersionedTable):
-    """Merge each batch's newest count per user into the next version of ``table``."""
+def upsert_writer(table: VersionedTable, initial: DataFrame | None = None):
+    """Merge each batch's newest count per user into the next version of ``table``.
+
+    While the table has no version yet, the first batch merges into ``initial``.
+    """
     def write(batch: DataFrame, commit_seq: int) -> None:
-        merged = upsert_latest(table.read(), latest_from_log(batch))
-        table.write(merged, version=commit_seq)
+        if table.version() is None:
+            if initial is None:
+                raise ValueError("the target table is empty and no initial contents were given")
+            current = with_order(initial)
+        else:
+            current = table.read()
+        table.write(upsert_latest(current, latest_from_log(batch)), version=commit_seq)
     return write
 
 
@@ -148,12 +156,10 @@ def follower_upsert_job(spark: SparkSession, settings: StreamSettings, ledger: O
     table that already has a version is used as it is.
     """
     table = VersionedTable(spark, table_root)
-    if table.version() is None:
-        if initial is None:
-            raise ValueError("the target table is empty and no initial contents were given")
-        table.write(with_order(initial), version=0)
-    run_reliable_stream(spark, settings, ledger, group, upsert_writer(table))
-    return table.read()
+    if table.version() is None and initial is None:
+        raise ValueError("the target table is empty and no initial contents were given")
+    run_reliable_stream(spark, settings, ledger, group, upsert_writer(table, initial))
+    return table.read() if table.version() is not None else with_order(initial)
 
 
 # -- quarantine -----------------------------------------------------------------------------
