@@ -17,7 +17,7 @@ from keelson.functions.jsonfmt import struct_json
 from keelson.operators import log as logops
 from keelson.operators import offsets as offs
 from keelson.operators import upsert as ups
-from keelson.session import new_run_dir
+from keelson.session import local_path, new_run_dir
 from keelson.sinks.dbapi import SqliteConnector, UpsertTable, create_table, read_table_parallel, upsert
 from keelson.sinks.ledger import OffsetLedger
 from keelson.sinks.versioned import VersionedTable
@@ -243,7 +243,7 @@ def jdbc_upsert_sink(spark: SparkSession, root: str, connect=None, spec: UpsertT
     SQLite file in a fresh work folder on this machine).  The table is read back in parallel.
     """
     if connect is None:
-        folder = new_run_dir(spark, "jdbc_upsert_sink")
+        folder = local_path(new_run_dir(spark, "jdbc_upsert_sink"))
         os.makedirs(folder, exist_ok=True)
         connect = SqliteConnector(f"{folder}/target.db")
     create_table(connect, spec, FOLLOWER_TYPES)

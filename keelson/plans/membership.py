@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from keelson.functions.installs import RETENTION_SECONDS, expiry_of, ttl_seconds
 from keelson.operators import installs as iops
 from keelson.operators import membership as mops
-from keelson.session import new_run_dir
+from keelson.session import local_path, new_run_dir
 from keelson.operators.store_calls import outcome_metrics, request_results, with_reply_status, write_summary
 from keelson.sinks.store import SqliteKeyValueStore, publish
 from keelson.sinks.versioned import VersionedTable
@@ -41,7 +41,7 @@ def build_membership_filters(spark: SparkSession, root: str, start=DECEMBER[0],
 
 
 def _local_store(spark: SparkSession, name: str) -> SqliteKeyValueStore:
-    folder = new_run_dir(spark, name)
+    folder = local_path(new_run_dir(spark, name))
     os.makedirs(folder, exist_ok=True)
     return SqliteKeyValueStore(f"{folder}/store.db")
 

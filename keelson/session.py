@@ -58,6 +58,21 @@ def work_dir(spark: SparkSession) -> str:
     return os.path.abspath(path)
 
 
+def local_path(path: str) -> str:
+    """A folder of the work area as a local file-system path (for embedded databases).
+
+    ``file:`` URIs are turned into plain paths; other schemes (HDFS, S3, ...) are refused,
+    because an embedded database cannot live there.
+    """
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    if "://" in path:
+        raise ValueError(f"not a local path: {path}")
+    return path
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder that no earlier run has used, under the shared work folder."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

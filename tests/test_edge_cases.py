@@ -24,6 +24,7 @@ from keelson.operators import installs as iops
 from keelson.operators import membership as mops
 from keelson.operators import log as logops
 from keelson.operators.store_calls import outcome_metrics
+from keelson.session import local_path
 from keelson.sources.log import kafka_starting_offsets
 from keelson.operators import upsert as ups
 
@@ -214,3 +215,14 @@ def test_expired_keys_answer_no_probe(spark):
     store = mops.build_store(rows)
     got = {r.key: r.maybe_present for r in bloom.probe(rows.select("key", "member"), store, "2026-01-01").collect()}
     assert got == {"old": False, "new": True}
+
+
+def test_local_path():
+    assert local_path("file:/tmp/a") == "/tmp/a"
+    assert local_path("file:///tmp/a") == "/tmp/a"
+    assert local_path("/tmp/a") == "/tmp/a"
+    try:
+        local_path("s3a://bucket/a")
+    except ValueError:
+        return
+    raise AssertionError("a remote path was accepted")
