@@ -16,7 +16,9 @@ from keelson.operators import membership as mops
 from keelson.operators import upsert as ups
 from keelson.operators import offsets as log_ops
 from keelson.plans import installs, log, membership
+from keelson.functions.timestamps import parse_iso_timestamp
 from tests.brute import ledger_audit as replay
+from tests.brute import parse_iso
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2025, 12, 1, tzinfo=UTC)
@@ -143,3 +145,23 @@ def test_sharded_filters_have_no_false_negatives(spark):
     fp = bloom.probe(others, store).where("maybe_present").count() / 2000
     assert fp <= 0.02
     assert mops.store_summary(store).where(F.col("key") == "big").first().n_members == 200
+
+
+iso_text = st.builds(
+    lambda y, mo, d, h, mi, s, frac, zone, t: f"{y:04d}-{mo:02d}-{d:02d}{t}{h:02d}:{mi:02d}{s}{frac}{zone}",
+    st.integers(1, 9999), st.integers(0, 13), st.integers(0, 32), st.integers(0, 25), st.integers(0, 61),
+    st.one_of(st.just(""), st.integers(0, 61).map(lambda v: f":{v:02d}")),
+    st.one_of(st.just(""), st.text("0123456789", min_size=1, max_size=10).map(lambda v: "." + v)),
+    st.sampled_from(["Z", "+02:00", "-0800", "+05", "", "z", "+2:00", "+19:00", "-00:00"]),
+    st.sampled_from(["T", " ", "t"]))
+
+
+@SLOW
+@given(st.lists(iso_text, min_size=1, max_size=40))
+def test_iso_parser_matches_the_rule(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r.t: r.v for r in df.select("t", parse_iso_timestamp(F.col("t")).alias("v")).collect()}
+    for t in texts:
+        want = parse_iso(t)
+        want = None if want is None else want.replace(tzinfo=None)
+        assert got[t] == want, t
