@@ -109,3 +109,20 @@ def call_latency(calls: DataFrame, accuracy: int = 10_000) -> DataFrame:
     out = timed.agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return out.select("n", *[F.col("_q")[i].cast("bigint").alias(name)
                              for i, name in enumerate(["p50", "p95", "p99"])])
+
+
+def error_breakdown(calls: DataFrame) -> DataFrame:
+    """Per error class and attempt number: calls, requests, and requests that finally succeeded.
+
+    The class is the error text before its first ``:`` (for example ``StoreTimeoutError``);
+    calls without an error but with a malformed reply form the class ``bad_reply``.  Calls that
+    succeeded are not listed.
+    """
+    results = request_results(calls).select("request_id", F.col("ok").alias("_final_ok"))
+    rows = with_reply_status(calls).where(~F.col("ok"))
+    cls = F.when(F.col("error").isNotNull(), F.split(F.col("error"), ":").getItem(0)).otherwise("bad_reply")
+    joined = rows.select(cls.alias("error_class"), "attempt", "request_id").join(results, "request_id")
+    return joined.groupBy("error_class", "attempt").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_distinct("request_id").alias("requests"),
+        F.count_distinct(F.when(F.col("_final_ok"), F.col("request_id"))).alias("recovered"))

@@ -24,3 +24,8 @@ def outcome_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def store_call_latency(spark: SparkSession, root: str) -> DataFrame:
     return ops.call_latency(read_table(spark, root, CALLS))
+
+
+def store_error_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Failed store calls per error class and attempt, and how many of their requests recovered."""
+    return ops.error_breakdown(read_table(spark, root, CALLS))
