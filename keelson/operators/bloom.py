@@ -129,3 +129,15 @@ def probe(candidates: DataFrame, store: DataFrame, as_of=None) -> DataFrame:
     hits = tested.groupBy("key", "member").agg(F.bool_or("_hit").alias("_maybe"))
     out = candidates.join(hits, ["key", "member"], "left")
     return out.withColumn("maybe_present", F.coalesce(F.col("_maybe"), F.lit(False))).drop("_maybe")
+
+
+def filter_sizes(store: DataFrame) -> DataFrame:
+    """Per key and layer: members, shards, total bits, hashes and the expected false-positive
+    rate ``(1 - e^(-k n' / m))^k`` of its shards (``n'`` members per shard)."""
+    per_layer = store.groupBy("key", "layer").agg(
+        F.max("n").alias("n"), F.max("shards").alias("shards"), F.max("m").alias("m"), F.max("k").alias("k"))
+    per_shard = F.col("n") / F.col("shards")
+    expected = F.pow(1 - F.exp(-F.col("k") * per_shard / F.col("m")), F.col("k"))
+    return per_layer.select("key", "layer", F.col("n").alias("members"), "shards",
+                            (F.col("m") * F.col("shards")).alias("bits"), F.col("k").alias("hashes"),
+                            expected.alias("expected_fp"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.installs import RETENTION_SECONDS, expiry_of, ttl_seconds
 from keelson.operators import installs as iops
+from keelson.operators.bloom import filter_sizes
 from keelson.operators import membership as mops
 from keelson.session import local_path, new_run_dir
 from keelson.operators.store_calls import outcome_metrics, request_results, with_reply_status, write_summary
@@ -202,3 +203,9 @@ def membership_daily_loads(spark: SparkSession, root: str, start=DECEMBER[0], en
     chunk = F.struct(F.col("load_date"), F.date_trunc("minute", F.col("received_at")))
     out = mops.load_outcomes(rows, order, chunk, value="candidate")
     return mops.outcome_totals(out, ["load_date"])
+
+
+def membership_filter_sizes(spark: SparkSession, root: str, start=DECEMBER[0], end=DECEMBER[1],
+                            error_rate: float = 0.01) -> DataFrame:
+    """Per key and filter layer of a slice: members, shards, bits, hashes, expected false-positive rate."""
+    return filter_sizes(mops.build_store(_load_rows(spark, root, start, end), error_rate))

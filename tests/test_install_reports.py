@@ -107,3 +107,11 @@ def test_install_arrival_delay(spark, sf001):
             target = math.ceil(q * len(values))
             positions = [i + 1 for i, v in enumerate(values) if v == got]
             assert positions and min(abs(p - target) for p in positions) <= 0.01 * len(values) + 1
+
+
+def test_membership_filter_sizes(spark, sf001):
+    sizes = membership.membership_filter_sizes(spark, sf001).collect()
+    exact = {r.key: r.n_apps for r in installs.store_write_requests(spark, sf001).select(
+        "key", F.size("members").alias("n_apps")).collect()}
+    assert {r.key: r.members for r in sizes} == exact
+    assert all(r.layer == 0 and r.bits % 64 == 0 and r.expected_fp <= 0.005 for r in sizes)
