@@ -139,7 +139,10 @@ def ledger_audit(rows: list[dict]) -> set[tuple]:
             rows_c = commits[seq]
             for r in rows_c:
                 pos = live.get(r["partition"])
-                if r["next_offset"] is not None and pos is not None and r["from_offset"] != pos:
+                # A row is a tombstone when next_offset is null; an unknown from_offset
+                # compares as unknown and gives no finding.
+                if (r["next_offset"] is not None and pos is not None and r["from_offset"] is not None
+                        and r["from_offset"] != pos):
                     kind = "gap" if r["from_offset"] > pos else "overlap"
                     findings.add((g, t, r["partition"], seq, kind, pos, r["from_offset"]))
             if any(r["next_offset"] is not None for r in rows_c):
