@@ -25,6 +25,7 @@ from keelson.sinks.batch_folder import BatchFolderSink
 from keelson.sinks.dbapi import UpsertTable, upsert
 from keelson.sinks.ledger import OffsetLedger
 from keelson.sinks.versioned import VersionedTable
+from keelson.sources.tables import join_small
 from keelson.sources.log import LogSource, check_retention, kafka_starting_offsets, read_log, read_log_stream
 from keelson.streaming.reliable import ReliableBatch
 
@@ -105,6 +106,39 @@ def read_archive(spark: SparkSession, root: str, ledger: OffsetLedger, group: st
     return archive_sink(spark, root).read(ARCHIVE_SCHEMA, up_to=ledger.last_commit_seq(group))
 
 
+def archive_audit(spark: SparkSession, root: str, ledger: OffsetLedger, group: str, log: DataFrame,
+                  after_seq: int = 0) -> DataFrame:
+    """Check every committed archive batch against its ledger commit and the log.
+
+    One row per commit (``commit_seq > after_seq``) and partition: the committed range, the
+    records the archive holds for it (``archived``), their distinct offsets, copies beyond one
+    (``duplicates``), and the distinct log offsets inside the range (``expected``).  An
+    exactly-once archive has ``archived == expected`` and no duplicates in every row.
+    """
+    commits = ledger.read().where((F.col("group_id") == group) & (F.col("commit_seq") > after_seq)
+                                  & F.col("next_offset").isNotNull())
+    archived = archive_sink(spark, root).read(ARCHIVE_SCHEMA, ledger.last_commit_seq(group), with_batch=True)
+    held = archived.groupBy("commit_seq", "topic", "partition").agg(
+        F.count(F.lit(1)).alias("archived"), F.count_distinct("offset").alias("distinct_offsets"))
+    ranges = commits.select("commit_seq", "topic", "partition", "from_offset", "next_offset")
+    cond = ((F.col("topic") == F.col("_t")) & (F.col("partition") == F.col("_p"))
+            & (F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("next_offset")))
+    # The committed ranges come from the ledger (a few rows per commit): broadcast after a check.
+    probe = ranges.select("commit_seq", F.col("topic").alias("_t"), F.col("partition").alias("_p"),
+                          "from_offset", "next_offset")
+    in_log = (join_small(log.select("topic", "partition", "offset").distinct(), probe, cond)
+              .groupBy("commit_seq", F.col("_t").alias("topic"), F.col("_p").alias("partition"))
+              .agg(F.count(F.lit(1)).alias("expected")))
+    out = ranges.join(held, ["commit_seq", "topic", "partition"], "left").join(
+        in_log, ["commit_seq", "topic", "partition"], "left")
+    return out.select(
+        "commit_seq", "topic", "partition", "from_offset", "next_offset",
+        F.coalesce("archived", F.lit(0)).alias("archived"),
+        F.coalesce("distinct_offsets", F.lit(0)).alias("distinct_offsets"),
+        (F.coalesce("archived", F.lit(0)) - F.coalesce("distinct_offsets", F.lit(0))).alias("duplicates"),
+        F.coalesce("expected", F.lit(0)).alias("expected"))
+
+
 def log_archive_job(spark: SparkSession, settings: StreamSettings, ledger: OffsetLedger,
                     archive_root: str, group: str = "archiver") -> DataFrame:
     """Stream the log into the Parquet archive, verifying and committing every batch."""
