@@ -61,7 +61,7 @@ def publish_requests(spark: SparkSession, requests: DataFrame, client_factory, o
 
 def install_membership_job(spark: SparkSession, root: str, start=DECEMBER[0], end=DECEMBER[1],
                            as_of=AS_OF, error_rate: float = 0.01, work: str | None = None,
-                           client_factory=None, rate_per_second: float | None = 2000.0) -> DataFrame:
+                           client_factory=None, rate_per_second: float | None = 20000.0) -> DataFrame:
     """Build the slice's filters, publish the members to the key-value store, report per key.
 
     Steps: the slice is read with its time filter pushed into the scan; one filter per key is
@@ -86,7 +86,7 @@ def install_membership_job(spark: SparkSession, root: str, start=DECEMBER[0], en
 
 def keyed_store_sink(spark: SparkSession, root: str, start=DECEMBER[0], end=DECEMBER[1], as_of=AS_OF,
                      work: str | None = None, client_factory=None,
-                     rate_per_second: float | None = 2000.0) -> DataFrame:
+                     rate_per_second: float | None = 20000.0) -> DataFrame:
     """Write every install row of the slice to the store, one request per row; per-row results."""
     work = work or new_run_dir(spark, "keyed_store_sink")
     rows = iops.key_and_ttl(iops.time_range_filter(read_table(spark, root, INSTALLS), start, end), as_of)
@@ -99,7 +99,7 @@ def keyed_store_sink(spark: SparkSession, root: str, start=DECEMBER[0], end=DECE
 
 def membership_store_publish_job(spark: SparkSession, root: str, start=DECEMBER[0], end=DECEMBER[1],
                                  as_of=AS_OF, work: str | None = None, client_factory=None,
-                                 rate_per_second: float | None = 2000.0) -> DataFrame:
+                                 rate_per_second: float | None = 20000.0) -> DataFrame:
     """Publish one combined request per key (members and longest lifetime); per-key outcomes.
 
     Output: the request's key, members and TTL, the number of attempts, whether it
