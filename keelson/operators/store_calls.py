@@ -126,3 +126,20 @@ def error_breakdown(calls: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("calls"),
         F.count_distinct("request_id").alias("requests"),
         F.count_distinct(F.when(F.col("_final_ok"), F.col("request_id"))).alias("recovered"))
+
+
+def retry_report(calls: DataFrame) -> DataFrame:
+    """Per store key: requests, requests that needed retries, requests that failed in the end,
+    and the sorted error classes its failed calls hit (see :func:`error_breakdown`)."""
+    results = request_results(calls)
+    per_key = results.groupBy("key").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("attempts") > 1).alias("retried"),
+        F.count_if(~F.col("ok")).alias("failed"))
+    failed_calls = with_reply_status(calls).where(~F.col("ok"))
+    cls = F.when(F.col("error").isNotNull(), F.split(F.col("error"), ":").getItem(0)).otherwise("bad_reply")
+    classes = failed_calls.select("key", cls.alias("_c")).distinct().groupBy("key").agg(
+        F.array_sort(F.collect_list("_c")).alias("error_classes"))
+    empty = F.array().cast("array<string>")
+    return per_key.join(classes, "key", "left").select(
+        "key", "requests", "retried", "failed", F.coalesce("error_classes", empty).alias("error_classes"))

@@ -29,3 +29,8 @@ def store_call_latency(spark: SparkSession, root: str) -> DataFrame:
 def store_error_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Failed store calls per error class and attempt, and how many of their requests recovered."""
     return ops.error_breakdown(read_table(spark, root, CALLS))
+
+
+def store_retry_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per store key: requests, retried requests, failed requests and the error classes hit."""
+    return ops.retry_report(read_table(spark, root, CALLS))
