@@ -196,6 +196,26 @@ def follower_upsert_job(spark: SparkSession, settings: StreamSettings, ledger: O
     return table.read() if table.version() is not None else with_order(initial)
 
 
+def upsert_lag(table: DataFrame, ledger: OffsetLedger, group: str) -> DataFrame:
+    """Per upserted user: the winning record's time, the commit that applied it, and the delay.
+
+    The commit is found by the record's offset inside a committed range of its partition (an
+    equi-join on the partition plus a range condition; ranges of one group never overlap).
+    Rows that still hold their initial value (no winning record) are left out.
+    """
+    rows = table.where(F.col("ord").isNotNull()).select(
+        "id", F.col("ord.timestamp").alias("record_ts"), F.col("ord.topic").alias("topic"),
+        F.col("ord.partition").alias("partition"), F.col("ord.offset").alias("offset"))
+    commits = ledger.read().where((F.col("group_id") == group) & F.col("next_offset").isNotNull()).select(
+        F.col("topic").alias("_t"), F.col("partition").alias("_p"), "from_offset", "next_offset",
+        "commit_seq", "committed_at")
+    cond = ((F.col("topic") == F.col("_t")) & (F.col("partition") == F.col("_p"))
+            & (F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("next_offset")))
+    joined = join_small(rows, commits, cond)
+    return joined.select("id", "record_ts", "commit_seq", "committed_at",
+                         (F.unix_seconds("committed_at") - F.unix_seconds("record_ts")).alias("lag_seconds"))
+
+
 # -- quarantine -----------------------------------------------------------------------------
 
 def quarantine_writer(accepted: BatchFolderSink, rejected: BatchFolderSink):
