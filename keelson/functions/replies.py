@@ -56,4 +56,5 @@ def is_integer(kind: Column) -> Column:
 
 
 def is_string(kind: Column) -> Column:
+    """The element is a JSON string."""
     return F.coalesce(kind == "STRING", F.lit(False))

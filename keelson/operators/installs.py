@@ -48,6 +48,7 @@ def warehouse_slice(installs: DataFrame, start, end, as_of) -> DataFrame:
 
 
 def event_ages(installs: DataFrame, as_of) -> DataFrame:
+    """Per install: its time and whole-second age at ``as_of``."""
     return installs.select("postback_id", TS, age_seconds(F.col(TS), as_of).alias("age_seconds"))
 
 

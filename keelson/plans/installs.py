@@ -28,52 +28,62 @@ def device_app_summary(spark: SparkSession, root: str, start="2025-12-08 00:00:0
 
 
 def parse_iso_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """Per install: the install time from its ISO text with a zone, cut to milliseconds; else null."""
     df = _installs(spark, root)
     return df.select("postback_id", "install_time_text",
                      parse_iso_timestamp(F.col("install_time_text")).alias("install_time"))
 
 
 def parse_local_timestamps(spark: SparkSession, root: str, zone: str = "+09:00") -> DataFrame:
+    """Per install: the click time from ``yyyy-MM-dd HH:mm:ss.SSS`` text read in ``zone``; else null."""
     df = _installs(spark, root)
     return df.select("postback_id", "click_time_local",
                      parse_local_timestamp(F.col("click_time_local"), zone).alias("click_time"))
 
 
 def normalize_country_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Per install: the alpha-2 code of a known alpha-3 country (any case); other values unchanged."""
     df = _installs(spark, root).select("postback_id", "country")
     return ops.normalize_country_codes(df, read_table(spark, root, "country_codes")).select(
         "postback_id", "country", "country_code")
 
 
 def event_age_seconds(spark: SparkSession, root: str, as_of="2026-01-01 00:00:00") -> DataFrame:
+    """Per install: whole-second boundaries crossed from its time to ``as_of``."""
     return ops.event_ages(_installs(spark, root), as_of)
 
 
 def key_and_ttl(spark: SparkSession, root: str, as_of="2026-01-01 00:00:00") -> DataFrame:
+    """Per complete install: store key, member and remaining lifetime at ``as_of``."""
     return ops.key_and_ttl(_installs(spark, root), as_of)
 
 
 def late_install_reload(spark: SparkSession, root: str, start="2025-12-01 00:00:00",
                         end="2026-01-01 00:00:00", load_time="2026-01-01 06:00:00") -> DataFrame:
+    """Installs of a loaded slice that arrived at or after the load, to be loaded again."""
     return ops.late_installs(_installs(spark, root), start, end, load_time)
 
 
 def hot_device_keys(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
+    """The ``top`` device ids by install rows, with their distinct apps."""
     return ops.hot_device_keys(_installs(spark, root), top)
 
 
 def store_write_requests(spark: SparkSession, root: str, start="2025-12-01 00:00:00",
                          end="2026-01-01 00:00:00", as_of="2026-01-01 00:00:00") -> DataFrame:
+    """One store write per device key of a slice: sorted distinct apps and longest lifetime."""
     return ops.store_write_requests(_installs(spark, root), start, end, as_of)
 
 
 def require_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Install rows with both a device id and an app id (empty strings pass)."""
     return ops.require_keys(_installs(spark, root)).select(
         "postback_id", "dev_id", "advertiser_app_store_id", "timestamp")
 
 
 def time_range_filter(spark: SparkSession, root: str, start="2025-12-08 00:00:00",
                       end="2025-12-15 00:00:00") -> DataFrame:
+    """Install rows with ``start <= timestamp < end``."""
     return ops.time_range_filter(_installs(spark, root), start, end).select(
         "postback_id", "dev_id", "advertiser_app_store_id", "timestamp")
 
@@ -85,10 +95,12 @@ def warehouse_slice_scan(spark: SparkSession, root: str, start="2025-12-01 00:00
 
 
 def key_expiry(spark: SparkSession, root: str, as_of="2026-01-01 00:00:00") -> DataFrame:
+    """Per device key: expiry (newest install plus the retention) and whether it is alive."""
     return ops.key_expiry(_installs(spark, root), as_of)
 
 
 def exact_device_memberships(spark: SparkSession, root: str, as_of="2026-01-01 00:00:00") -> DataFrame:
+    """Distinct apps of every live device key, with first and last install."""
     return ops.exact_memberships(_installs(spark, root), as_of)
 
 

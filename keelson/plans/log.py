@@ -44,18 +44,22 @@ def _batch(spark: SparkSession, root: str, start: str, end: str) -> DataFrame:
 # -- payloads -------------------------------------------------------------------------------
 
 def decode_payload(spark: SparkSession, root: str) -> DataFrame:
+    """Per record: topic and payload decoded as UTF-8."""
     return logops.decode_payload(_log(spark, root))
 
 
 def json_extract_users(spark: SparkSession, root: str) -> DataFrame:
+    """Per record: the typed user struct, null for bad records."""
     return logops.extract_users(_log(spark, root))
 
 
 def project_user_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Good records with a user id, lifted to ``id`` and ``followers_count``."""
     return logops.project_user_fields(_log(spark, root))
 
 
 def distinct_user_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct ``(id, followers_count)`` pairs of the log."""
     return logops.distinct_user_counts(_log(spark, root))
 
 
@@ -84,14 +88,17 @@ def json_parse_quarantine(spark: SparkSession, root: str, output: str | None = N
 
 
 def payload_kind_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct records per topic and payload kind."""
     return logops.payload_kind_counts(_log(spark, root))
 
 
 def redelivered_records(spark: SparkSession, root: str) -> DataFrame:
+    """Per log partition: rows, distinct offsets, redelivered copies and holes."""
     return logops.redelivered_records(_log(spark, root))
 
 
 def log_key_skew(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
+    """Per topic: the ``top`` message keys by records, with their share."""
     return logops.log_key_skew(_log(spark, root), top)
 
 
@@ -104,40 +111,48 @@ def json_serialize(spark: SparkSession, root: str) -> DataFrame:
 # -- offsets --------------------------------------------------------------------------------
 
 def batch_offset_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Least and greatest offset per log partition."""
     return offs.batch_offset_ranges(_log(spark, root))
 
 
 def current_offsets(spark: SparkSession, root: str) -> DataFrame:
+    """Saved positions of every group, topic and partition in the ledger."""
     return offs.current_offsets(_ledger(spark, root))
 
 
 def resume_from_offsets(spark: SparkSession, root: str, group: str = "archiver",
                         topics=("tweets", "tweet_events")) -> DataFrame:
+    """Log records at or after ``group``'s saved positions."""
     log = _log(spark, root).where(F.col("topic").isin(*topics))
     return offs.resume_from_positions(log, offs.group_positions(_ledger(spark, root), group))
 
 
 def missing_partitions(spark: SparkSession, root: str, group: str = "follower-upsert",
                        start: str = CHECK_BATCH[0], end: str = CHECK_BATCH[1]) -> DataFrame:
+    """Saved partitions with no record in the batch ``[start, end)``."""
     ranges = offs.batch_offset_ranges(_batch(spark, root, start, end))
     return offs.missing_partitions(ranges, offs.group_positions(_ledger(spark, root), group))
 
 
 def offset_gaps(spark: SparkSession, root: str, group: str = "follower-upsert",
                 start: str = CHECK_BATCH[0], end: str = CHECK_BATCH[1]) -> DataFrame:
+    """Partitions of the batch ``[start, end)`` whose first offset misses the saved position."""
     ranges = offs.batch_offset_ranges(_batch(spark, root, start, end))
     return offs.offset_gaps(ranges, offs.group_positions(_ledger(spark, root), group))
 
 
 def starting_offsets_spec(spark: SparkSession, root: str) -> DataFrame:
+    """Per group and topic: starting offset per log partition (-1 for the log's end)."""
     return offs.starting_offsets_spec(_ledger(spark, root), _log(spark, root))
 
 
 def consumer_lag_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per group and log partition: position, log end, lag and unread records."""
     return offs.consumer_lag(_ledger(spark, root), _log(spark, root))
 
 
 def offset_ledger_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps, overlaps and missing partitions in every group's commit history."""
     return offs.ledger_audit(_ledger(spark, root))
 
 
@@ -177,6 +192,7 @@ def ledger_compaction(spark: SparkSession, root: str, ledger_dir: str | None = N
 # -- upserts --------------------------------------------------------------------------------
 
 def follower_counts_as_of(spark: SparkSession, root: str, as_of="2025-12-15 00:00:00") -> DataFrame:
+    """Each user's newest follower count in the log up to ``as_of``."""
     return ups.latest_from_log(_log(spark, root), as_of).select("id", "follower_cnt", "updated_at")
 
 
@@ -193,6 +209,7 @@ def upsert_latest(spark: SparkSession, root: str, table_dir: str | None = None)
 
 
 def upsert_change_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per user in the log: old and new count and whether the upsert inserted, updated or kept it."""
     return ups.upsert_change_report(read_table(spark, root, TARGET), ups.latest_from_log(_log(spark, root)))
 
 

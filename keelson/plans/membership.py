@@ -186,6 +186,7 @@ def insert_outcomes(spark: SparkSession, root: str, start=DECEMBER[0], end=DECEM
 
 def insert_outcome_totals(spark: SparkSession, root: str, start=DECEMBER[0], end=DECEMBER[1],
                           as_of=AS_OF) -> DataFrame:
+    """Totals of the per-row outcomes of one load."""
     return mops.outcome_totals(_outcomes(_load_rows(spark, root, start, end), as_of))
 
 

@@ -11,18 +11,22 @@ CALLS = "store_replies"
 
 
 def store_request_results(spark: SparkSession, root: str) -> DataFrame:
+    """Per write request: values of its last attempt, attempts, success and total time."""
     return ops.request_results(read_table(spark, root, CALLS))
 
 
 def write_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Succeeded and failed write requests."""
     return ops.write_summary(ops.request_results(read_table(spark, root, CALLS)))
 
 
 def outcome_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The 17 outcome counters of the store run."""
     return ops.outcome_metrics(read_table(spark, root, CALLS))
 
 
 def store_call_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Count and approximate median and tail of call durations."""
     return ops.call_latency(read_table(spark, root, CALLS))
 
 

@@ -80,6 +80,7 @@ class UpsertTable:
 
 
 def create_table(connect: Callable, spec: UpsertTable, types: dict[str, str]) -> None:
+    """Create the target table with its primary key when it does not exist."""
     conn = connect()
     try:
         conn.cursor().execute(spec.create_statement(types))

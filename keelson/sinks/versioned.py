@@ -24,6 +24,8 @@ _MANIFEST_SCHEMA = "version bigint, folder string, written_at timestamp"
 
 
 class VersionedTable:
+    """A table of copy-on-write versions; see the module description."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")

@@ -35,6 +35,7 @@ QUARANTINE_SCHEMA = "topic string, partition int, offset bigint, rejected_text s
 
 @dataclass
 class StreamSettings:
+    """Where the log is read from, which topics, the checkpoint, trigger and verification policy."""
     source: LogSource
     topics: list[str]
     checkpoint: str
@@ -91,6 +92,7 @@ def archive_rows(records: DataFrame) -> DataFrame:
 
 
 def archive_writer(sink: BatchFolderSink):
+    """A batch writer that archives decoded records under the batch's commit number."""
     def write(batch: DataFrame, commit_seq: int) -> None:
         sink.write(archive_rows(batch), commit_seq)
     return write
@@ -219,6 +221,7 @@ def upsert_lag(table: DataFrame, ledger: OffsetLedger, group: str) -> DataFrame:
 # -- quarantine -----------------------------------------------------------------------------
 
 def quarantine_writer(accepted: BatchFolderSink, rejected: BatchFolderSink):
+    """A batch writer: typed accepted records to one folder, rejected text to the quarantine."""
     def write(batch: DataFrame, commit_seq: int) -> None:
         classified = classify_payloads(batch).cache()
         accepted.write(classified.where("accepted").select(
