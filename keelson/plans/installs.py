@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from keelson.functions.timestamps import parse_iso_timestamp, parse_local_timestamp
 from keelson.operators import installs as ops
 from keelson.session import new_run_dir
+from keelson.sinks.versioned import VersionedTable
 from keelson.sources.tables import read_table
 
 INSTALLS = "install_postbacks"
@@ -106,12 +107,16 @@ def exact_device_memberships(spark: SparkSession, root: str, as_of="2026-01-01 0
 
 def clean_install_postbacks(spark: SparkSession, root: str, output: str | None = None,
                             click_zone: str = "+09:00") -> DataFrame:
-    """Write the cleaned install table (replacing any earlier output) and read it back."""
-    output = output or new_run_dir(spark, "clean_install_postbacks")
+    """Write the cleaned install table as a new version of ``output`` and read it back.
+
+    A rerun publishes a new version that replaces the earlier one for readers; no earlier
+    output is deleted or rewritten in place.
+    """
+    table = VersionedTable(spark, output or new_run_dir(spark, "clean_install_postbacks"))
     clean = ops.clean_install_postbacks(_installs(spark, root), read_table(spark, root, "country_codes"),
                                         click_zone)
-    clean.write.mode("overwrite").parquet(output)
-    return spark.read.parquet(output)
+    table.write(clean)
+    return table.read()
 
 
 __all__ = [

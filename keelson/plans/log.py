@@ -66,22 +66,22 @@ def distinct_user_counts(spark: SparkSession, root: str) -> DataFrame:
 def json_parse_quarantine(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Split payloads into typed accepted rows and a quarantine folder of rejected text.
 
-    Accepted rows go to ``<output>/accepted`` (typed id and count), rejected rows with their
-    decoded text to ``<output>/quarantine``; both replace earlier output.  The result is both
-    folders read back, one row per record.
+    Accepted rows go to the table ``<output>/accepted`` (typed id and count), rejected rows with
+    their decoded text to ``<output>/quarantine``; each write is a new version that replaces the
+    earlier one for readers.  The result is both tables read back, one row per record.
     """
     output = output or new_run_dir(spark, "json_parse_quarantine")
     classified = logops.classify_payloads(_log(spark, root)).cache()
     ids = ["topic", "partition", "offset"]
-    classified.where("accepted").select(*ids, "id", "followers_count").write.mode("overwrite").parquet(
-        f"{output}/accepted")
-    classified.where(~F.col("accepted")).select(*ids, "rejected_text").write.mode("overwrite").parquet(
-        f"{output}/quarantine")
+    accepted_table = VersionedTable(spark, f"{output}/accepted")
+    quarantine_table = VersionedTable(spark, f"{output}/quarantine")
+    accepted_table.write(classified.where("accepted").select(*ids, "id", "followers_count"))
+    quarantine_table.write(classified.where(~F.col("accepted")).select(*ids, "rejected_text"))
     classified.unpersist()
-    accepted = spark.read.parquet(f"{output}/accepted").select(
+    accepted = accepted_table.read().select(
         *ids, F.lit(True).alias("accepted"), "id", "followers_count",
         F.lit(None).cast("string").alias("rejected_text"))
-    rejected = spark.read.parquet(f"{output}/quarantine").select(
+    rejected = quarantine_table.read().select(
         *ids, F.lit(False).alias("accepted"), F.lit(None).cast("bigint").alias("id"),
         F.lit(None).cast("int").alias("followers_count"), "rejected_text")
     return accepted.unionByName(rejected)
