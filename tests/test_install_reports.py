@@ -115,3 +115,10 @@ def test_membership_filter_sizes(spark, sf001):
         "key", F.size("members").alias("n_apps")).collect()}
     assert {r.key: r.members for r in sizes} == exact
     assert all(r.layer == 0 and r.bits % 64 == 0 and r.expected_fp <= 0.005 for r in sizes)
+
+
+def test_clean_install_postbacks_rerun_replaces(spark, sf001, tmp_path):
+    output = str(tmp_path / "clean")
+    first = installs.clean_install_postbacks(spark, sf001, output=output).count()
+    again = installs.clean_install_postbacks(spark, sf001, output=output)
+    assert again.count() == first == again.select("postback_id").distinct().count()
