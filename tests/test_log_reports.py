@@ -107,3 +107,12 @@ def test_offset_ledger_audit(spark, root):
     got = {tuple(r) for r in plans.offset_ledger_audit(spark, root).collect()}
     assert got == want
     assert {f[4] for f in want} >= {"gap", "overlap", "missing"}
+
+
+def test_json_parse_quarantine_rerun_replaces(spark, tmp_path):
+    root = os.path.join(data_dir(), "sf0.01")
+    output = str(tmp_path / "quarantine")
+    first = plans.json_parse_quarantine(spark, root, output=output).count()
+    again = plans.json_parse_quarantine(spark, root, output=output)
+    assert again.count() == first
+    assert again.where("accepted").count() + again.where("NOT accepted").count() == first
