@@ -14,6 +14,7 @@ from keelson.operators.store_calls import outcome_metrics, request_results, writ
 from keelson.sinks.batch_folder import BatchFolderSink
 from keelson.sinks.dbapi import SqliteConnector, UpsertTable, create_table, read_table_parallel, upsert
 from keelson.sinks.store import SqliteKeyValueStore, publish, split_members
+from keelson.sinks.versioned import VersionedTable
 
 # The test client below runs inside Python workers, which cannot import this test module.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -140,3 +141,16 @@ def test_split_members_keeps_every_member(spark):
     assert [r.members for r in by_key["k3"]] == [[]]
     assert [r.request_id for r in by_key["k2"]] == [2]
     assert len({r.request_id for r in by_key["k1"]}) == 3
+
+
+def test_versioned_table_publishes_new_versions(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    assert table.version() is None
+    v1 = table.write(spark.createDataFrame([(1,)], "a int"))
+    first_folder = table.current()[1]
+    v2 = table.write(spark.createDataFrame([(2,), (3,)], "a int"))
+    assert (v1, v2) == (1, 2)
+    assert sorted(r.a for r in table.read().collect()) == [2, 3]
+    fresh = VersionedTable(spark, str(tmp_path / "t"))
+    assert fresh.version() == 2 and sorted(r.a for r in fresh.read().collect()) == [2, 3]
+    assert [r.a for r in spark.read.parquet(first_folder).collect()] == [1]
