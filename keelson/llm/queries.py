@@ -8,16 +8,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import bpe, exact_dedup, mixing
+from keelson.llm import bpe, exact_dedup, mixing, quality, secret_scan, toxicity
 from keelson.session import work_dir
 from keelson.sources.tables import read_table
 
 #: Byte-level BPE vocabulary in the folder that TOKENIZER_DIR names.
 BPE_FILE = "byte_bpe_50k.json"
 
+#: SentencePiece model with byte fallback, in the same folder.
+PIECE_FILE = "piece_bpe_32k.model"
+
 
 def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -54,3 +57,36 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", bpe.token_count(F.col("ids")).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: word and repetition counts, tokeniser fertility, and whether it is kept."""
+    work_dir(spark)
+    docs = read_table(spark, root, "documents")
+    return quality.judge(docs, tokenizer_path(PIECE_FILE)).select(
+        F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
+        "n_repeat_words", "base_failed", "kept", "lang", *quality.MEASURES)
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its expected toxicity grade (0 to 2) and whether it is rejected as toxic."""
+    work_dir(spark)
+    docs = read_table(spark, root, "documents")
+    labels = read_table(spark, root, "labels").select(F.col("doc_id").alias("id"), "toxic")
+    model = toxicity.fit(docs.select(F.col("doc_id").alias("id"), "text"), labels)
+    return (docs.select("doc_id", toxicity.severity(docs, F.col("text"), model).alias("severity"))
+            .withColumn("toxic", F.col("severity") >= toxicity.REJECT_FROM))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: how many secrets of each known format it holds, and where all secrets are."""
+    docs = read_table(spark, root, "documents").select(F.col("doc_id").alias("id"), "text")
+    ratios = secret_scan.train_ratios(secret_scan.labelled_samples(docs))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long")
+
+    return secret_scan.find_secrets(docs, ratios).select(
+        F.col("id").alias("doc_id"), *[count(k).alias(f"n_{k}") for k in secret_scan.FORMATS],
+        F.sha2(secret_scan.span_list(F.col("base")), 256).alias("base_sha256"),
+        secret_scan.span_list(F.col("spans")).alias("spans"))
