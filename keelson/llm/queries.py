@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import bpe, exact_dedup, mixing, quality, secret_scan, toxicity
+from keelson.llm import bpe, exact_dedup, mixing, near_dedup, quality, secret_scan, toxicity
 from keelson.session import work_dir
 from keelson.sources.tables import read_table
 
@@ -90,3 +90,11 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
         F.col("id").alias("doc_id"), *[count(k).alias(f"n_{k}") for k in secret_scan.FORMATS],
         F.sha2(secret_scan.span_list(F.col("base")), 256).alias("base_sha256"),
         secret_scan.span_list(F.col("spans")).alias("spans"))
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its class of near copies, which share 85 % of their three-word shingles."""
+    work_dir(spark)
+    found = near_dedup.near_duplicates(read_table(spark, root, "documents"), 3, 85)
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id",
+                        (F.col("id") == F.col("component_id")).alias("kept"))
