@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import bpe, exact_dedup, mixing, near_dedup, quality, secret_scan, toxicity
+from keelson.llm import (bpe, exact_dedup, lm_scoring, mixing, near_dedup, quality, secret_scan,
+                         toxicity)
 from keelson.session import work_dir
 from keelson.sources.tables import read_table
 
@@ -98,3 +99,10 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
     found = near_dedup.near_duplicates(read_table(spark, root, "documents"), 3, 85)
     return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id",
                         (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its log10 probability under a bigram model and under a unigram model."""
+    work_dir(spark)
+    return (lm_scoring.score_documents(read_table(spark, root, "documents"))
+            .withColumnRenamed("id", "doc_id"))
