@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import (bpe, exact_dedup, lm_scoring, mixing, near_dedup, quality, secret_scan,
-                         toxicity)
+from keelson.llm import (bpe, exact_dedup, line_dedup, lm_scoring, mixing, near_dedup, quality,
+                         secret_scan, toxicity)
 from keelson.session import work_dir
 from keelson.sources.tables import read_table
 
@@ -106,3 +106,10 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     work_dir(spark)
     return (lm_scoring.score_documents(read_table(spark, root, "documents"))
             .withColumnRenamed("id", "doc_id"))
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: the lines that repeat an earlier line of the corpus, but for one word at most."""
+    work_dir(spark)
+    return (line_dedup.repeated_lines(read_table(spark, root, "documents"))
+            .withColumnRenamed("id", "doc_id"))
