@@ -24,8 +24,8 @@ from keelson.llm.near_dedup import WordHashes
 from keelson.session import ship_package
 
 #: Bytes of text in a block, and hash ranges per block.
-BLOCK_BYTES = 24_000_000
-RANGES_PER_BLOCK = 2
+BLOCK_BYTES = 12_000_000
+RANGES_PER_BLOCK = 1
 
 #: Added to every count of the base model.
 SMOOTHING = 0.1

@@ -39,7 +39,7 @@ LEAST_AGREEMENT = 93
 
 #: Members of a family compared in one task, and distinct words that a worker remembers.
 BLOCK = 4096
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 200_000
 
 _MULTIPLIERS = np.random.default_rng(1).integers(1, 1 << 32, (2, POSITIONS), np.uint32) | np.uint32(1)
 
