@@ -25,8 +25,8 @@ STRICT_JSON_OPTIONS = {
 #: The fields of a payload the upsert job reads.  Ids are 64-bit, follower counts 32-bit.
 USER_TYPE = "struct<id:bigint,followers_count:int>"
 
-_USER_WRAPPED = f"v struct<user:{USER_TYPE}>, _corrupt_record string"
-_KIND_WRAPPED = "v map<string,string>, _corrupt_record string"
+_USER_WRAPPED = f"v struct<user:{USER_TYPE}>, e string, _corrupt_record string"
+_KIND_WRAPPED = "v map<string,string>, e string, _corrupt_record string"
 _OPENS_OBJECT = r"^[ \t\n\r]*\{"
 
 
@@ -35,21 +35,34 @@ def decode_utf8(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def _wrapped(text: Column) -> Column:
-    # Parsing the payload as the value of an enclosing object makes text after the payload's
-    # closing brace a syntax error, so "exactly one JSON object" is checked by the parser.
-    return F.concat(F.lit('{"v":'), text, F.lit("}"))
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
-def _is_one_object(text: Column, parsed: Column) -> Column:
+def wrap_json(text: Column) -> Column:
+    """The text as property ``v`` of an object that ends with a hash of the text as ``e``.
+
+    Spark's parser ignores what follows a complete value.  Here, text after the value would close
+    the object early, so that ``e`` is lost, or add properties to it.
+    """
+    return F.concat(F.lit('{"v":'), text, F.lit(',"e":"'), _seal(text), F.lit('"}'))
+
+
+def is_one_value(text: Column, parsed: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value; ``parsed`` has ``v``, ``e`` and the corrupt record."""
     return (
         text.isNotNull()
-        & text.rlike(_OPENS_OBJECT)
         & parsed["_corrupt_record"].isNull()
         & parsed["v"].isNotNull()
+        & (parsed["e"] == _seal(text))
+        & (F.json_object_keys(wrap_json(text)) == F.array(F.lit("v"), F.lit("e")))
     )
 
 
+def _is_one_object(text: Column, parsed: Column) -> Column:
+    return text.rlike(_OPENS_OBJECT) & is_one_value(text, parsed)
+
+
 def parse_user(text: Column) -> tuple[Column, Column]:
     """Apply the user-record rule to decoded payload text.
 
@@ -59,7 +72,7 @@ def parse_user(text: Column) -> tuple[Column, Column]:
     absent or null).  Quoted numbers, fractions and exponents make the whole record bad;
     unknown fields are ignored.  ``user`` is null for bad records.
     """
-    parsed = F.from_json(_wrapped(text), _USER_WRAPPED, STRICT_JSON_OPTIONS)
+    parsed = F.from_json(wrap_json(text), _USER_WRAPPED, STRICT_JSON_OPTIONS)
     good = F.coalesce(_is_one_object(text, parsed), F.lit(False))
     user = F.when(good, parsed["v"]["user"])
     return good, user
@@ -73,7 +86,7 @@ def payload_kind(text: Column) -> Column:
     ``user_update``, both ``text`` and ``user`` properties (a status), else other.  One parse
     reads the top level as a map, so a property is present even when its value is null.
     """
-    parsed = F.from_json(_wrapped(text), _KIND_WRAPPED, STRICT_JSON_OPTIONS)
+    parsed = F.from_json(wrap_json(text), _KIND_WRAPPED, STRICT_JSON_OPTIONS)
     valid = F.coalesce(_is_one_object(text, parsed), F.lit(False))
     top = parsed["v"]
 

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from keelson.functions.payload import STRICT_JSON_OPTIONS
+from keelson.functions.payload import STRICT_JSON_OPTIONS, is_one_value, wrap_json
 
-_REPLY_WRAPPED = "v array<variant>, _corrupt_record string"
+_REPLY_WRAPPED = "v array<variant>, e string, _corrupt_record string"
 
 
 def parse_reply(reply: Column) -> Column:
@@ -22,15 +22,9 @@ def parse_reply(reply: Column) -> Column:
     ``t1..t3`` (variant type names such as STRING or BIGINT, null when missing) and
     ``s1`` (element 1 as a string), ``i2``, ``i3`` (elements 2 and 3 as integers).
     """
-    parsed = F.from_json(F.concat(F.lit('{"v":'), reply, F.lit("}")), _REPLY_WRAPPED,
-                         STRICT_JSON_OPTIONS)
+    parsed = F.from_json(wrap_json(reply), _REPLY_WRAPPED, STRICT_JSON_OPTIONS)
     arr = parsed["v"]
-    is_array = (
-        reply.isNotNull()
-        & reply.rlike(r"^[ \t\n\r]*\[")
-        & parsed["_corrupt_record"].isNull()
-        & arr.isNotNull()
-    )
+    is_array = reply.rlike(r"^[ \t\n\r]*\[") & is_one_value(reply, parsed)
 
     def elem(i: int) -> Column:
         return F.get(arr, i)

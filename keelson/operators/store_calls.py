@@ -62,7 +62,7 @@ def outcome_metrics(calls: DataFrame) -> DataFrame:
     rows = with_reply_status(calls)
     arr = F.col("error").isNull() & F.col("_r.is_array")
     res_ok = arr & is_string(F.col("_r.t1"))
-    status = F.trim(F.col("_r.s1"))
+    status = F.regexp_replace(F.col("_r.s1"), r"^\s+|\s+$", "")
     ins_ok = res_ok & is_integer(F.col("_r.t2"))
     ttl_ok = ins_ok & is_integer(F.col("_r.t3"))
     i2, i3 = F.col("_r.i2"), F.col("_r.i3")

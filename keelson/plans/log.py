@@ -17,7 +17,7 @@ from keelson.functions.jsonfmt import struct_json
 from keelson.operators import log as logops
 from keelson.operators import offsets as offs
 from keelson.operators import upsert as ups
-from keelson.session import local_path, new_run_dir
+from keelson.session import local_path, new_run_dir, work_dir
 from keelson.sinks.dbapi import SqliteConnector, UpsertTable, create_table, read_table_parallel, upsert
 from keelson.sinks.ledger import OffsetLedger
 from keelson.sinks.versioned import VersionedTable
@@ -220,19 +220,22 @@ def log_archive_backfill(spark: SparkSession, root: str, group: str = "archive-b
                          topics=("tweets", "tweet_events"), work: str | None = None) -> DataFrame:
     """Archive every record of ``[start, end)`` for a new group and write its first commit.
 
-    Redelivered copies are archived once.  The batch is written under the group's first
-    commit number, so a rerun publishes a new attempt of the same batch (replacing the
-    earlier one for readers) and the unchanged commit is not appended twice.
+    Redelivered copies are archived once.  Each time range is a batch and a commit of its own, so
+    later backfills into the same archive add to it.  A range that is committed already is not
+    written again.
     """
+    work_dir(spark)
     work = work or new_run_dir(spark, "log_archive_backfill")
     ledger = _working_ledger(spark, root, f"{work}/ledger", "log_archive_backfill")
     log = _batch(spark, root, start, end).where(F.col("topic").isin(*topics))
     records = log.dropDuplicates(["topic", "partition", "offset"])
-    existing = ledger.last_commit_seq(group)
-    seq = existing if existing else 1
-    sink = archive_sink(spark, f"{work}/archive")
-    sink.write(archive_rows(records), seq)
-    ledger.commit(offs.batch_offset_ranges(records), group, seq)
+    ranges = offs.batch_offset_ranges(records).checkpoint()
+    known = ledger.read().where(F.col("group_id") == group).select(
+        "topic", "partition", "from_offset", (F.col("next_offset") - 1).alias("to_offset"))
+    if ranges.join(known, ["topic", "partition", "from_offset", "to_offset"], "left_anti").count():
+        seq = ledger.last_commit_seq(group) + 1
+        archive_sink(spark, f"{work}/archive").write(archive_rows(records), seq)
+        ledger.commit(ranges, group, seq)
     return read_archive(spark, f"{work}/archive", ledger, group).select("topic", "value")
 
 

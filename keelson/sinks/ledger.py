@@ -2,16 +2,17 @@
 
 Layout::
 
-    <root>/gen=<g>/part-....parquet
+    <root>/gen=<g>/part-....parquet     commits, one file each
+    <root>-replaced/                    per generation: the commit files that it replaces
+    <root>-numbers/                     last commit number of each group, saved when compacting
+    <root>-starts/                      where a new group starts each partition
 
-Readers use the highest generation that holds a visible data file.  A commit appends its
-rows to that generation as a *single* file: Spark's output committer renames the finished
-file into place at job commit, so a commit is seen whole or not at all.  Compaction writes
-the next generation (again a single file, the ledger having one row per partition), which
-readers switch to in one step; older generations stay untouched for audit.
+A commit appends its rows as a *single* file: Spark's output committer renames the finished file into
+place at job commit, so a commit is seen whole or not at all.  Compaction writes the next generation,
+again a single file, and names the files it replaces.  Readers take the newest generation and every
+file that it does not replace, so commits that another process writes meanwhile are never lost.
 
-One writer per consumer group is assumed, as with any offset store; an instance remembers the
-generation it last saw, so a compaction by another process needs a fresh instance.
+One writer per consumer group is assumed, as with any offset store.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ from keelson.operators.offsets import (
     latest_ledger_rows,
 )
 
+STARTS_SCHEMA = "group_id string, topic string, partition int, start bigint"
+NUMBERS_SCHEMA = "group_id string, commit_seq bigint"
+
 _GEN = re.compile(r"/gen=(\d+)/")
 
 
@@ -42,31 +46,61 @@ class OffsetLedger:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._gen: int | None = None
 
     # -- reading -------------------------------------------------------------------------
-    def generation(self) -> int | None:
-        """The current generation, found from the visible data files (no job is run).
+    def _files(self) -> list[str]:
+        """Every commit file that is visible now (no job is run)."""
+        try:
+            return list(self.spark.read.schema(LEDGER_SCHEMA).parquet(self.root).inputFiles())
+        except AnalysisException:
+            return []
 
-        Generations only grow, so a generation seen once is kept and the listing is skipped
-        when a newer one cannot have been written by this instance.
-        """
-        if self._gen is not None:
-            return self._gen
+    @staticmethod
+    def _generation_of(file: str) -> int:
+        found = _GEN.search(file)
+        return int(found.group(1)) if found else 0
+
+    def generation(self) -> int | None:
+        """The newest generation, or none when nothing is stored."""
+        return max(map(self._generation_of, self._files()), default=None)
+
+    def _live_files(self) -> list[str]:
+        """The newest generation's files and older ones that it does not replace."""
+        files = self._files()
+        newest = max(map(self._generation_of, files), default=0)
+        if not newest:
+            return files
+        replaced = {r.file for r in self._side("replaced", "gen int, file string")
+                    .where(F.col("gen") <= newest).select("file").collect()}
+        return [f for f in files if f not in replaced]
+
+    def _side(self, name: str, schema: str) -> DataFrame:
+        """A table that is kept beside the commits."""
         try:
-            files = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.root).inputFiles()
+            return self.spark.read.schema(schema).parquet(f"{self.root}-{name}")
         except AnalysisException:
-            return None
-        gens = [int(m.group(1)) for f in files if (m := _GEN.search(f))]
-        self._gen = max(gens) if gens else None
-        return self._gen
+            return self.spark.createDataFrame([], schema)
+
+    def _add_side(self, name: str, rows: DataFrame) -> None:
+        rows.coalesce(1).write.mode("append").parquet(f"{self.root}-{name}")
 
     def read(self) -> DataFrame:
-        """All rows of the current generation (an empty frame when nothing is stored)."""
-        gen = self.generation()
-        if gen is None:
+        """All rows that no compaction has replaced (an empty frame when nothing is stored)."""
+        files = self._live_files()
+        if not files:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self._gen_path(gen)).select(*LEDGER_COLUMNS)
+        return self.spark.read.schema(LEDGER_SCHEMA).parquet(*files).select(*LEDGER_COLUMNS)
+
+    def starts(self, group: str) -> dict[tuple[str, int], int] | None:
+        """Saved start offsets of a group, or none when it has never started."""
+        rows = self._side("starts", STARTS_SCHEMA).where(F.col("group_id") == group).collect()
+        return {(r.topic, r.partition): r.start for r in rows if r.topic is not None} if rows else None
+
+    def save_starts(self, group: str, starts: dict[tuple[str, int], int]) -> None:
+        """Save where a group starts; a row without a topic marks a start on an empty log."""
+        rows = [(group, t, p, start) for (t, p), start in starts.items()]
+        self._add_side("starts", self.spark.createDataFrame([(group, None, None, None), *rows],
+                                                            STARTS_SCHEMA))
 
     def positions(self, group: str) -> DataFrame:
         return group_positions(self.read(), group)
@@ -80,8 +114,8 @@ class OffsetLedger:
         """
         rows = latest_ledger_rows(self.read().where(F.col("group_id") == group)).collect()
         positions = {(r.topic, r.partition): r.next_offset for r in rows if r.next_offset is not None}
-        last = max((r.commit_seq for r in rows), default=0)
-        return positions, int(last or 0)
+        last = max([r.commit_seq for r in rows if r.commit_seq is not None], default=0)
+        return positions, max(int(last), self._compacted_seq(group))
 
     def commit_ranges(self, group: str, seq: int, ranges: list[tuple[str, int, int, int]],
                       positions: dict[tuple[str, int], int]) -> bool:
@@ -99,7 +133,12 @@ class OffsetLedger:
 
     def last_commit_seq(self, group: str) -> int:
         row = self.read().where(F.col("group_id") == group).agg(F.max("commit_seq")).first()
-        return int(row[0]) if row and row[0] is not None else 0
+        return max(int(row[0] or 0), self._compacted_seq(group))
+
+    def _compacted_seq(self, group: str) -> int:
+        """The group's last commit number when the ledger was compacted, which drops tombstones."""
+        numbers = self._side("numbers", NUMBERS_SCHEMA).where(F.col("group_id") == group)
+        return int(numbers.agg(F.max("commit_seq")).first()[0] or 0)
 
     # -- writing -------------------------------------------------------------------------
     def seed(self, history: DataFrame) -> None:
@@ -107,13 +146,11 @@ class OffsetLedger:
         if self.generation() is not None:
             return
         history.select(*LEDGER_COLUMNS).write.mode("errorifexists").parquet(self._gen_path(0))
-        self._gen = 0
 
     def append(self, rows: DataFrame) -> None:
         """Append rows as one atomic commit (a single file in the current generation)."""
         gen = self.generation() or 0
         rows.select(*LEDGER_COLUMNS).coalesce(1).write.mode("append").parquet(self._gen_path(gen))
-        self._gen = gen
 
     def commit(self, ranges: DataFrame, group: str, seq: int | None = None) -> DataFrame | None:
         """Record a processed batch's ranges (``topic, partition, from_offset, to_offset``).
@@ -153,11 +190,21 @@ class OffsetLedger:
             F.lit(at).cast("timestamp").alias("committed_at")))
 
     def compact(self) -> int:
-        """Write the next generation holding only current positions; returns its number."""
-        gen = self.generation()
+        """Write the next generation holding only current positions; returns its number.
+
+        The last commit numbers and the names of the replaced files are saved first.  A crash before
+        the new generation appears leaves the ledger as it was.
+        """
+        gen, files = self.generation(), self._live_files()
         new_gen = 0 if gen is None else gen + 1
-        compact_ledger(self.read()).coalesce(1).write.mode("errorifexists").parquet(self._gen_path(new_gen))
-        self._gen = new_gen
+        if not files:
+            rows = self.spark.createDataFrame([], LEDGER_SCHEMA)
+        else:
+            rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(*files).select(*LEDGER_COLUMNS)
+            self._add_side("numbers", rows.groupBy("group_id").agg(F.max("commit_seq").alias("commit_seq")))
+            self._add_side("replaced", self.spark.createDataFrame(
+                [(new_gen, f) for f in files], "gen int, file string"))
+        compact_ledger(rows).coalesce(1).write.mode("errorifexists").parquet(self._gen_path(new_gen))
         return new_gen
 
     def _gen_path(self, gen: int) -> str:

@@ -62,19 +62,43 @@ def _check_data_loss(spark: SparkSession, settings: StreamSettings, ledger: Offs
                             + ", ".join(f"{r.topic}/{r.partition} at {r.next_offset} < {r.log_start}" for r in lost))
 
 
+def group_starts(spark: SparkSession, settings: StreamSettings, ledger: OffsetLedger,
+                 group: str) -> dict[tuple[str, int], int]:
+    """Where the group starts partitions that it has not committed, fixed at its first run.
+
+    With the policy ``latest`` that is the log's end at that time, which is saved beside the
+    ledger: a restart reads everything that arrived since, also when nothing was committed yet.
+    """
+    if settings.start_policy != "latest":
+        return {}
+    saved = ledger.starts(group)
+    if saved is None:
+        ends = (read_log(spark, settings.source, settings.topics).groupBy("topic", "partition")
+                .agg((F.max("offset") + 1).alias("start")).collect())
+        saved = {(r.topic, r.partition): r.start for r in ends}
+        ledger.save_starts(group, saved)
+    return saved
+
+
 def run_reliable_stream(spark: SparkSession, settings: StreamSettings, ledger: OffsetLedger,
                         group: str, writer) -> ReliableBatch:
     """Run the log through :class:`ReliableBatch` with ``writer`` until the trigger ends."""
     starting = None
     if settings.source.kind == "files" and settings.fail_on_data_loss:
         _check_data_loss(spark, settings, ledger, group)
-    if settings.source.kind == "kafka":
-        positions = [tuple(r) for r in ledger.positions(group).collect()]
+    starts = {}
+    if settings.source.kind == "files":
+        starts = group_starts(spark, settings, ledger, group)
+    positions = [tuple(r) for r in ledger.positions(group).collect()]
+    if settings.source.kind == "kafka" and not positions:
+        # The source starts a group without positions itself and keeps its start in the checkpoint.
+        starting = settings.start_policy
+    elif settings.source.kind == "kafka":
         partitions = settings.partitions or [(t, p) for t, p, _ in positions]
         starting = kafka_starting_offsets(
             positions, settings.topics, partitions, -1 if settings.start_policy == "latest" else -2)
     stream = read_log_stream(spark, settings.source, settings.topics, starting)
-    runner = ReliableBatch(ledger, group, writer, settings.start_policy, settings.fail_on)
+    runner = ReliableBatch(ledger, group, writer, starts, settings.fail_on)
     trigger = settings.trigger or {"availableNow": True}
     query = (stream.writeStream.foreachBatch(runner)
              .option("checkpointLocation", settings.checkpoint)
