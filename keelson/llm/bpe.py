@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -220,25 +220,27 @@ class Tokenizer(dict):
                 update(before[left], leaf(before[left]))
         return np.array([n for n in ids if n >= 0], "<u4").tobytes()
 
-    def encode_all(self, texts: list[str]) -> Iterator[bytes]:
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Packed token ids of each text; the strings of special tokens become those tokens."""
-        find, start = piece_pattern().findall, 0
-        while start < len(texts):
-            split, new, size = [], set(), 0
-            while start < len(texts) and size < SPLIT_CHARACTERS:
-                parts = self.specials.split(texts[start]) if self.special else [texts[start]]
-                split.append([part if n % 2 else find(part)
-                              for n, part in enumerate(parts)])
-                new.update(*split[-1][::2])
-                size += len(texts[start])
-                start += 1
-            if len(self) > KNOWN_PIECES:
-                self.clear()
-            self.update(self._merge_all(new.difference(self)))
-            for parts in split:
-                yield b"".join(
-                    np.array([self.special[part]], "<u4").tobytes() if n % 2
-                    else b"".join(map(self.__getitem__, part)) for n, part in enumerate(parts))
+        find, split, size = piece_pattern().findall, [], 0
+        for text in texts:
+            parts = self.specials.split(text) if self.special else [text]
+            split.append([part if n % 2 else find(part) for n, part in enumerate(parts)])
+            size += len(text)
+            if size >= SPLIT_CHARACTERS:
+                yield from self._pack(split)
+                split, size = [], 0
+        yield from self._pack(split)
+
+    def _pack(self, split: list[list]) -> list[bytes]:
+        """Packed ids of texts given as pieces, with a special token at every second place."""
+        new = {piece for parts in split for part in parts[::2] for piece in part}
+        if len(self) > KNOWN_PIECES:
+            self.clear()
+        self.update(self._merge_all(new.difference(self)))
+        return [b"".join(np.array([self.special[part]], "<u4").tobytes() if n % 2
+                         else b"".join(map(self.__getitem__, part)) for n, part in enumerate(parts))
+                for parts in split]
 
     def decode(self, packed: bytes) -> str:
         """The text of packed token ids; bytes that are not UTF-8 become U+FFFD."""
@@ -267,7 +269,7 @@ class BytePairCodec:
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokenizer = _tokenizer(definition.value)
             for texts in batches:
-                yield pa.array(tokenizer.encode_all([t or "" for t in texts.to_pylist()]),
+                yield pa.array(tokenizer.encode_all(t.as_py() or "" for t in texts),
                                pa.binary(), size=len(texts))
 
         @F.arrow_udf("string")
