@@ -12,10 +12,12 @@ and line number.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ from keelson.session import ship_package
 
 _HASHES = WordHashes()
 
+#: Text that a task hashes at a time.
+PART_BYTES = 1 << 20
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -34,62 +39,94 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
-def _mix(value: np.ndarray, *tags: int) -> np.ndarray:
+def _mix(value: np.ndarray, *tags: np.ndarray | int) -> np.ndarray:
     for tag in tags:
-        value = (value ^ np.uint64(tag + 1)) * np.uint64(0xBF58476D1CE4E5B9)
+        value = (value ^ np.asarray(tag + 1, np.uint64)) * np.uint64(0xBF58476D1CE4E5B9)
         value = value ^ (value >> np.uint64(31))
     return value.view(np.int64)
 
 
-class Line:
-    """Hashes of a line's words in order: whole, in halves, and with each word left out."""
+class Lines:
+    """Hashes of the words of many lines in order: whole, in halves, and with each word left out."""
 
-    def __init__(self, words: list[bytes]):
-        self.size = len(words)
-        hashes = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, self.size)
-        terms = hashes * _powers(_BASE, self.size)
+    def __init__(self, lines: list[list[bytes]]):
+        self.sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.longest = int(self.sizes.max(initial=0))
+        count = int(self.sizes.sum())
+        hashes = np.fromiter(map(_HASHES.__getitem__, chain.from_iterable(lines)), np.uint64, count)
+        terms = hashes * _powers(_BASE, self.longest + 1)[np.arange(count) - np.repeat(self.starts, self.sizes)]
+        # Sums run on from line to line, so a line's part is the difference of two of them.
         self.upto = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
 
-    def whole(self) -> int:
-        return int(_mix(self.upto[-1:], self.size)[0])
+    def _sum(self, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+        return self.upto[start + size] - self.upto[start]
+
+    def whole(self) -> np.ndarray:
+        return _mix(self._sum(self.starts, self.sizes), self.sizes)
 
-    def halves(self) -> list[int]:
-        """Keys of both halves, cut as for a line of this size and of one word less."""
-        back, keys = _powers(_INVERSE, self.size + 1), []
-        for size in (self.size, self.size - 1):
+    def halves(self) -> np.ndarray:
+        """Keys of both halves, cut as for a line of this size and of one word less: four a line."""
+        back, keys = _powers(_INVERSE, self.longest + 1), []
+        for size in (self.sizes, self.sizes - 1):
             first = size // 2
-            start = self.size - (size - first)
-            last = (self.upto[-1:] - self.upto[start:start + 1]) * back[start]
-            keys += [int(_mix(self.upto[first:first + 1], size, 0)[0]), int(_mix(last, size, 1)[0])]
-        return keys
+            skipped = self.sizes - (size - first)
+            last = self._sum(self.starts + skipped, size - first) * back[skipped]
+            keys += [_mix(self._sum(self.starts, first), size, 0), _mix(last, size, 1)]
+        return np.stack(keys, axis=1)
 
     def variants(self) -> np.ndarray:
-        """The ``whole`` hash of the line without its n-th word, for each n."""
-        rest = (self.upto[-1] - self.upto[1:]) * np.uint64(_INVERSE)
-        return _mix(self.upto[:-1] + rest, self.size - 1)
+        """The ``whole`` hash of each line without its n-th word, for each n."""
+        start, size = np.repeat(self.starts, self.sizes), np.repeat(self.sizes, self.sizes)
+        word = np.arange(len(start))
+        rest = self._sum(word + 1, start + size - word - 1) * np.uint64(_INVERSE)
+        return _mix(self._sum(start, word - start) + rest, size - 1)
+
+
+def _lists(sizes: np.ndarray | list[int], items: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), items)
+
+
+def _in_parts(texts: pa.Array, function: Callable[[list], pa.Array]) -> pa.Array:
+    """Apply ``function`` to runs of about ``PART_BYTES`` of text, which bounds a task's memory."""
+    part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False),
+                     dtype=np.int64) // PART_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    return pa.concat_arrays([function(texts[a:b].to_pylist()) for a, b in zip(cuts, cuts[1:])])
+
+
+def _split(texts: list[str | None]) -> pa.Array:
+    lines, numbers, sizes = [], [], []
+    for text in texts:
+        before = len(lines)
+        for number, line in enumerate((text or "").encode().split(b"\n")):
+            if words := line.split():
+                lines.append(words)
+                numbers.append(number)
+        sizes.append(len(lines) - before)
+    hashes = Lines(lines)
+    halves = _lists([4] * len(lines), pa.array(hashes.halves().ravel()))
+    return _lists(sizes, pa.StructArray.from_arrays(
+        [pa.array(numbers, pa.int32()), pa.array(hashes.whole()), halves], ["line", "whole", "halves"]))
+
+
+def _leave_out(lines: list[str]) -> pa.Array:
+    hashes = Lines([line.encode().split() for line in lines])
+    return _lists(hashes.sizes, pa.array(hashes.variants()))
 
 
 def text_lines(text: Column) -> Column:
     """The lines of a text that have a word: array of ``line`` (from 0), ``whole`` and ``halves``."""
     @F.arrow_udf("array<struct<line: int, whole: long, halves: array<long>>>")
-    def split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kind = pa.list_(pa.struct([("line", pa.int32()), ("whole", pa.int64()),
-                                   ("halves", pa.list_(pa.int64()))]))
-        for texts in batches:
-            found = []
-            for text in texts:
-                words = (line.split() for line in (text.as_py() or "").encode().split(b"\n"))
-                lines = ((n, Line(w)) for n, w in enumerate(words) if w)
-                found.append([{"line": n, "whole": x.whole(), "halves": x.halves()} for n, x in lines])
-            yield pa.array(found, kind)
+    def split(texts: pa.Array) -> pa.Array:
+        return _in_parts(texts, _split)
     return split(text)
 
 
 def _line_variants(line: Column) -> Column:
     @F.arrow_udf("array<long>")
     def leave_out(lines: pa.Array) -> pa.Array:
-        return pa.array([Line(x.as_py().encode().split()).variants() for x in lines],
-                        pa.list_(pa.int64()))
+        return _in_parts(lines, _leave_out)
     return leave_out(line)
 
 
