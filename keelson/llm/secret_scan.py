@@ -49,9 +49,13 @@ def _pairs(token: Column) -> Column:
 def labelled_samples(docs: DataFrame) -> DataFrame:
     """Training strings (``token``, ``random``) from the long words of sampled documents.
 
-    The sample holds the ``SAMPLE_DOCUMENTS`` rows whose ids hash lowest, so reruns agree.
+    The sample holds at most ``SAMPLE_DOCUMENTS`` rows, those whose ids hash lowest, so reruns agree.
     """
-    texts = docs.select("id", "text").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCUMENTS)
+    # A fifth more rows than needed are let through to the sort, whatever the size of the table.
+    share = min(1.0, 1.2 * SAMPLE_DOCUMENTS / max(docs.count(), 1))
+    place = F.shiftrightunsigned(F.xxhash64("id"), 1)
+    texts = (docs.select("id", "text").where(place / 2.0 ** 63 <= share)
+             .orderBy(place, "id").limit(SAMPLE_DOCUMENTS))
     words = texts.select(F.explode(F.regexp_extract_all(
         F.coalesce("text", F.lit("")), F.lit(IDENTIFIER), F.lit(0))).alias("word")).distinct()
     digest = F.sha2("word", 256)
