@@ -8,8 +8,6 @@ of the previous version is never disturbed and a failed load leaves the store as
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +15,9 @@ from keelson.functions.installs import RETENTION_SECONDS, expiry_of, ttl_seconds
 from keelson.operators import installs as iops
 from keelson.operators.bloom import filter_sizes
 from keelson.operators import membership as mops
-from keelson.session import local_path, new_run_dir
+from keelson.session import new_run_dir
 from keelson.operators.store_calls import outcome_metrics, request_results, with_reply_status, write_summary
-from keelson.sinks.store import SqliteKeyValueStore, publish
+from keelson.sinks.store import publish
 from keelson.sinks.versioned import VersionedTable
 from keelson.sources.tables import read_table
 
@@ -41,12 +39,6 @@ def build_membership_filters(spark: SparkSession, root: str, start=DECEMBER[0],
     return mops.build_store(_load_rows(spark, root, start, end), error_rate)
 
 
-def _local_store(spark: SparkSession, name: str) -> SqliteKeyValueStore:
-    folder = local_path(new_run_dir(spark, name))
-    os.makedirs(folder, exist_ok=True)
-    return SqliteKeyValueStore(f"{folder}/store.db")
-
-
 def _per_key_requests(requests: DataFrame) -> DataFrame:
     """Requests that hold one key each are identified by a hash of the key."""
     return requests.withColumn("request_id", F.xxhash64("key"))
@@ -59,14 +51,14 @@ def publish_requests(spark: SparkSession, requests: DataFrame, client_factory, o
     return spark.read.parquet(output)
 
 
-def install_membership_job(spark: SparkSession, root: str, start=DECEMBER[0], end=DECEMBER[1],
-                           as_of=AS_OF, error_rate: float = 0.01, work: str | None = None,
-                           client_factory=None, rate_per_second: float | None = 20000.0) -> DataFrame:
+def install_membership_job(spark: SparkSession, root: str, client_factory, start=DECEMBER[0],
+                           end=DECEMBER[1], as_of=AS_OF, error_rate: float = 0.01,
+                           work: str | None = None, rate_per_second: float | None = 20000.0) -> DataFrame:
     """Build the slice's filters, publish the members to the key-value store, report per key.
 
     Steps: the slice is read with its time filter pushed into the scan; one filter per key is
     written as a new store version; each key's members and longest TTL go to the key-value
-    store (default: a SQLite store in the work folder) with retries; the call log is kept
+    store with retries; the call log is kept
     and the write summary and the 17 outcome counters are written next to it.
 
     Output per key: ``n_members`` (distinct apps) and ``expires_at`` (newest install,
@@ -77,28 +69,28 @@ def install_membership_job(spark: SparkSession, root: str, start=DECEMBER[0], en
     rows = _load_rows(spark, root, start, end)
     store.write(mops.build_store(rows, error_rate, load_no=1))
     requests = _per_key_requests(iops.store_write_requests(read_table(spark, root, INSTALLS), start, end, as_of))
-    calls = publish_requests(spark, requests, client_factory or _local_store(spark, "kv_store"),
+    calls = publish_requests(spark, requests, client_factory,
                              f"{work}/calls", rate_per_second)
     write_summary(request_results(calls)).write.parquet(f"{work}/reports/write_summary")
     outcome_metrics(calls).write.parquet(f"{work}/reports/outcome_metrics")
     return mops.store_summary(store.read()).select("key", "n_members", "expires_at")
 
 
-def keyed_store_sink(spark: SparkSession, root: str, start=DECEMBER[0], end=DECEMBER[1], as_of=AS_OF,
-                     work: str | None = None, client_factory=None,
+def keyed_store_sink(spark: SparkSession, root: str, client_factory, start=DECEMBER[0], end=DECEMBER[1],
+                     as_of=AS_OF, work: str | None = None,
                      rate_per_second: float | None = 20000.0) -> DataFrame:
     """Write every install row of the slice to the store, one request per row; per-row results."""
     work = work or new_run_dir(spark, "keyed_store_sink")
     rows = iops.key_and_ttl(iops.time_range_filter(read_table(spark, root, INSTALLS), start, end), as_of)
     requests = rows.select(F.xxhash64("postback_id", F.monotonically_increasing_id()).alias("request_id"),
                            "key", F.array("member").alias("members"), "ttl_seconds")
-    calls = publish_requests(spark, requests, client_factory or _local_store(spark, "kv_store"),
+    calls = publish_requests(spark, requests, client_factory,
                              f"{work}/calls", rate_per_second)
     return request_results(calls)
 
 
-def membership_store_publish_job(spark: SparkSession, root: str, start=DECEMBER[0], end=DECEMBER[1],
-                                 as_of=AS_OF, work: str | None = None, client_factory=None,
+def membership_store_publish_job(spark: SparkSession, root: str, client_factory, start=DECEMBER[0],
+                                 end=DECEMBER[1], as_of=AS_OF, work: str | None = None,
                                  rate_per_second: float | None = 20000.0) -> DataFrame:
     """Publish one combined request per key (members and longest lifetime); per-key outcomes.
 
@@ -107,13 +99,13 @@ def membership_store_publish_job(spark: SparkSession, root: str, start=DECEMBER[
     """
     work = work or new_run_dir(spark, "membership_store_publish_job")
     requests = _per_key_requests(iops.store_write_requests(read_table(spark, root, INSTALLS), start, end, as_of))
-    calls = publish_requests(spark, requests, client_factory or _local_store(spark, "kv_store"),
+    calls = publish_requests(spark, requests, client_factory,
                              f"{work}/calls", rate_per_second)
     results = request_results(calls)
     last = with_reply_status(calls).groupBy("request_id").agg(
-        F.max(F.struct("attempt", "call_id", "_r")).alias("_l"))
+        F.max(F.struct("attempt", "call_id", "members", "_r")).alias("_l"))
     return results.join(last, "request_id").select(
-        "request_id", "key", F.split("member", ",").alias("members"), "ttl_seconds", "attempts", "ok",
+        "request_id", "key", F.col("_l.members").alias("members"), "ttl_seconds", "attempts", "ok",
         F.when(F.col("ok"), F.col("_l._r.s1")).alias("reserve"),
         F.when(F.col("ok"), F.col("_l._r.i2")).alias("inserted"),
         F.when(F.col("ok"), F.col("_l._r.i3")).alias("ttl_set"),

@@ -2,11 +2,12 @@
 
 :func:`publish` sends one request per input row ``(key, members, ttl_seconds)`` from inside
 Spark tasks: rows are hash-partitioned by key (so one key is written by one task), each task
-opens its own client, sends requests from a small thread pool under its share of a global
-rate limit, and retries a failed request up to ``max_attempts`` times with a back-off of
+sends requests from a small thread pool under its share of a global rate limit, with at most one
+open client per thread, and retries a failed request up to ``max_attempts`` times with a back-off of
 ``1000 / attempts_left`` ms, reconnecting before each retry.  Every attempt becomes one row of
 the returned *call log*, in the same shape as a store client's log
-(``call_id, request_id, key, member, ttl_seconds, attempt, sent_at, elapsed_ms, reply, error``),
+(``call_id, request_id, key, member, ttl_seconds, attempt, sent_at, elapsed_ms, reply, error``)
+with the members also as an array,
 so the request, summary and outcome-counter reports apply to it unchanged.
 
 Writes are side effects: the call log must be materialised once (written to a table) and
@@ -19,12 +20,12 @@ and ``close()``; a client factory is a picklable callable returning one.
 from __future__ import annotations
 
 import json
-import sqlite3
 import threading
 import time
+from collections import deque
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 import pandas as pd
@@ -35,7 +36,11 @@ from pyspark.sql import functions as F
 from keelson.session import ship_package
 
 CALL_LOG_SCHEMA = ("call_id long, request_id long, key string, member string, ttl_seconds long, "
-                   "attempt int, sent_at timestamp, elapsed_ms long, reply string, error string")
+                   "attempt int, sent_at timestamp, elapsed_ms long, reply string, error string, "
+                   "members array<string>")
+
+#: Members that one command of a client adds; larger requests send several commands.
+MEMBERS_PER_COMMAND = 1000
 
 
 class RateLimiter:
@@ -62,73 +67,18 @@ class RateLimiter:
             time.sleep(wait)
 
 
-@dataclass(frozen=True)
-class SqliteKeyValueStore:
-    """A membership store in a SQLite file: per key a set of members and one expiry.
-
-    ``add`` creates the key on first sight (``OK``, else ``NOT_CALLED``), reports how many of
-    the members were new, and moves the expiry later only (``1`` when it did).  A
-    non-positive TTL for a new key stores no expiry.  One transaction per request.
-    """
-
-    path: str
-    timeout: float = 60.0
-
-    def __call__(self) -> "SqliteKeyValueStore._Client":
-        return SqliteKeyValueStore._Client(self.path, self.timeout)
-
-    class _Client:
-        def __init__(self, path: str, timeout: float):
-            self.conn = sqlite3.connect(path, timeout=timeout, isolation_level=None, check_same_thread=False)
-            self.lock = threading.Lock()
-            # Write-ahead logging lets readers and the one writer proceed together and avoids
-            # a full sync per small transaction.
-            self.conn.execute("PRAGMA journal_mode=WAL")
-            self.conn.execute("PRAGMA synchronous=NORMAL")
-            self.conn.execute("CREATE TABLE IF NOT EXISTS store_keys (key TEXT PRIMARY KEY, expires_at INTEGER)")
-            self.conn.execute("CREATE TABLE IF NOT EXISTS store_members (key TEXT, member TEXT, "
-                              "PRIMARY KEY (key, member))")
-
-        def add(self, key: str, members: list[str], ttl_seconds: int) -> list:
-            now = int(time.time())
-            with self.lock:
-                cur = self.conn.cursor()
-                cur.execute("BEGIN IMMEDIATE")
-                try:
-                    row = cur.execute("SELECT expires_at FROM store_keys WHERE key = ?", (key,)).fetchone()
-                    reserve = "NOT_CALLED" if row else "OK"
-                    if row is None:
-                        cur.execute("INSERT INTO store_keys (key, expires_at) VALUES (?, NULL)", (key,))
-                    before = self.conn.total_changes
-                    cur.executemany("INSERT OR IGNORE INTO store_members (key, member) VALUES (?, ?)",
-                                    [(key, m) for m in members])
-                    added = self.conn.total_changes - before
-                    left = None if row is None or row[0] is None else row[0] - now
-                    expire = 0
-                    if ttl_seconds > 0 and (left is None or ttl_seconds > left):
-                        cur.execute("UPDATE store_keys SET expires_at = ? WHERE key = ?", (now + ttl_seconds, key))
-                        expire = 1
-                    cur.execute("COMMIT")
-                except Exception:
-                    cur.execute("ROLLBACK")
-                    raise
-            return [reserve, added, expire]
-
-        def close(self) -> None:
-            self.conn.close()
-
-
 @dataclass(frozen=True)
 class RedisBloomClient:
     """Factory for a Redis client writing into RedisBloom filters (needs the ``redis`` module).
 
     ``add`` reserves the filter when the key is new, adds the members, and extends the key's
-    expiry only when the requested TTL is longer than what is left.
+    expiry only when the requested TTL is longer than what is left.  A new key always takes the
+    requested TTL, so one whose lifetime is over expires at once.
     """
 
     host: str
     port: int = 6379
-    password: str | None = None
+    password: str | None = field(default=None, repr=False)
     error_rate: float = 0.01
     capacity: int = 1
 
@@ -144,10 +94,13 @@ class RedisBloomClient:
                 if not conn.exists(key):
                     reserve = conn.execute_command("BF.RESERVE", key, error_rate, capacity)
                     reserve = reserve.decode() if isinstance(reserve, bytes) else str(reserve)
-                added = sum(int(x) for x in conn.execute_command("BF.MADD", key, *members))
+                added = 0
+                for start in range(0, len(members), MEMBERS_PER_COMMAND):
+                    part = members[start:start + MEMBERS_PER_COMMAND]
+                    added += sum(int(x) for x in conn.execute_command("BF.MADD", key, *part))
                 left = conn.ttl(key)
                 expire = 0
-                if ttl_seconds > 0 and left < ttl_seconds:
+                if reserve != "NOT_CALLED" or left < ttl_seconds:
                     expire = int(conn.expire(key, ttl_seconds))
                 return [reserve, added, expire]
 
@@ -157,33 +110,16 @@ class RedisBloomClient:
         return _Client()
 
 
-def split_members(requests: DataFrame, max_members: int) -> DataFrame:
-    """Split requests with more than ``max_members`` members into consecutive requests.
-
-    Every member is still sent; only the request size is bounded.  A split request's parts
-    get ids derived from the original id and the part number.
-    """
-    n_parts = F.greatest(F.ceil(F.size("members") / F.lit(max_members)), F.lit(1)).cast("int")
-    parts = F.transform(F.sequence(F.lit(0), n_parts - 1),
-                        lambda i: F.slice("members", i * max_members + 1, max_members))
-    exploded = requests.select("request_id", "key", "ttl_seconds", n_parts.alias("_n"),
-                               F.posexplode(parts).alias("_part", "members"))
-    rid = F.when(F.col("_n") == 1, F.col("request_id")).otherwise(F.xxhash64("request_id", "_part"))
-    return exploded.select(rid.alias("request_id"), "key", "members", "ttl_seconds")
-
-
 def publish(requests: DataFrame, client_factory, rate_per_second: float | None = None,
-            max_attempts: int = 3, partitions: int | None = None, threads: int = 4,
-            max_members: int = 1000) -> DataFrame:
+            max_attempts: int = 3, partitions: int | None = None, threads: int = 4) -> DataFrame:
     """Send every ``(request_id, key, members, ttl_seconds)`` row to the store; returns the call log.
 
     ``request_id`` identifies the request in the call log (for example a hash of the source
     row's id); ``rate_per_second`` is the limit for the whole job, split evenly over the tasks.
-    Requests with more than ``max_members`` members are split (see :func:`split_members`).
     """
     ship_package(requests.sparkSession)
     n = partitions or requests.sparkSession.sparkContext.defaultParallelism
-    rows = split_members(requests, max_members).select(
+    rows = requests.select(
         F.col("request_id").cast("long").alias("request_id"),
         "key", "members", F.col("ttl_seconds").cast("long").alias("ttl_seconds"),
     ).repartition(n, "key")
@@ -196,6 +132,7 @@ def publish(requests: DataFrame, client_factory, rate_per_second: float | None =
         base = ((task.partitionId() if task else 0) << 40)
         counter = [0]
         counter_lock = threading.Lock()
+        idle: deque = deque()
 
         def next_call_id() -> int:
             with counter_lock:
@@ -206,14 +143,18 @@ def publish(requests: DataFrame, client_factory, rate_per_second: float | None =
             request_id, key, members, ttl = request
             members = [str(m) for m in members]
             log = []
-            client = None
+            try:
+                client = idle.pop()
+            except IndexError:
+                client = None
             for attempt in range(1, attempts + 1):
                 limiter.acquire()
                 sent = datetime.now(timezone.utc)
                 start = time.monotonic()
                 entry = {"call_id": next_call_id(), "request_id": int(request_id), "key": key,
                          "member": ",".join(members), "ttl_seconds": int(ttl), "attempt": attempt,
-                         "sent_at": sent, "elapsed_ms": None, "reply": None, "error": None}
+                         "sent_at": sent, "elapsed_ms": None, "reply": None, "error": None,
+                         "members": members}
                 try:
                     if client is None:
                         client = client_factory()
@@ -235,15 +176,19 @@ def publish(requests: DataFrame, client_factory, rate_per_second: float | None =
                 if attempt < attempts:
                     time.sleep(1.0 / (attempts - attempt))
             if client is not None:
-                client.close()
+                idle.append(client)
             return log
 
-        with ThreadPoolExecutor(max_workers=max(threads, 1)) as pool:
-            for pdf in batches:
-                requests_ = list(pdf.itertuples(index=False, name=None))
-                logs = list(pool.map(one, requests_))
-                out = [e for log in logs for e in log]
-                yield pd.DataFrame(out, columns=[c.split(" ")[0] for c in CALL_LOG_SCHEMA.split(", ")])
+        try:
+            with ThreadPoolExecutor(max_workers=max(threads, 1)) as pool:
+                for pdf in batches:
+                    requests_ = list(pdf.itertuples(index=False, name=None))
+                    logs = list(pool.map(one, requests_))
+                    out = [e for log in logs for e in log]
+                    yield pd.DataFrame(out, columns=[c.split(" ")[0] for c in CALL_LOG_SCHEMA.split(", ")])
+        finally:
+            for client in idle:
+                client.close()
 
     return rows.mapInPandas(send, CALL_LOG_SCHEMA)
 

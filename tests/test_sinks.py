@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keelson.operators.store_calls import outcome_metrics, request_results, write_summary
 from keelson.sinks.batch_folder import BatchFolderSink
 from keelson.sinks.dbapi import SqliteConnector, UpsertTable, create_table, read_table_parallel, upsert
-from keelson.sinks.store import SqliteKeyValueStore, publish, split_members
+from keelson.sinks.store import RedisBloomClient, publish
 from keelson.sinks.versioned import VersionedTable
 
 # The test client below runs inside Python workers, which cannot import this test module.
@@ -105,16 +105,6 @@ def test_publish_retries_and_reports(spark):
     assert metrics["tx.attempt"] == 6 and metrics["result_array.failed"] == 5
 
 
-def test_sqlite_store_semantics(spark):
-    folder = tempfile.mkdtemp(prefix="keelson-kv-")
-    client = SqliteKeyValueStore(os.path.join(folder, "kv.db"))()
-    assert client.add("k", ["a", "b"], 100) == ["OK", 2, 1]
-    assert client.add("k", ["b", "c"], 50) == ["NOT_CALLED", 1, 0]
-    assert client.add("k", ["c"], 1000) == ["NOT_CALLED", 0, 1]
-    assert client.add("n", ["a"], -5) == ["OK", 1, 0]
-    client.close()
-
-
 def test_batch_folder_rewrite_replaces(spark):
     folder = tempfile.mkdtemp(prefix="keelson-folder-")
     sink = BatchFolderSink(spark, folder, partition_by=["topic"])
@@ -128,19 +118,36 @@ def test_batch_folder_rewrite_replaces(spark):
     assert sink.read("v int").schema.names == ["topic", "v"]
 
 
-def test_split_members_keeps_every_member(spark):
-    requests = spark.createDataFrame(
-        [(1, "k1", [f"m{i}" for i in range(7)], 5), (2, "k2", ["a"], 5), (3, "k3", [], 5)],
-        "request_id long, key string, members array<string>, ttl_seconds long")
-    parts = split_members(requests, 3).collect()
-    by_key = {}
-    for r in parts:
-        by_key.setdefault(r.key, []).append(r)
-    assert sorted(m for r in by_key["k1"] for m in r.members) == sorted(f"m{i}" for i in range(7))
-    assert sorted(len(r.members) for r in by_key["k1"]) == [1, 3, 3]
-    assert [r.members for r in by_key["k3"]] == [[]]
-    assert [r.request_id for r in by_key["k2"]] == [2]
-    assert len({r.request_id for r in by_key["k1"]}) == 3
+def test_publish_sends_a_large_key_once_and_reuses_clients(spark, tmp_path):
+    @dataclass(frozen=True)
+    class CountingStore:
+        """A made-up client that leaves one file for each time it is opened."""
+        folder: str
+
+        def __call__(self):
+            os.close(tempfile.mkstemp(dir=self.folder)[0])
+            return self
+
+        def add(self, key, members, ttl):
+            return ["OK", len(members), 1]
+
+        def close(self):
+            pass
+
+    rows = [(0, "large", [f"a,{n}" for n in range(2500)], 5)] + [(n, f"k{n}", ["a"], 5) for n in range(1, 200)]
+    requests = spark.createDataFrame(rows, "request_id long, key string, members array<string>, ttl_seconds long")
+    (tmp_path / "opened").mkdir()
+    publish(requests, CountingStore(str(tmp_path / "opened")), partitions=2, threads=3).write.parquet(
+        str(tmp_path / "calls"))
+    calls = spark.read.parquet(str(tmp_path / "calls"))
+    assert calls.count() == 200
+    assert calls.where("key = 'large'").first().members == rows[0][2]
+    assert len(os.listdir(tmp_path / "opened")) <= 2 * 3
+
+
+def test_store_password_is_not_printed():
+    # A made-up password.
+    assert "hunter2" not in repr(RedisBloomClient("localhost", password="hunter2"))
 
 
 def test_versioned_table_publishes_new_versions(spark, tmp_path):
