@@ -14,6 +14,7 @@ All jobs
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,7 +99,9 @@ def run_reliable_stream(spark: SparkSession, settings: StreamSettings, ledger: O
         starting = kafka_starting_offsets(
             positions, settings.topics, partitions, -1 if settings.start_policy == "latest" else -2)
     stream = read_log_stream(spark, settings.source, settings.topics, starting)
-    runner = ReliableBatch(ledger, group, writer, starts, settings.fail_on)
+    # The Kafka source finds skipped records itself.
+    log = partial(read_log, spark, settings.source, settings.topics) if settings.source.kind == "files" else None
+    runner = ReliableBatch(ledger, group, writer, starts, settings.fail_on, log)
     trigger = settings.trigger or {"availableNow": True}
     query = (stream.writeStream.foreachBatch(runner)
              .option("checkpointLocation", settings.checkpoint)
@@ -268,8 +271,14 @@ def stream_payload_quarantine(spark: SparkSession, settings: StreamSettings, led
 
 # -- raw delivery ---------------------------------------------------------------------------
 
-def read_log_stream_to_folder(spark: SparkSession, settings: StreamSettings, output: str) -> DataFrame:
-    """Deliver every record as read into a Parquet folder with Spark's exactly-once file sink."""
+def read_log_stream_to_folder(spark: SparkSession, settings: StreamSettings, output: str,
+                              ledger: OffsetLedger, group: str) -> DataFrame:
+    """Deliver every record as read into a Parquet folder with Spark's exactly-once file sink.
+
+    Fails before reading if records that ``group`` still needs are no longer in the log.
+    """
+    if settings.fail_on_data_loss:
+        _check_data_loss(spark, settings, ledger, group)
     stream = read_log_stream(spark, settings.source, settings.topics, "earliest")
     trigger = settings.trigger or {"availableNow": True}
     query = (stream.writeStream.format("parquet").option("path", output)

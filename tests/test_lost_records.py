@@ -14,6 +14,7 @@ from keelson.plans import log
 from keelson.sinks.ledger import OffsetLedger
 from keelson.sources.log import LogSource
 from keelson.streaming import jobs
+from keelson.streaming.reliable import ReliableBatch, VerificationError
 
 RANGES = "topic string, partition int, from_offset bigint, to_offset bigint"
 
@@ -95,3 +96,21 @@ def test_replies_are_one_array_and_status_is_trimmed(spark):
     assert flags == [True, False, False, True]
     found = {r[0]: r[1] for r in outcome_metrics(calls).collect()}
     assert found["bf_reserve.succeeded"] == 2 and found["result_array.failed"] == 2
+
+
+def test_a_gap_that_the_log_has_records_for_stops_the_stream(spark, tmp_path):
+    ledger = OffsetLedger(spark, str(tmp_path / "ledger"))
+    ledger.commit_ranges("g", 1, [("t", 0, 0, 2)], {})
+    schema = "topic string, partition int, offset long"
+    batch = [("t", 0, n) for n in range(6, 9)]
+    written = []
+
+    def run(log: list[tuple]) -> None:
+        ReliableBatch(ledger, "g", lambda rows, seq: written.append((seq, rows.count())),
+                      log=lambda: spark.createDataFrame(log, schema))(spark.createDataFrame(batch, schema), 0)
+
+    with pytest.raises(VerificationError):
+        run([("t", 0, n) for n in range(9)])
+    assert not written
+    run([("t", 0, n) for n in (0, 1, 2)] + batch)
+    assert written == [(2, 3)]
