@@ -33,10 +33,6 @@ POSITIONS = 128
 #: Chunks of the indexed part, positions in a chunk, and bits of each position in a key.
 CHUNKS, CHUNK_POSITIONS, KEY_BITS = 7, 6, 12
 
-#: Positions at which signatures of linked documents agree at least.  At a similarity of 0.85 they
-#: agree at 109 on average, and at fewer than this once in 10,000 pairs.
-LEAST_AGREEMENT = 93
-
 #: Members of a family compared in one task, and distinct words that a worker remembers.
 BLOCK = 4096
 KNOWN_WORDS = 200_000
@@ -44,6 +40,16 @@ KNOWN_WORDS = 200_000
 _MULTIPLIERS = np.random.default_rng(1).integers(1, 1 << 32, (2, POSITIONS), np.uint32) | np.uint32(1)
 
 
+def least_agreement(percent: int) -> int:
+    """Positions at which the signatures of two linked documents agree at least.
+
+    Each position agrees with the probability ``percent`` / 100, so that four standard deviations
+    below the mean leave out about one link in 30,000 at the very threshold.
+    """
+    p = percent / 100
+    return int(POSITIONS * p - 4 * (POSITIONS * p * (1 - p)) ** 0.5)
+
+
 class WordHashes(dict):
     """64-bit hashes of words, equal in every process."""
 
@@ -187,6 +193,7 @@ def family_pairs(stars: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
             .join(nodes.select(F.col("node").alias("n"), "n_shingles", "signature"),
                   F.col("node") == F.col("n")))
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    least = least_agreement(percent)
     rows = (rows.withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
             .select("leader", F.least("block", "other").alias("low"),
@@ -212,7 +219,7 @@ def family_pairs(stars: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
             if apart:
                 maybe &= block[rest] != block[n]
             at = n + 1 + np.flatnonzero(maybe)
-            at = at[(signs[at] == signs[n]).sum(axis=1) >= LEAST_AGREEMENT]
+            at = at[(signs[at] == signs[n]).sum(axis=1) >= least]
             found.append(pd.DataFrame({"a": node[n], "b": node[at]}))
         return pd.concat(found) if found else pd.DataFrame({"a": [], "b": []}, dtype="int64")
 
@@ -245,7 +252,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
              .join(signs.toDF("n2", "s2"), F.col("leader") == F.col("n2"))
              .select("node", "leader", _agreement(F.col("s1"), F.col("s2")).alias("agreement"))
              .checkpoint())
-    likely = F.col("agreement") >= LEAST_AGREEMENT
+    likely = F.col("agreement") >= least_agreement(percent)
     checked = confirm(stars.where(likely).drop("agreement"), node_texts, shingle_words, percent)
     checked = checked.unionByName(stars.where(~likely).select(
         "node", "leader", F.lit(None).cast("long").alias("common"), F.lit(False).alias("linked"))
