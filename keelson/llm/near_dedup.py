@@ -8,8 +8,8 @@ position, so the chunk's keys with each position left out in turn find every suc
 
 Documents with equal shingle sets are one node.  Within a bucket, only pairs with its most connected
 member are compared first, so a large group of copies gives as many pairs as members.  Members that
-are not linked to it are then compared with the others of its family by signature, in blocks.  Every
-link is confirmed on the full shingle sets.
+are not linked to it are then compared with the others of its family, in blocks, until links join
+them or no pair is left to try.  Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -33,8 +33,12 @@ POSITIONS = 128
 #: Chunks of the indexed part, positions in a chunk, and bits of each position in a key.
 CHUNKS, CHUNK_POSITIONS, KEY_BITS = 7, 6, 12
 
-#: Members of a family compared in one task, and distinct words that a worker remembers.
-BLOCK = 4096
+#: Members of a family in a block, and shingles in it; a task compares two blocks.
+BLOCK = 2048
+BLOCK_SHINGLES = 2_000_000
+
+#: Shingles that are hashed for a signature at a time, and distinct words that a worker remembers.
+SIGNED_SHINGLES = 4096
 KNOWN_WORDS = 200_000
 
 _MULTIPLIERS = np.random.default_rng(1).integers(1, 1 << 32, (2, POSITIONS), np.uint32) | np.uint32(1)
@@ -85,8 +89,8 @@ def signature(found: np.ndarray) -> np.ndarray:
     """The lowest hash of a shingle set under each of ``POSITIONS`` hash functions."""
     folded = (found >> np.uint64(32)).astype(np.uint32)
     lowest = np.full(POSITIONS, 0xFFFFFFFF, np.uint32)
-    for start in range(0, len(folded), BLOCK):
-        part = folded[start:start + BLOCK, None] * _MULTIPLIERS[0] + _MULTIPLIERS[1]
+    for start in range(0, len(folded), SIGNED_SHINGLES):
+        part = folded[start:start + SIGNED_SHINGLES, None] * _MULTIPLIERS[0] + _MULTIPLIERS[1]
         np.minimum(lowest, part.min(axis=0), out=lowest)
     return lowest
 
@@ -160,16 +164,21 @@ def _cached_shingles(text: str, size: int) -> np.ndarray:
     return shingles(text, size)
 
 
+def overlap(a: np.ndarray, b: np.ndarray, percent: int) -> tuple[int, bool]:
+    """Shingles that both sets hold, and whether these are ``percent`` % of their union at least."""
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return both, 100 * both >= percent * (len(a) + len(b) - both)
+
+
 def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Add ``common`` (shingles that both full sets hold) and ``linked`` to pairs of nodes."""
     @F.arrow_udf("common long, linked boolean")
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
         common, linked = [], []
         for one, two in zip(a.to_pylist(), b.to_pylist()):
-            x, y = _cached_shingles(one, size), _cached_shingles(two, size)
-            both = len(np.intersect1d(x, y, assume_unique=True))
+            both, link = overlap(_cached_shingles(one, size), _cached_shingles(two, size), percent)
             common.append(both)
-            linked.append(100 * both >= percent * (len(x) + len(y) - both))
+            linked.append(link)
         return pa.StructArray.from_arrays([pa.array(common, pa.int64()),
                                            pa.array(linked, pa.bool_())], names=["common", "linked"])
 
@@ -181,49 +190,69 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
             .select(*pairs.columns, "found.*"))
 
 
-def family_pairs(stars: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs within a leader's family of which at least one member is not linked to the leader.
+def family_links(stars: DataFrame, nodes: DataFrame, texts: DataFrame, size: int,
+                 percent: int) -> DataFrame:
+    """Links within a leader's family that join members which its own links leave apart.
 
-    ``stars`` has ``node``, ``leader``, ``common`` and ``linked``.  A pair is left out when its
-    members' known overlaps with the leader, or their signatures, rule a link out.
+    ``stars`` has ``node``, ``leader``, ``common`` and ``linked``.  Pairs whose overlaps with the
+    leader, or whose signatures, rule a link out are skipped, and so are pairs that other links
+    already join.  The rest are compared on their full sets, so that a block returns fewer links than
+    it has members, and all of them keep their class.
     """
-    loose = stars.groupBy(F.col("leader").alias("head")).agg(
-        F.count(F.lit(1)).alias("members"), F.count_if(~F.col("linked")).alias("loose"))
-    rows = (stars.join(loose.where("loose > 0 and members > 1"), F.col("leader") == F.col("head"))
-            .join(nodes.select(F.col("node").alias("n"), "n_shingles", "signature"),
-                  F.col("node") == F.col("n")))
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    least = least_agreement(percent)
-    rows = (rows.withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    sizes = nodes.select(F.col("node").alias("n"), "n_shingles", "signature")
+    rows = stars.join(sizes, F.col("node") == F.col("n")).drop("n")
+    loose = rows.groupBy(F.col("leader").alias("head")).agg(
+        F.count(F.lit(1)).alias("members"), F.sum("n_shingles").alias("shingles"),
+        F.count_if(~F.col("linked")).alias("loose")).where("loose > 0 and members > 1")
+    blocks = F.ceil(F.greatest(F.col("members") / BLOCK, F.col("shingles") / BLOCK_SHINGLES))
+    rows = (rows.join(loose, F.col("leader") == F.col("head"))
+            .join(texts.select(F.col("node").alias("n"), "text"), F.col("node") == F.col("n"))
+            .withColumn("blocks", F.least(blocks, "members").cast("int"))
+            .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select("leader", F.least("block", "other").alias("low"),
                     F.greatest("block", "other").alias("high"), "block", "node", "common", "linked",
-                    "n_shingles", "signature"))
+                    "n_shingles", "signature", "text"))
+    least = least_agreement(percent)
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("node")
-        node, block = part.node.to_numpy(), part.block.to_numpy()
-        linked, size = part.linked.to_numpy(bool), part.n_shingles.to_numpy()
+        node, block, text = part.node.to_numpy(), part.block.to_numpy(), part.text.to_numpy(object)
+        linked, count = part.linked.to_numpy(bool), part.n_shingles.to_numpy()
         common = part.common.fillna(-1).to_numpy()
         # Without a known overlap, nothing is ruled out by it.
-        inside = np.where(common < 0, size, common)
-        outside = np.where(common < 0, size, size - common)
+        inside = np.where(common < 0, count, common)
+        outside = np.where(common < 0, count, count - common)
         signs = np.frombuffer(b"".join(part.signature), np.uint8).reshape(-1, POSITIONS)
         apart = part.low.iloc[0] != part.high.iloc[0]
+        # Members that are linked to the leader are one group from the start.
+        group = np.where(linked, -1, np.arange(len(node)))
+        sets: dict[int, np.ndarray] = {}
+
+        def shingles_of(n: int) -> np.ndarray:
+            if n not in sets:
+                sets[n] = shingles(text[n], size)
+            return sets[n]
+
         found = []
         for n in range(len(node) - 1):
             rest = slice(n + 1, None)
             most = np.minimum(inside[n], inside[rest]) + np.minimum(outside[n], outside[rest])
-            maybe = ((100 * most >= percent * (size[n] + size[rest] - most))
-                     & ~(linked[n] & linked[rest]))
+            maybe = ((100 * most >= percent * (count[n] + count[rest] - most))
+                     & (group[rest] != group[n]))
             if apart:
                 maybe &= block[rest] != block[n]
             at = n + 1 + np.flatnonzero(maybe)
-            at = at[(signs[at] == signs[n]).sum(axis=1) >= least]
-            found.append(pd.DataFrame({"a": node[n], "b": node[at]}))
-        return pd.concat(found) if found else pd.DataFrame({"a": [], "b": []}, dtype="int64")
+            agreement = (signs[at] == signs[n]).sum(axis=1)
+            # The likeliest links come first, since each can spare many others.
+            order = np.argsort(-agreement, kind="stable")
+            for other in at[order[agreement[order] >= least]].tolist():
+                if group[other] != group[n] and overlap(shingles_of(n), shingles_of(other), percent)[1]:
+                    found.append((node[n], node[other]))
+                    group[group == group[other]] = group[n]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return (rows.groupBy("leader", "low", "high").applyInPandas(compare, "a long, b long").distinct())
+    return rows.groupBy("leader", "low", "high").applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
@@ -257,9 +286,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     checked = checked.unionByName(stars.where(~likely).select(
         "node", "leader", F.lit(None).cast("long").alias("common"), F.lit(False).alias("linked"))
     ).checkpoint()
-    others = confirm(family_pairs(checked, nodes, percent), node_texts, shingle_words, percent)
     links = checked.where("linked").select("node", "leader").union(
-        others.where("linked").select("a", "b"))
+        family_links(checked, nodes, node_texts, shingle_words, percent))
     classes = connected_components(links)
 
     of_set = (sets.join(classes.withColumnRenamed("node", "member"), F.col("node") == F.col("member"),
