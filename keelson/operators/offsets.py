@@ -108,34 +108,6 @@ def commit_rows(ranges: DataFrame, group: str, commit_seq, committed_at=None) ->
         (F.col("to_offset") + 1).cast("bigint").alias("next_offset"), at.alias("committed_at"))
 
 
-def next_commit_rows(ledger: DataFrame, ranges: DataFrame, group: str) -> DataFrame:
-    """The rows one commit of ``ranges`` appends: ``commit_seq`` is the group's greatest + 1.
-
-    The sequence number is joined in on ``group_id`` rather than collected to the driver.
-    """
-    seq = (ledger.where(F.col("group_id") == group).groupBy("group_id")
-           .agg(F.max("commit_seq").alias("_last")))
-    rows = commit_rows(ranges, group, F.lit(0))
-    with_seq = rows.join(F.broadcast(seq), "group_id", "left")
-    return with_seq.withColumn("commit_seq", (F.coalesce(F.col("_last"), F.lit(0)) + 1).cast("bigint")).select(
-        *LEDGER_COLUMNS)
-
-
-def reset_rows(ledger: DataFrame, group: str, topic: str) -> DataFrame:
-    """Tombstones for every partition of ``(group, topic)`` that has a position.
-
-    They carry the group's next commit number, so the earlier history is kept intact.
-    """
-    scoped = ledger.where(F.col("group_id") == group)
-    live = current_offsets(scoped).where(F.col("topic") == topic)
-    seq = scoped.groupBy("group_id").agg((F.max("commit_seq") + 1).alias("_seq"))
-    tomb = live.join(F.broadcast(seq), "group_id")
-    return tomb.select(
-        "group_id", "topic", "partition", F.col("_seq").cast("bigint").alias("commit_seq"),
-        F.lit(None).cast("bigint").alias("from_offset"), F.lit(None).cast("bigint").alias("next_offset"),
-        F.current_timestamp().alias("committed_at"))
-
-
 def compact_ledger(ledger: DataFrame) -> DataFrame:
     """Only each partition's deciding row; positions read from the result are unchanged."""
     latest = latest_ledger_rows(ledger.dropDuplicates())
