@@ -32,10 +32,10 @@ WINDOW = 8
 #: Fertility measures that have bands.
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
 
-#: Half width of a band in median deviations, and the least half width of each measure, which
-#: keeps ordinary texts of a very uniform corpus.
+#: Half width of a band in median deviations, and the least half width of each measure, which only
+#: keeps a very uniform corpus from having bands of almost no width.
 DEVIATIONS = 8.0
-LEAST_WIDTH = {"chars_per_token": 0.8, "byte_share": 0.15, "token_entropy": 0.2}
+LEAST_WIDTH = {"chars_per_token": 0.1, "byte_share": 0.05, "token_entropy": 0.08}
 
 #: Words that a worker remembers before it starts afresh; this bounds its memory only.
 KNOWN_WORDS = 400_000
