@@ -1,9 +1,14 @@
 """Repeated and nearly repeated lines by a deletion-neighbourhood join.
 
-Two lines are near when one word replaced, added or left out turns one into the other.  Every line
-emits the hash of each variant with one word left out.  Lines that share a variant at the same place
-differ in that word; a line that equals a variant of another lacks one word.  Each line is compared
-with the earliest line of each such group only, so very common lines give no more pairs than lines.
+Two lines are near when one item replaced, added or left out turns one into the other.  The items are
+words if one of the lines has ``LEAST_WORDS`` words, and that word may not outweigh the rest of the
+line.  In shorter lines, and in scripts without spaces, a word is too much of a line, so the items are
+characters.  Lines of under ``LEAST_CHARS`` characters and few words are near to equal lines only.
+
+Every line emits the hash of each variant with one item left out.  Lines that share a variant at the
+same place differ in that item; a line that equals a variant of another lacks one item.  Each line is
+compared with the earliest line of each such group only, so very common lines give no more pairs than
+lines.
 
 Near lines also share their first or their second half, so only lines with a half in common with
 another line emit variants.  Of near lines, the earliest stays: the one with the smallest document id
@@ -26,6 +31,13 @@ from keelson.session import ship_package
 
 _HASHES = WordHashes()
 
+#: Words of a line in which one may differ, and characters of a line of fewer words in which one may.
+LEAST_WORDS = 5
+LEAST_CHARS = 20
+
+#: Sets the hashes of characters apart from those of words.
+_CHARACTERS = np.int64(0x5DEECE66D)
+
 #: Text that a task hashes at a time.
 PART_BYTES = 1 << 20
 
@@ -47,9 +59,12 @@ def _mix(value: np.ndarray, *tags: np.ndarray | int) -> np.ndarray:
 
 
 class Lines:
-    """Hashes of the words of many lines in order: whole, in halves, and with each word left out."""
+    """Hashes of the items of many lines in order: whole, in halves, and with each item left out.
+
+    A line is a list of words, or a string as its characters.
+    """
 
-    def __init__(self, lines: list[list[bytes]]):
+    def __init__(self, lines: list[list[bytes]] | list[str]):
         self.sizes = np.fromiter(map(len, lines), np.int64, len(lines))
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.longest = int(self.sizes.max(initial=0))
@@ -76,7 +91,7 @@ class Lines:
         return np.stack(keys, axis=1)
 
     def variants(self) -> np.ndarray:
-        """The ``whole`` hash of each line without its n-th word, for each n."""
+        """The ``whole`` hash of each line without its n-th item, for each n."""
         start, size = np.repeat(self.starts, self.sizes), np.repeat(self.sizes, self.sizes)
         word = np.arange(len(start))
         rest = self._sum(word + 1, start + size - word - 1) * np.uint64(_INVERSE)
@@ -95,6 +110,13 @@ def _in_parts(texts: pa.Array, function: Callable[[list], pa.Array]) -> pa.Array
     return pa.concat_arrays([function(texts[a:b].to_pylist()) for a, b in zip(cuts, cuts[1:])])
 
 
+def by_characters(words: list[bytes]) -> str:
+    """The line whose characters are compared; empty if its words are, or if it is too short."""
+    text = b" ".join(words).decode() if len(words) < LEAST_WORDS else ""
+    # A line with one character less is compared with lines of the least length.
+    return text if len(text) >= LEAST_CHARS - 1 else ""
+
+
 def _split(texts: list[str | None]) -> pa.Array:
     lines, numbers, sizes = [], [], []
     for text in texts:
@@ -104,15 +126,30 @@ def _split(texts: list[str | None]) -> pa.Array:
                 lines.append(words)
                 numbers.append(number)
         sizes.append(len(lines) - before)
-    hashes = Lines(lines)
-    halves = _lists([4] * len(lines), pa.array(hashes.halves().ravel()))
+    hashes, chars = Lines(lines), Lines([by_characters(words) for words in lines])
+    keys = np.hstack([hashes.halves(), chars.halves() ^ _CHARACTERS])
+    used = np.repeat(np.stack([hashes.sizes >= LEAST_WORDS - 1, chars.sizes > 0], axis=1), 4, axis=1)
+    halves = _lists(used.sum(axis=1), pa.array(keys[used]))
     return _lists(sizes, pa.StructArray.from_arrays(
         [pa.array(numbers, pa.int32()), pa.array(hashes.whole()), halves], ["line", "whole", "halves"]))
 
 
 def _leave_out(lines: list[str]) -> pa.Array:
-    hashes = Lines([line.encode().split() for line in lines])
-    return _lists(hashes.sizes, pa.array(hashes.variants()))
+    """Per line: the hash of its characters and its variants, null where too much is left out."""
+    words = [line.encode().split() for line in lines]
+    texts = [by_characters(line) for line in words]
+    own = Lines(texts)
+    items = [line if len(line) >= LEAST_WORDS else text if len(text) >= LEAST_CHARS else ""
+             for line, text in zip(words, texts)]
+    hashes = Lines(items)
+    weights = np.fromiter(map(len, chain.from_iterable(items)), np.int64, int(hashes.sizes.sum()))
+    upto = np.concatenate([[0], np.cumsum(weights)])
+    whole = np.repeat(upto[hashes.starts + hashes.sizes] - upto[hashes.starts], hashes.sizes)
+    kind = np.repeat(np.where(own.sizes > 0, _CHARACTERS, 0), hashes.sizes)
+    variants = pa.array(hashes.variants() ^ kind, mask=2 * weights > whole)
+    return pa.StructArray.from_arrays(
+        [pa.array(own.whole() ^ _CHARACTERS, mask=own.sizes == 0), _lists(hashes.sizes, variants)],
+        ["characters", "variants"])
 
 
 def text_lines(text: Column) -> Column:
@@ -124,13 +161,13 @@ def text_lines(text: Column) -> Column:
 
 
 def _line_variants(line: Column) -> Column:
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("characters long, variants array<long>")
     def leave_out(lines: pa.Array) -> pa.Array:
         return _in_parts(lines, _leave_out)
     return leave_out(line)
 
 
-def within_one_edit(a: list, b: list) -> bool:
+def within_one_edit(a: list | str, b: list | str) -> bool:
     """Whether replacing, adding or removing at most one item turns ``a`` into ``b``."""
     if abs(len(a) - len(b)) > 1:
         return False
@@ -138,12 +175,26 @@ def within_one_edit(a: list, b: list) -> bool:
     return a[same + (len(a) >= len(b)):] == b[same + (len(b) >= len(a)):]
 
 
+def near(one: str, two: str) -> bool:
+    """Whether two lines are equal but for white space, or near."""
+    a, b = sorted((one.encode().split(), two.encode().split()), key=len)
+    if a == b:
+        return True
+    if len(b) < LEAST_WORDS:
+        x, y = (b" ".join(words).decode() for words in (a, b))
+        return max(len(x), len(y)) >= LEAST_CHARS and within_one_edit(x, y)
+    if not within_one_edit(a, b):
+        return False
+    at = next((n for n, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+    changed = max(len(b[at]), len(a[at]) if len(a) == len(b) else 0)
+    return changed <= sum(map(len, b)) - len(b[at])
+
+
 def _verify(a: Column, b: Column) -> Column:
     @F.arrow_udf("boolean")
-    def near(one: pa.Array, two: pa.Array) -> pa.Array:
-        return pa.array([within_one_edit(x.encode().split(), y.encode().split())
-                         for x, y in zip(one.to_pylist(), two.to_pylist())], pa.bool_())
-    return near(a, b)
+    def compare(one: pa.Array, two: pa.Array) -> pa.Array:
+        return pa.array(map(near, one.to_pylist(), two.to_pylist()), pa.bool_())
+    return compare(a, b)
 
 
 def near_lines(lines: DataFrame) -> DataFrame:
@@ -152,16 +203,19 @@ def near_lines(lines: DataFrame) -> DataFrame:
     Returns ``whole`` and ``earlier``, the ``whole`` of the earliest near line.
     """
     item = F.struct("place", "whole")
-    rows = lines.select("whole", item.alias("item"), _line_variants(F.col("text")).alias("variants"))
-    left_out = rows.select("item", F.posexplode("variants").alias("word", "variant"))
+    rows = (lines.select("whole", item.alias("item"), _line_variants(F.col("text")).alias("x"))
+            .select("whole", "item", "x.*"))
+    left_out = (rows.select("item", F.posexplode("variants").alias("word", "variant"))
+                .where("variant is not null"))
+    hashes = rows.select(F.col("item").alias("short"),
+                         F.explode(F.array("whole", "characters")).alias("hash"))
     replaced = (left_out.groupBy("variant", "word")
                 .agg(F.min("item").alias("first"), F.max("item").alias("last"))
                 .where("first != last")
                 .select(F.col("variant").alias("v"), F.col("word").alias("w"), "first"))
     pairs = (left_out.join(replaced, (F.col("variant") == F.col("v")) & (F.col("word") == F.col("w")))
              .select("item", F.col("first").alias("other")))
-    shorter = (left_out.join(rows.select("whole", F.col("item").alias("short")),
-                             F.col("variant") == F.col("whole")).select("item", "short"))
+    shorter = left_out.join(hashes, F.col("variant") == F.col("hash")).select("item", "short")
     pairs = pairs.union(shorter).union(shorter.select("short", "item"))
     best = (pairs.where(F.col("other") < F.col("item")).groupBy("item").agg(F.min("other").alias("other"))
             .select(F.col("item.whole").alias("whole"), F.col("other.whole").alias("earlier")))

@@ -109,7 +109,7 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Per document: the lines that repeat an earlier line of the corpus, but for one word at most."""
+    """Per document: the lines that repeat an earlier line of the corpus, exactly or nearly."""
     work_dir(spark)
     return (line_dedup.repeated_lines(read_table(spark, root, "documents"))
             .withColumnRenamed("id", "doc_id"))
