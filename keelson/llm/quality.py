@@ -3,8 +3,8 @@
 Fertility says how well a public vocabulary fits a text.  Ordinary prose of a language has a
 typical number of characters per token, a small share of bytes that the vocabulary cannot spell,
 and a typical spread of tokens.  Garbled text, encoded data and endless repetition lie far away
-from it.  The bands come from the whole corpus: per language, the median plus and minus a
-multiple of the median deviation.
+from it.  The bands come from the whole corpus: per language and length, the median plus and minus a
+multiple of the median deviation.  Groups of few texts lean on the bands of similar groups.
 """
 
 from __future__ import annotations
@@ -37,6 +37,11 @@ MEASURES = ("chars_per_token", "byte_share", "token_entropy")
 DEVIATIONS = 8.0
 LEAST_WIDTH = {"chars_per_token": 0.1, "byte_share": 0.05, "token_entropy": 0.08}
 
+#: Texts that the bands of other groups count for beside a group's own texts.  Each length further away,
+#: and another language, make a group's texts count for less among them.
+BORROWED = 50
+PER_LENGTH, OTHER_LANGUAGE = 0.1, 0.01
+
 #: Words that a worker remembers before it starts afresh; this bounds its memory only.
 KNOWN_WORDS = 400_000
 
@@ -132,19 +137,54 @@ def text_measures(spark: SparkSession, model_file: str, text: Column) -> Column:
     return measure(text)
 
 
+def _means(columns: list[str], weight: Column) -> list[Column]:
+    return [(F.sum(F.col(c) * weight) / F.sum(weight)).alias(c) for c in columns]
+
+
 def language_bands(measured: DataFrame) -> DataFrame:
     """The middle and the half width of each measure's band, per ``lang`` and ``scale``.
 
     Texts of a language are compared with texts of about the same length (``scale``), since short
     texts vary more.  Quartiles are approximate, so a group of any size needs bounded memory.
+
+    A text alone in its group would be its own median, so each group's figures are averaged with those
+    of other lengths of its language and of all languages.  Where these differ among themselves, or are
+    further away than the next length, the band is wider.
     """
     quartiles = {m: F.percentile_approx(m, [0.25, 0.5, 0.75], 1000) for m in MEASURES}
-    found = measured.groupBy("lang", "scale").agg(*[q.alias(m) for m, q in quartiles.items()])
-    return found.select(
-        F.col("lang").alias("band_lang"), F.col("scale").alias("band_scale"),
-        *[F.col(m)[1].alias(f"{m}_middle") for m in MEASURES],
-        *[F.greatest((F.col(m)[2] - F.col(m)[0]) / 2 * DEVIATIONS, F.lit(LEAST_WIDTH[m]))
-          .alias(f"{m}_width") for m in MEASURES])
+    found = measured.groupBy("lang", "scale").agg(
+        F.count(F.lit(1)).alias("texts"), *[q.alias(m) for m, q in quartiles.items()])
+    groups = found.select(
+        "lang", "scale", "texts", *[F.col(m)[1].alias(f"{m}_middle") for m in MEASURES],
+        *[(F.col(m)[1] * F.col(m)[1]).alias(f"{m}_square") for m in MEASURES],
+        *[((F.col(m)[2] - F.col(m)[0]) / 2).alias(f"{m}_width") for m in MEASURES]).checkpoint()
+    figures = groups.columns[3:]
+
+    band = groups.select(F.col("lang").alias("band_lang"), F.col("scale").alias("band_scale"))
+    own_language = band.join(groups, F.col("lang").eqNullSafe(F.col("band_lang"))
+                             & (F.col("scale") != F.col("band_scale"))).drop("lang")
+    lengths = groups.groupBy("scale").agg(
+        (F.sum("texts") * OTHER_LANGUAGE).alias("weight"), *_means(figures, F.col("texts")))
+    near = own_language.withColumnRenamed("texts", "weight").unionByName(band.crossJoin(lengths))
+    near = near.withColumn("distance", F.abs(F.col("scale") - F.col("band_scale")))
+    figures.append("distance")
+    near = near.groupBy("band_lang", "band_scale").agg(
+        *_means(figures, F.col("weight") * F.pow(F.lit(PER_LENGTH), F.col("distance"))))
+    near = near.select("band_lang", "band_scale", *[F.col(c).alias(f"near_{c}") for c in figures])
+
+    both = groups.join(near, F.col("lang").eqNullSafe(F.col("band_lang"))
+                       & (F.col("scale") == F.col("band_scale")))
+    lent = BORROWED / (F.col("texts") + BORROWED)
+    further = F.greatest(F.col("near_distance") - 1, F.lit(0.0))
+    bands = []
+    for m in MEASURES:
+        middle, width = F.col(f"near_{m}_middle"), F.col(f"near_{m}_width")
+        spread = F.sqrt(F.greatest(F.col(f"near_{m}_square") - middle * middle, F.lit(0.0)))
+        half = ((F.col(f"{m}_width") * (1 - lent) + width * lent) * DEVIATIONS
+                + (spread + further * LEAST_WIDTH[m]) * lent)
+        bands += [(F.col(f"{m}_middle") * (1 - lent) + middle * lent).alias(f"{m}_middle"),
+                  F.greatest(half, F.lit(LEAST_WIDTH[m])).alias(f"{m}_width")]
+    return both.select("band_lang", "band_scale", *bands)
 
 
 def judge(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text",
@@ -152,18 +192,18 @@ def judge(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: st
     """Per row of ``docs``: its measures, ``base_failed`` and ``kept``.
 
     ``base_failed`` marks texts with under 20 words and texts of which over 30 % of the words are
-    in repeated windows.  Of the others, ``kept`` are those inside all bands of their language; a
-    null language is a language of its own.
+    in repeated windows.  Of the others, which alone set the bands, ``kept`` are those inside all bands
+    of their language; a null language is a language of its own.
     """
     text = text_measures(docs.sparkSession, model_file, F.col(text_col))
     measured = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"),
                            text.alias("m")).select("id", "lang", "m.*")
     scale = F.floor(F.log2(F.greatest(F.col("n_tokens"), F.lit(1))) / 2)
     measured = measured.withColumn("scale", scale).checkpoint()
-    banded = join_small(measured, language_bands(measured),
-                        F.col("lang").eqNullSafe(F.col("band_lang"))
-                        & (F.col("scale") == F.col("band_scale")))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    banded = join_small(measured, language_bands(measured.where(~failed)).checkpoint(),
+                        F.col("lang").eqNullSafe(F.col("band_lang"))
+                        & (F.col("scale") == F.col("band_scale")), "left")
     inside = F.lit(True)
     for m in MEASURES:
         inside &= F.abs(F.col(m) - F.col(f"{m}_middle")) <= F.col(f"{m}_width")
