@@ -2,9 +2,9 @@
 
 A document's signature holds a few bits of the MinHash of its word shingles at each of ``POSITIONS``
 positions; two signatures differ at as many positions as their shingle sets differ.  The join cuts
-the indexed part of a signature into ``CHUNKS`` chunks.  Of two signatures that differ at no more than
-``CHUNKS * (ERRORS + 1) - 1`` indexed positions, one chunk differs at most at ``ERRORS`` (one)
-position, so the chunk's keys with each position left out in turn find every such pair.
+the indexed part of a signature into chunks, more of them for a lower similarity.  Two signatures are
+found if one chunk differs at one position at most, by the chunk's keys with each position left out in
+turn.
 
 Documents with equal shingle sets are one node.  Within a bucket, only pairs with its most connected
 member are compared first, so a large group of copies gives as many pairs as members.  Members that
@@ -30,8 +30,11 @@ from keelson.session import ship_package
 #: Positions of a signature.
 POSITIONS = 128
 
-#: Chunks of the indexed part, positions in a chunk, and bits of each position in a key.
-CHUNKS, CHUNK_POSITIONS, KEY_BITS = 7, 6, 12
+#: Least chunks of the indexed part, positions in a chunk, and bits of each position in a key.
+LEAST_CHUNKS, CHUNK_POSITIONS, KEY_BITS = 7, 6, 12
+
+#: Share of the links at the very threshold that the index may miss.
+MISSED = 1 / 30_000
 
 #: Members of a family in a block, and shingles in it; a task compares two blocks.
 BLOCK = 2048
@@ -54,6 +57,13 @@ def least_agreement(percent: int) -> int:
     return int(POSITIONS * p - 4 * (POSITIONS * p * (1 - p)) ** 0.5)
 
 
+def index_chunks(percent: int) -> int:
+    """Chunks that find all but ``MISSED`` of the links at the threshold, as far as positions go."""
+    p, most = percent / 100, POSITIONS // CHUNK_POSITIONS
+    apart = 1 - p ** CHUNK_POSITIONS - CHUNK_POSITIONS * p ** (CHUNK_POSITIONS - 1) * (1 - p)
+    return next((n for n in range(LEAST_CHUNKS, most) if apart ** n <= MISSED), most)
+
+
 class WordHashes(dict):
     """64-bit hashes of words, equal in every process."""
 
@@ -95,12 +105,12 @@ def signature(found: np.ndarray) -> np.ndarray:
     return lowest
 
 
-def index_keys(lowest: np.ndarray) -> list[int]:
+def index_keys(lowest: np.ndarray, chunks: int) -> list[int]:
     """A key for each chunk and each position left out of it."""
     # Multiplying spreads a low hash over the bits that are kept.
-    kept = (lowest[:CHUNKS * CHUNK_POSITIONS] * np.uint32(0x9E3779B1)) >> np.uint32(32 - KEY_BITS)
+    kept = (lowest[:chunks * CHUNK_POSITIONS] * np.uint32(0x9E3779B1)) >> np.uint32(32 - KEY_BITS)
     keys = []
-    for chunk, bits in enumerate(kept.reshape(CHUNKS, CHUNK_POSITIONS).tolist()):
+    for chunk, bits in enumerate(kept.reshape(chunks, CHUNK_POSITIONS).tolist()):
         for left_out in range(CHUNK_POSITIONS):
             key = 0
             for n, value in enumerate(bits):
@@ -110,7 +120,7 @@ def index_keys(lowest: np.ndarray) -> list[int]:
     return keys
 
 
-def text_signature(text: Column, size: int) -> Column:
+def text_signature(text: Column, size: int, chunks: int) -> Column:
     """Struct of ``n_shingles``, ``digest`` of the set, ``signature`` and ``keys``; null is empty."""
     types = {"n_shingles": pa.int64(), "digest": pa.binary(), "signature": pa.binary(),
              "keys": pa.list_(pa.int64())}
@@ -125,7 +135,7 @@ def text_signature(text: Column, size: int) -> Column:
                 spread = (lowest * np.uint32(0x9E3779B1)) >> np.uint32(24)
                 rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()),
                              spread.astype(np.uint8).tobytes(),
-                             index_keys(lowest) if len(found) else []))
+                             index_keys(lowest, chunks) if len(found) else []))
             columns = list(zip(*rows)) or [()] * len(types)
             yield pa.StructArray.from_arrays(
                 [pa.array(c, kind) for c, kind in zip(columns, types.values())], names=list(types))
@@ -266,7 +276,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    signed = (texts.select("id", text_signature(F.col("text"), shingle_words).alias("s"))
+    signed = (texts.select("id", text_signature(F.col("text"), shingle_words, index_chunks(percent)).alias("s"))
               .select("id", "s.*").checkpoint())
     usable = signed.where("n_shingles > 0 and id is not null")
     sets = usable.groupBy("digest").agg(F.min("id").alias("node"))
