@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm import (bpe, exact_dedup, line_dedup, lm_scoring, mixing, near_dedup, quality,
-                         secret_scan, toxicity)
+                         secret_scan, toxicity, vector_search)
 from keelson.session import work_dir
 from keelson.sources.tables import read_table
 
@@ -113,3 +113,12 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     work_dir(spark)
     return (line_dedup.repeated_lines(read_table(spark, root, "documents"))
             .withColumnRenamed("id", "doc_id"))
+
+
+def highest_products(spark: SparkSession, root: str) -> DataFrame:
+    """For every hundredth vector: the ten others with the highest inner products, over all vectors."""
+    vectors = read_table(spark, root, "embeddings").select(
+        F.col("vec_id").alias("id"), vector_search.quantized(F.col("embedding")).alias("values"))
+    rows = vectors.select("id", vector_search.sparse(F.col("values")).alias("vector")).select(
+        "id", "vector.*").where("terms is not null")
+    return vector_search.top_k(rows.where("id % 100 = 0"), rows)
