@@ -279,7 +279,17 @@ class BytePairCodec:
                 yield pa.array((tokenizer.decode(i.as_py() or b"") for i in ids), pa.string(),
                                size=len(ids))
 
-        self._encode, self._decode = encode, decode
+        @F.arrow_udf("ids binary, decoded string")
+        def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            tokenizer = _tokenizer(definition.value)
+            for texts in batches:
+                ids = pa.array(tokenizer.encode_all(t.as_py() or "" for t in texts), pa.binary(),
+                               size=len(texts))
+                decoded = pa.array((tokenizer.decode(i.as_py()) for i in ids), pa.string(),
+                                   size=len(ids))
+                yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+        self._encode, self._decode, self._code = encode, decode, code
 
     def encode(self, text: Column) -> Column:
         """Packed token ids of a whole text; a null or empty text has none."""
@@ -289,6 +299,13 @@ class BytePairCodec:
         """The text of packed token ids; null counts as no ids."""
         return self._decode(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """Both in one step: ``ids`` of a whole text, and the text ``decoded`` from them.
+
+        Encoding and decoding in two steps takes twice the Python workers, each with a tokenizer.
+        """
+        return self._code(text)
+
 
 def token_count(ids: Column) -> Column:
     """Number of tokens in packed ids."""

@@ -52,12 +52,12 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its number of BPE tokens and digests of the ids and of the decoded text."""
     codec = bpe.BytePairCodec(spark, tokenizer_path(BPE_FILE))
-    encoded = read_table(spark, root, "documents").select(
-        "doc_id", codec.encode(F.col("text")).alias("ids"))
-    return encoded.select(
-        "doc_id", bpe.token_count(F.col("ids")).alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    coded = read_table(spark, root, "documents").select(
+        "doc_id", codec.round_trip(F.col("text")).alias("coded"))
+    return coded.select(
+        "doc_id", bpe.token_count(F.col("coded.ids")).alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:

@@ -33,8 +33,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     """One document of each group of near copies: 80 % of their five-word shingles are shared."""
     work_dir(spark)
     classes = near_dedup.near_duplicates(docs)
-    dropped = classes.where("component_id != id").select("id")
-    return docs.join(dropped, F.col("doc_id") == F.col("id"), "left_anti")
+    # Documents may have columns of any name, so the ids to drop get one that they do not use.
+    name = "dropped" + "_" * max(map(len, docs.columns))
+    dropped = classes.where("component_id != id").select(F.col("id").alias(name))
+    return docs.join(dropped, F.col("doc_id") == F.col(name), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -46,7 +48,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The token ids of each document, and whether they decode to its text."""
     codec = bpe.BytePairCodec(spark, tokenizer_path(BPE_FILE))
-    encoded = docs.select("doc_id", "source", "text", codec.encode(F.col("text")).alias("ids"))
-    exact = codec.decode(F.col("ids")) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "source", "ids", bpe.token_count(F.col("ids")).alias("n_tokens"),
-                          exact.alias("decodes_exactly"))
+    coded = docs.select("doc_id", "source", "text", codec.round_trip(F.col("text")).alias("coded"))
+    exact = F.col("coded.decoded") == F.coalesce("text", F.lit(""))
+    return coded.select("doc_id", "source", "coded.ids",
+                        bpe.token_count(F.col("coded.ids")).alias("n_tokens"),
+                        exact.alias("decodes_exactly"))
