@@ -45,7 +45,8 @@ def _hashes(member: Column) -> tuple[Column, Column]:
     return F.xxhash64(member), F.xxhash64(member, F.lit(_SEED_TEXT))
 
 
-def _shard_of(member: Column, shards: Column) -> Column:
+def member_shard(member: Column, shards: Column) -> Column:
+    """The shard of a key's filter that holds a member."""
     return F.pmod(F.xxhash64(member, F.lit(_SHARD_SEED)), shards.cast("bigint")).cast("int")
 
 
@@ -56,6 +57,12 @@ def _position(h1: Column, h2: Column, m: Column, i: Column) -> Column:
     return F.pmod(a + i * b, m)
 
 
+def member_positions(member: Column, m: Column, k: Column) -> Column:
+    """The first ``k`` bit positions of a member in a filter of ``m`` bits."""
+    h1, h2 = _hashes(member)
+    return F.transform(F.sequence(F.lit(0), k - 1), lambda i: _position(h1, h2, m, i.cast("bigint")))
+
+
 def _bit_mask(bit: Column) -> Column:
     """``1 << bit`` as a 64-bit word (bit 63 gives the sign bit)."""
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.cast("int"))
@@ -81,13 +88,11 @@ def build_layers(pairs: DataFrame, error_rate: float = 0.01, shard_size: int = S
     sizes = sizes.select("key", "n", F.col("layer").cast("int").alias("layer"), shards.alias("shards"),
                          m.alias("m"), k.alias("k"), *carry)
     sized = pairs.select("key", "member").join(sizes, "key")
-    h1, h2 = _hashes(F.col("member"))
     # Per-layer values ride along as grouping columns (they depend on the key only).
     keys = ["key", "layer", "shards", "n", "m", "k", *carry]
     positions = sized.select(
-        *keys, _shard_of(F.col("member"), F.col("shards")).alias("shard"),
-        F.explode(F.transform(F.sequence(F.lit(0), F.col("k") - 1),
-                              lambda i: _position(h1, h2, F.col("m"), i.cast("bigint")))).alias("_pos"))
+        *keys, member_shard(F.col("member"), F.col("shards")).alias("shard"),
+        F.explode(member_positions(F.col("member"), F.col("m"), F.col("k"))).alias("_pos"))
     words = positions.groupBy(*keys, "shard", (F.col("_pos") / 64).cast("bigint").alias("_w")) \
         .agg(F.bit_or(_bit_mask(F.col("_pos") % 64)).alias("_bits"))
     per_shard_rows = words.groupBy(*keys, "shard").agg(
@@ -122,7 +127,7 @@ def probe(candidates: DataFrame, store: DataFrame, as_of=None) -> DataFrame:
         store = store.where(F.col("expires_at") > instant(as_of))
     pairs = candidates.select("key", "member").distinct()
     layers = store.select("key", "layer", "shards").distinct()
-    located = pairs.join(layers, "key").withColumn("shard", _shard_of(F.col("member"), F.col("shards")))
+    located = pairs.join(layers, "key").withColumn("shard", member_shard(F.col("member"), F.col("shards")))
     shards = store.select("key", "layer", "shard", "m", "k", "words")
     tested = located.join(shards, ["key", "layer", "shard"]).select(
         "key", "member", bits_set(F.col("words"), F.col("m"), F.col("k"), F.col("member")).alias("_hit"))

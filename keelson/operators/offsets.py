@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.functions.installs import instant
 from keelson.sources.tables import join_small
 
 LEDGER_COLUMNS = ["group_id", "topic", "partition", "commit_seq", "from_offset", "next_offset",
@@ -98,6 +99,29 @@ def offset_gaps(ranges: DataFrame, positions: DataFrame) -> DataFrame:
         F.abs(F.col("from_offset") - F.col("saved_offset")).alias("distance"))
 
 
+def rewound_positions(log: DataFrame, positions: DataFrame, to) -> DataFrame:
+    """Positions from which a group reads the log again from an instant on, per partition of ``log``.
+
+    ``next_offset`` is the partition's first offset with a timestamp at or after ``to``, or its end if
+    there is none.  It never exceeds the saved position (``previous_offset``, null if none), so no
+    unread record is skipped.  ``n_replayed`` counts the records between the two.
+    """
+    late = F.col("timestamp") >= instant(to)
+    starts = log.groupBy(*PARTITION).agg(F.min(F.when(late, F.col("offset"))).alias("first"),
+                                         (F.max("offset") + 1).alias("end"))
+    moved = starts.join(positions.withColumnRenamed("next_offset", "previous_offset"), PARTITION, "left").select(
+        *PARTITION, "previous_offset",
+        F.least(F.coalesce("first", "end"), "previous_offset").alias("next_offset"))
+    bounds = moved.select(F.col("topic").alias("_t"), F.col("partition").alias("_p"), "previous_offset", "next_offset")
+    between = ((F.col("topic") == F.col("_t")) & (F.col("partition") == F.col("_p"))
+               & (F.col("offset") >= F.col("next_offset")) & (F.col("offset") < F.col("previous_offset")))
+    replayed = (join_small(log.select(*PARTITION, "offset"), bounds, between, "left_semi").distinct()
+                .groupBy(*PARTITION).agg(F.count(F.lit(1)).alias("_n")))
+    return moved.join(replayed, PARTITION, "left").select(
+        *PARTITION, "previous_offset", "next_offset",
+        F.when(F.col("previous_offset").isNotNull(), F.coalesce("_n", F.lit(0))).alias("n_replayed"))
+
+
 def commit_rows(ranges: DataFrame, group: str, commit_seq, committed_at=None) -> DataFrame:
     """Ledger rows recording a processed batch: one per partition in it, ``next = to + 1``."""
     at = F.current_timestamp() if committed_at is None else F.lit(committed_at).cast("timestamp")
@@ -118,17 +142,17 @@ def starting_offsets_spec(ledger: DataFrame, log_partitions: DataFrame) -> DataF
     """Per ``(group, topic)`` in the ledger: a map partition -> starting offset.
 
     Every partition of the topic present in the log gets an entry: the saved position, or
-    ``-1`` (the log's end) when it has none.  This is the shape of a log source's
-    ``startingOffsets`` setting.
+    ``-1`` (the log's end) when it has none.  A topic without records has an empty map.  This is the
+    shape of a log source's ``startingOffsets`` setting.
     """
     pairs = ledger.select("group_id", "topic").distinct()
-    grid = pairs.join(log_partitions.select(*PARTITION).distinct(), "topic")
+    grid = pairs.join(log_partitions.select(*PARTITION).distinct(), "topic", "left")
     pos = current_offsets(ledger).select("group_id", *PARTITION, "next_offset")
     filled = grid.join(pos, ["group_id", *PARTITION], "left")
     entry = F.struct(F.col("partition").cast("string").alias("k"),
                      F.coalesce(F.col("next_offset"), F.lit(-1)).cast("bigint").alias("v"))
     return filled.groupBy("group_id", "topic").agg(
-        F.map_from_entries(F.collect_list(entry)).alias("offsets"))
+        F.map_from_entries(F.collect_list(F.when(F.col("partition").isNotNull(), entry))).alias("offsets"))
 
 
 def consumer_lag(ledger: DataFrame, records: DataFrame) -> DataFrame:
@@ -172,12 +196,12 @@ def ledger_audit(ledger: DataFrame) -> DataFrame:
     interval explodes into exactly the commit numbers it skips, so only equi-joins are needed
     and the work is proportional to the number of findings.
     """
-    rows = ledger.dropDuplicates()
     gt = ["group_id", "topic"]
     gtp = gt + ["partition"]
-    # State of each partition after each of its commits (greatest offset wins within a commit).
-    after = rows.groupBy(*gtp, "commit_seq").agg(F.max(F.struct("next_offset")).alias("_s")).select(
-        *gtp, "commit_seq", F.col("_s.next_offset").alias("pos_after"))
+    # Of a partition's rows in one commit, the one that gets furthest counts.
+    rows = ledger.groupBy(*gtp, "commit_seq").agg(F.max(F.struct("next_offset", "from_offset")).alias("_s")).select(
+        *gtp, "commit_seq", "_s.next_offset", "_s.from_offset")
+    after = rows.select(*gtp, "commit_seq", F.col("next_offset").alias("pos_after"))
     w = Window.partitionBy(*gtp).orderBy("commit_seq")
     after = after.withColumn("pos_before", F.lag("pos_after").over(w)).withColumn(
         "next_row_seq", F.lead("commit_seq").over(w))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelson.functions.installs import instant
 from keelson.functions.replies import is_integer, is_string, parse_reply
 
 #: The job's named outcome counters, in report order.
@@ -143,3 +144,59 @@ def retry_report(calls: DataFrame) -> DataFrame:
     empty = F.array().cast("array<string>")
     return per_key.join(classes, "key", "left").select(
         "key", "requests", "retried", "failed", F.coalesce("error_classes", empty).alias("error_classes"))
+
+
+def requested_members(calls: DataFrame) -> DataFrame:
+    """What a store run asked for, per ``(key, member)``, and what of it succeeded.
+
+    ``stored_s`` and ``failed_s`` are the latest expiries, in seconds since the epoch, that the successful
+    and the failed requests asked for; null if there are none.  A request's expiry is the time of its
+    last attempt plus its lifetime.
+    """
+    last = F.max(F.struct("attempt", "call_id", "key", "member", "ttl_seconds", "ok", "sent_at"))
+    requests = with_reply_status(calls).groupBy("request_id").agg(last.alias("r")).select("r.*")
+    expiry = F.unix_seconds("sent_at") + F.col("ttl_seconds")
+    return requests.groupBy("key", "member").agg(
+        F.max(F.when(F.col("ok"), expiry)).alias("stored_s"), F.max(F.when(~F.col("ok"), expiry)).alias("failed_s"))
+
+
+def repair_writes(calls: DataFrame, as_of) -> DataFrame:
+    """One write per key that brings the store to what its failed requests asked for.
+
+    The store holds, per key, the members of the successful requests and the latest expiry among them.
+    A failed request is owed if the store lacks its member, or if it asked for a later expiry.  Returns
+    ``key``, the owed ``members`` in order, and ``ttl_seconds`` from ``as_of`` to the latest expiry of all
+    requests of the key.  Keys that would have expired by then are left out.
+    """
+    now = F.unix_seconds(instant(as_of))
+    asked = F.collect_list(F.when(F.col("failed_s").isNotNull(), F.struct("member", "stored_s", "failed_s")))
+    keys = requested_members(calls).groupBy("key").agg(
+        asked.alias("failed"), F.max("stored_s").alias("kept_s"),
+        F.max(F.greatest("stored_s", "failed_s")).alias("last_s"))
+    owed = F.filter("failed", lambda r: r["stored_s"].isNull() | (r["failed_s"] > F.col("kept_s")))
+    return keys.select("key", F.array_sort(F.transform(owed, lambda r: r["member"])).alias("members"),
+                       (F.col("last_s") - now).alias("ttl_seconds")).where("size(members) > 0 and ttl_seconds > 0")
+
+
+def audit_store(expected: DataFrame, expiries: DataFrame, calls: DataFrame, as_of) -> DataFrame:
+    """Per key, compare the members that it should have with those that the store accepted.
+
+    ``expected`` has distinct ``(key, member)`` pairs and ``expiries`` their keys' ``expires_at``.  A key
+    whose accepted expiry is not after ``as_of`` is gone with all its members.  Returns ``key``,
+    ``n_expected``, the ``missing`` members in order, ``n_unexpected``, ``expires_at`` and
+    ``stored_expires_at``; an expiry is null if the key is not expected or not stored.
+    """
+    held = requested_members(calls).where("stored_s is not null")
+    stored = held.groupBy("key").agg(F.max("stored_s").alias("stored_s")).where(
+        F.col("stored_s") > F.unix_seconds(instant(as_of)))
+    pairs = expected.select("key", "member", F.lit(True).alias("expected")).join(
+        held.join(stored.select("key"), "key", "left_semi").select("key", "member", F.lit(True).alias("held")),
+        ["key", "member"], "full")
+    missing = F.col("expected") & F.col("held").isNull()
+    per_key = pairs.groupBy("key").agg(
+        F.count("expected").alias("n_expected"),
+        F.array_sort(F.collect_list(F.when(missing, F.col("member")))).alias("missing"),
+        F.count_if(F.col("expected").isNull()).alias("n_unexpected"))
+    wanted = expiries.select("key", "expires_at").join(expected.select("key").distinct(), "key", "left_semi")
+    return per_key.join(wanted, "key", "left").join(stored, "key", "left").select(
+        *per_key.columns, "expires_at", F.timestamp_seconds("stored_s").alias("stored_expires_at"))

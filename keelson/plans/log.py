@@ -7,7 +7,7 @@ default they use a fresh folder under the session's shared work folder.
 
 from __future__ import annotations
 
-import os
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +17,12 @@ from keelson.functions.jsonfmt import struct_json
 from keelson.operators import log as logops
 from keelson.operators import offsets as offs
 from keelson.operators import upsert as ups
-from keelson.session import local_path, new_run_dir, work_dir
-from keelson.sinks.dbapi import SqliteConnector, UpsertTable, create_table, read_table_parallel, upsert
+from keelson.session import new_run_dir, work_dir
+from keelson.sinks.dbapi import UpsertTable, create_table, read_table_parallel, upsert
 from keelson.sinks.ledger import OffsetLedger
 from keelson.sinks.versioned import VersionedTable
-from keelson.streaming.jobs import archive_rows, archive_sink, read_archive
-from keelson.sources.tables import read_table
+from keelson.streaming.jobs import archive_rows, archive_sink, follower_table, read_archive
+from keelson.sources.tables import join_small, read_table
 
 LOG, LEDGER, TARGET = "log_records", "offset_commits", "follower_counts"
 #: The one-hour batch the per-batch verification reports look at.
@@ -182,6 +182,26 @@ def reset_offsets(spark: SparkSession, root: str, group: str = "archiver", topic
     return ledger.current_offsets()
 
 
+def rewind_offsets_to_time(spark: SparkSession, root: str, group: str = "follower-upsert",
+                           to: str = "2025-11-25 00:00:00", ledger_dir: str | None = None) -> DataFrame:
+    """Move a group back to a past instant in a copy of the ledger, so that its job reads again from there.
+
+    The new positions are one commit without a ``from_offset``; the earlier history stays.
+    """
+    work_dir(spark)
+    ledger = _working_ledger(spark, root, ledger_dir, "rewind_offsets_to_time")
+    topics = ledger.read().where(F.col("group_id") == group).select("topic").distinct()
+    log = join_small(_log(spark, root).select("topic", "partition", "offset", "timestamp"), topics, "topic", "left_semi")
+    # The saved positions are read before they move.
+    moved = offs.rewound_positions(log, ledger.positions(group), to).withColumn(
+        "commit_seq", F.lit(ledger.last_commit_seq(group) + 1).cast("long")).checkpoint()
+    ledger.append(moved.select(
+        F.lit(group).alias("group_id"), "topic", "partition", "commit_seq",
+        F.lit(None).cast("long").alias("from_offset"), "next_offset",
+        F.lit(datetime.now(timezone.utc)).cast("timestamp").alias("committed_at")))
+    return moved.select("topic", "partition", "commit_seq", "previous_offset", "next_offset", "n_replayed")
+
+
 def ledger_compaction(spark: SparkSession, root: str, ledger_dir: str | None = None) -> DataFrame:
     """Compact a copy of the ledger into a new generation and return what readers now see."""
     ledger = _working_ledger(spark, root, ledger_dir, "ledger_compaction")
@@ -196,15 +216,31 @@ def follower_counts_as_of(spark: SparkSession, root: str, as_of="2025-12-15 00:0
     return ups.latest_from_log(_log(spark, root), as_of).select("id", "follower_cnt", "updated_at")
 
 
+def follower_count_history(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write each user's follower counts over time as a table of validity intervals, and read it back.
+
+    Look up past counts with :func:`keelson.operators.upsert.counts_at`.
+    """
+    table = VersionedTable(spark, output or new_run_dir(spark, "follower_count_history"))
+    table.write(ups.count_history(logops.project_user_fields(_log(spark, root))))
+    return table.read()
+
+
+def follower_growth_ranking(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
+    """Per week: the users who gained the most followers."""
+    return ups.weekly_growth(logops.project_user_fields(_log(spark, root)), top)
+
+
 def upsert_latest(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
-    """Merge the whole log into the target table as a new version and read that version back.
+    """Merge the whole log into the target table and read the table back.
 
     The table keeps each row's ordering columns, so merging the same records again, or
     older ones, never replaces a newer value.
     """
-    table = VersionedTable(spark, table_dir or new_run_dir(spark, "follower_table"))
-    current = table.read() if table.version() is not None else ups.with_order(read_table(spark, root, TARGET))
-    table.write(ups.upsert_latest(current, ups.latest_from_log(_log(spark, root))))
+    table = follower_table(spark, table_dir or new_run_dir(spark, "follower_table"))
+    if table.version() is None:
+        table.merge(ups.with_order(read_table(spark, root, TARGET)))
+    table.merge(ups.latest_from_log(_log(spark, root)))
     return table.read().select("id", "follower_cnt")
 
 
@@ -220,22 +256,21 @@ def log_archive_backfill(spark: SparkSession, root: str, group: str = "archive-b
                          topics=("tweets", "tweet_events"), work: str | None = None) -> DataFrame:
     """Archive every record of ``[start, end)`` for a new group and write its first commit.
 
-    Redelivered copies are archived once.  Each time range is a batch and a commit of its own, so
-    later backfills into the same archive add to it.  A range that is committed already is not
-    written again.
+    Redelivered copies are archived once.  Later backfills into the same archive add only records
+    that it lacks, as a batch and a commit of their own; if there are none, nothing is written.
     """
     work_dir(spark)
     work = work or new_run_dir(spark, "log_archive_backfill")
     ledger = _working_ledger(spark, root, f"{work}/ledger", "log_archive_backfill")
     log = _batch(spark, root, start, end).where(F.col("topic").isin(*topics))
-    records = log.dropDuplicates(["topic", "partition", "offset"])
-    ranges = offs.batch_offset_ranges(records).checkpoint()
-    known = ledger.read().where(F.col("group_id") == group).select(
-        "topic", "partition", "from_offset", (F.col("next_offset") - 1).alias("to_offset"))
-    if ranges.join(known, ["topic", "partition", "from_offset", "to_offset"], "left_anti").count():
-        seq = ledger.last_commit_seq(group) + 1
-        archive_sink(spark, f"{work}/archive").write(archive_rows(records), seq)
-        ledger.commit(ranges, group, seq)
+    if last := ledger.last_commit_seq(group):
+        archived = read_archive(spark, f"{work}/archive", ledger, group).select(*logops.RECORD_ID)
+        log = log.join(archived, logops.RECORD_ID, "left_anti")
+    records = log.dropDuplicates(logops.RECORD_ID)
+    ranges = offs.batch_offset_ranges(log).checkpoint()
+    if not ranges.isEmpty():
+        archive_sink(spark, f"{work}/archive").write(archive_rows(records), last + 1)
+        ledger.commit(ranges, group, last + 1)
     return read_archive(spark, f"{work}/archive", ledger, group).select("topic", "value")
 
 
@@ -257,15 +292,13 @@ def _flat_order(df: DataFrame) -> DataFrame:
 
 def jdbc_upsert_sink(spark: SparkSession, root: str, connect=None, spec: UpsertTable = FOLLOWER_TABLE,
                      batch_size: int = 100) -> DataFrame:
-    """Upsert the newest count per user from the whole log into a database table.
+    """Upsert the newest count per user from the whole log into a database table, and read it back.
 
-    The table starts as a copy of the target.  ``connect`` opens the database (default: a
-    SQLite file in a fresh work folder on this machine).  The table is read back in parallel.
+    The table starts as a copy of the target.  ``connect`` opens the database.  Without one, the
+    result is that of the same merge in Spark (see ``upsert_latest``).
     """
     if connect is None:
-        folder = local_path(new_run_dir(spark, "jdbc_upsert_sink"))
-        os.makedirs(folder, exist_ok=True)
-        connect = SqliteConnector(f"{folder}/target.db")
+        return upsert_latest(spark, root)
     create_table(connect, spec, FOLLOWER_TYPES)
     initial = ups.with_order(read_table(spark, root, TARGET))
     upsert(_flat_order(initial), connect, spec, batch_size).collect()

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions.installs import RETENTION_SECONDS, expiry_of, ttl_seconds
+from keelson.functions.installs import RETENTION_SECONDS, expiry_of, instant, ttl_seconds
 from keelson.operators import installs as iops
+from keelson.operators.audience import audience_overlap, member_reach
 from keelson.operators.bloom import filter_sizes
 from keelson.operators import membership as mops
-from keelson.session import new_run_dir
+from keelson.session import new_run_dir, work_dir
 from keelson.operators.store_calls import outcome_metrics, request_results, with_reply_status, write_summary
 from keelson.sinks.store import publish
 from keelson.sinks.versioned import VersionedTable
@@ -51,15 +52,14 @@ def publish_requests(spark: SparkSession, requests: DataFrame, client_factory, o
     return spark.read.parquet(output)
 
 
-def install_membership_job(spark: SparkSession, root: str, client_factory, start=DECEMBER[0],
+def install_membership_job(spark: SparkSession, root: str, client_factory=None, start=DECEMBER[0],
                            end=DECEMBER[1], as_of=AS_OF, error_rate: float = 0.01,
                            work: str | None = None, rate_per_second: float | None = 20000.0) -> DataFrame:
-    """Build the slice's filters, publish the members to the key-value store, report per key.
+    """Build the slice's filters, write them as a new store version, and report per key.
 
-    Steps: the slice is read with its time filter pushed into the scan; one filter per key is
-    written as a new store version; each key's members and longest TTL go to the key-value
-    store with retries; the call log is kept
-    and the write summary and the 17 outcome counters are written next to it.
+    With ``client_factory``, each key's members and longest lifetime are also published to a key-value
+    store with retries, and the call log, its write summary and the outcome counters are kept under
+    ``work``.  Without one, the outcomes that the load has in an empty store are kept there.
 
     Output per key: ``n_members`` (distinct apps) and ``expires_at`` (newest install,
     fraction dropped, plus the retention: as_of plus the key's longest remaining TTL).
@@ -68,18 +68,26 @@ def install_membership_job(spark: SparkSession, root: str, client_factory, start
     store = VersionedTable(spark, f"{work}/filters")
     rows = _load_rows(spark, root, start, end)
     store.write(mops.build_store(rows, error_rate, load_no=1))
-    requests = _per_key_requests(iops.store_write_requests(read_table(spark, root, INSTALLS), start, end, as_of))
-    calls = publish_requests(spark, requests, client_factory,
-                             f"{work}/calls", rate_per_second)
-    write_summary(request_results(calls)).write.parquet(f"{work}/reports/write_summary")
-    outcome_metrics(calls).write.parquet(f"{work}/reports/outcome_metrics")
+    if client_factory is None:
+        mops.outcome_totals(_outcomes(rows, as_of)).write.parquet(f"{work}/reports/outcome_totals")
+    else:
+        requests = _per_key_requests(iops.store_write_requests(read_table(spark, root, INSTALLS), start, end, as_of))
+        calls = publish_requests(spark, requests, client_factory, f"{work}/calls", rate_per_second)
+        write_summary(request_results(calls)).write.parquet(f"{work}/reports/write_summary")
+        outcome_metrics(calls).write.parquet(f"{work}/reports/outcome_metrics")
     return mops.store_summary(store.read()).select("key", "n_members", "expires_at")
 
 
-def keyed_store_sink(spark: SparkSession, root: str, client_factory, start=DECEMBER[0], end=DECEMBER[1],
+def keyed_store_sink(spark: SparkSession, root: str, client_factory=None, start=DECEMBER[0], end=DECEMBER[1],
                      as_of=AS_OF, work: str | None = None,
                      rate_per_second: float | None = 20000.0) -> DataFrame:
-    """Write every install row of the slice to the store, one request per row; per-row results."""
+    """Write every install row of the slice to a store, one request per row; per-row results.
+
+    Without ``client_factory``, nothing is sent: each row gets the reply of an empty store that takes the
+    rows in the order in which they were received.
+    """
+    if client_factory is None:
+        return insert_outcomes(spark, root, start, end, as_of)
     work = work or new_run_dir(spark, "keyed_store_sink")
     rows = iops.key_and_ttl(iops.time_range_filter(read_table(spark, root, INSTALLS), start, end), as_of)
     requests = rows.select(F.xxhash64("postback_id", F.monotonically_increasing_id()).alias("request_id"),
@@ -89,16 +97,23 @@ def keyed_store_sink(spark: SparkSession, root: str, client_factory, start=DECEM
     return request_results(calls)
 
 
-def membership_store_publish_job(spark: SparkSession, root: str, client_factory, start=DECEMBER[0],
+def membership_store_publish_job(spark: SparkSession, root: str, client_factory=None, start=DECEMBER[0],
                                  end=DECEMBER[1], as_of=AS_OF, work: str | None = None,
                                  rate_per_second: float | None = 20000.0) -> DataFrame:
     """Publish one combined request per key (members and longest lifetime); per-key outcomes.
 
-    Output: the request's key, members and TTL, the number of attempts, whether it
-    succeeded, and the store's reply fields (``reserve``, ``inserted``, ``ttl_set``).
+    Output: the request's key, members and TTL, and the store's reply (``reserve``, ``inserted``,
+    ``ttl_set``).  With ``client_factory`` also the number of attempts, whether the request succeeded,
+    its duration and last error.  Without one, nothing is sent, and the replies are those of an empty
+    store, summed over the key's rows.
     """
-    work = work or new_run_dir(spark, "membership_store_publish_job")
     requests = _per_key_requests(iops.store_write_requests(read_table(spark, root, INSTALLS), start, end, as_of))
+    if client_factory is None:
+        replies = _outcomes(_load_rows(spark, root, start, end), as_of).groupBy("key").agg(
+            F.max("reserve").alias("reserve"), F.sum("inserted").alias("inserted"), F.max("ttl_set").alias("ttl_set"))
+        return requests.join(replies, "key").select(
+            "request_id", "key", "members", "ttl_seconds", "reserve", "inserted", "ttl_set")
+    work = work or new_run_dir(spark, "membership_store_publish_job")
     calls = publish_requests(spark, requests, client_factory,
                              f"{work}/calls", rate_per_second)
     results = request_results(calls)
@@ -202,3 +217,19 @@ def membership_filter_sizes(spark: SparkSession, root: str, start=DECEMBER[0], e
                             error_rate: float = 0.01) -> DataFrame:
     """Per key and filter layer of a slice: members, shards, bits, hashes, expected false-positive rate."""
     return filter_sizes(mops.build_store(_load_rows(spark, root, start, end), error_rate))
+
+
+def app_audience_overlap(spark: SparkSession, root: str, as_of=AS_OF, top: int = 10) -> DataFrame:
+    """Per app: the other apps found on most of the same live device keys."""
+    return audience_overlap(iops.exact_memberships(read_table(spark, root, INSTALLS), as_of), top)
+
+
+def app_reach_estimate(spark: SparkSession, root: str, as_of=AS_OF, error_rate: float = 0.01) -> DataFrame:
+    """Per advertised app: how many live device keys probably hold it, by their filters alone."""
+    work_dir(spark)
+    rows = iops.keyed_rows(read_table(spark, root, INSTALLS)).where(F.col("timestamp") <= instant(as_of))
+    live = mops.build_store(rows, error_rate).where(F.col("expires_at") > instant(as_of))
+    apps = read_table(spark, root, "advertiser_apps")
+    reach = member_reach(live, apps.select(F.col("app_store_id").alias("member")))
+    return apps.join(reach, F.col("app_store_id") == F.col("member")).select(
+        "app_store_id", "app_name", "n_keys", "expected_false_share")

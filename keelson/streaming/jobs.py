@@ -13,7 +13,7 @@ All jobs
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +21,21 @@ from pyspark.sql import functions as F
 
 from keelson.functions.payload import decode_utf8
 from keelson.operators.log import classify_payloads
-from keelson.operators.upsert import latest_from_log, upsert_latest, with_order
+from keelson.operators.statuses import STATUS_SCHEMA, status_changes
+from keelson.operators.upsert import ORDER_TYPE, latest_from_log, with_order
 from keelson.sinks.batch_folder import BatchFolderSink
 from keelson.sinks.dbapi import UpsertTable, upsert
+from keelson.sinks.keyed_table import KeyedTable
 from keelson.sinks.ledger import OffsetLedger
-from keelson.sinks.versioned import VersionedTable
-from keelson.sources.log import LogSource, check_retention, kafka_starting_offsets, read_log, read_log_stream
+from keelson.sources.log import (
+    LogSource,
+    kafka_starting_offsets,
+    log_starts,
+    lost_positions,
+    low_water_marks,
+    read_log,
+    read_log_stream,
+)
 from keelson.sources.tables import join_small
 from keelson.streaming.reliable import ReliableBatch
 
@@ -52,15 +61,23 @@ class StreamSettings:
 
 
 class DataLossError(RuntimeError):
-    """Saved positions point at records that are no longer in the log."""
+    """Saved positions point at records that are no longer in the log; ``partitions`` lists them."""
+
+    def __init__(self, group: str, partitions: list[tuple[str, int, int, int]]):
+        super().__init__(f"group {group}: records are deleted: " + ", ".join(
+            f"{topic}/{partition} from {position} to {mark - 1}"
+            for topic, partition, position, mark in partitions))
+        self.partitions = partitions
 
 
 def _check_data_loss(spark: SparkSession, settings: StreamSettings, ledger: OffsetLedger, group: str) -> None:
-    positions = ledger.positions(group)
-    lost = check_retention(read_log(spark, settings.source, settings.topics), positions).collect()
+    marks = low_water_marks(spark, settings.source)
+    if marks is None:
+        marks = log_starts(read_log(spark, settings.source, settings.topics))
+    positions = ledger.positions(group).where(F.col("topic").isin(*settings.topics))
+    lost = lost_positions(positions, marks).select("topic", "partition", "next_offset", "low_water").collect()
     if lost:
-        raise DataLossError(f"group {group}: positions below the log start: "
-                            + ", ".join(f"{r.topic}/{r.partition} at {r.next_offset} < {r.log_start}" for r in lost))
+        raise DataLossError(group, sorted(map(tuple, lost)))
 
 
 def group_starts(spark: SparkSession, settings: StreamSettings, ledger: OffsetLedger,
@@ -175,21 +192,40 @@ def log_archive_job(spark: SparkSession, settings: StreamSettings, ledger: Offse
     return read_archive(spark, archive_root, ledger, group)
 
 
+def archive_every_group(spark: SparkSession, settings: StreamSettings, ledger: OffsetLedger,
+                        archive_root: str) -> DataFrame:
+    """Resume every group of the ledger and archive its unread records into a folder per group.
+
+    Each group follows the topics that it has committed.  A group whose next records are deleted is
+    stopped before it writes or commits anything; the others go on.  One row per group: ``status``
+    (``archived`` or ``stopped``), ``lost_partitions``, and ``archived_records`` in its folder.
+    """
+    topics: dict[str, list[str]] = {}
+    for row in ledger.read().select("group_id", "topic").distinct().orderBy("group_id", "topic").collect():
+        topics.setdefault(row.group_id, []).append(row.topic)
+    report = []
+    for group, own in topics.items():
+        followed = replace(settings, topics=own, checkpoint=f"{settings.checkpoint}/{group}")
+        try:
+            archive = log_archive_job(spark, followed, ledger, f"{archive_root}/{group}", group)
+            report.append((group, "archived", 0, archive.count()))
+        except DataLossError as loss:
+            report.append((group, "stopped", len(loss.partitions), 0))
+    return spark.createDataFrame(
+        report, "group_id string, status string, lost_partitions bigint, archived_records bigint")
+
+
 # -- upsert ---------------------------------------------------------------------------------
 
-def upsert_writer(table: VersionedTable, initial: DataFrame | None = None):
-    """Merge each batch's newest count per user into the next version of ``table``.
+def follower_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The table of follower counts: one row per user id."""
+    return KeyedTable(spark, root, "id", "follower_cnt int", ORDER_TYPE)
 
-    While the table has no version yet, the first batch merges into ``initial``.
-    """
+
+def upsert_writer(table: KeyedTable):
+    """Merge each batch's newest count per user into ``table``, rewriting only their buckets."""
     def write(batch: DataFrame, commit_seq: int) -> None:
-        if table.version() is None:
-            if initial is None:
-                raise ValueError("the target table is empty and no initial contents were given")
-            current = with_order(initial)
-        else:
-            current = table.read()
-        table.write(upsert_latest(current, latest_from_log(batch)), version=commit_seq)
+        table.merge(latest_from_log(batch))
     return write
 
 
@@ -218,11 +254,35 @@ def follower_upsert_job(spark: SparkSession, settings: StreamSettings, ledger: O
     ``initial`` seeds an empty table (for example the current contents of the target); a
     table that already has a version is used as it is.
     """
-    table = VersionedTable(spark, table_root)
-    if table.version() is None and initial is None:
-        raise ValueError("the target table is empty and no initial contents were given")
-    run_reliable_stream(spark, settings, ledger, group, upsert_writer(table, initial))
-    return table.read() if table.version() is not None else with_order(initial)
+    table = follower_table(spark, table_root)
+    if table.version() is None:
+        if initial is None:
+            raise ValueError("the target table is empty and no initial contents were given")
+        table.merge(with_order(initial))
+    run_reliable_stream(spark, settings, ledger, group, upsert_writer(table))
+    return table.read()
+
+
+# -- statuses -------------------------------------------------------------------------------
+
+def status_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The table of statuses: one row per status id that no delete notice has named."""
+    return KeyedTable(spark, root, "id", STATUS_SCHEMA, ORDER_TYPE)
+
+
+def status_table_job(spark: SparkSession, settings: StreamSettings, ledger: OffsetLedger,
+                     table_root: str, group: str = "status-table") -> DataFrame:
+    """Stream statuses into a typed table, and delete each one that a delete notice names.
+
+    A notice is kept as a marker by status id, so it also removes a status that arrives after it.
+    """
+    table = status_table(spark, table_root)
+
+    def write(batch: DataFrame, commit_seq: int) -> None:
+        table.merge(status_changes(batch))
+
+    run_reliable_stream(spark, settings, ledger, group, write)
+    return table.read().drop("ord")
 
 
 def upsert_lag(table: DataFrame, ledger: OffsetLedger, group: str) -> DataFrame:
