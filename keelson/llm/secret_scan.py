@@ -9,6 +9,7 @@ SHA-256 digests, written in hexadecimal and base 64, are random.  Everything run
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,9 @@ SAMPLE_DOCUMENTS = 5_000
 LEAST_RATIO = 16.0
 UNSEEN = 0.5
 
+#: Places are summed in blocks of this many matches, so that a text may hold very many.
+SUMMED = 256
+
 #: Characters have codes below this.
 CODES = 128
 
@@ -86,20 +90,39 @@ def train_ratios(samples: DataFrame) -> list[float]:
     return ratios
 
 
-def _spans(kind: str, hits: str, gaps: str, wanted) -> Column:
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, also where ``use`` reads it for every match."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _sum(values: Column, first: Column, number: Column) -> Column:
+    return F.aggregate(F.slice(values, first, number), F.lit(0), lambda a, b: a + b)
+
+
+def _spans(kind: str, hits: str, gaps: str, wanted: Callable[[Column, Column], Column]) -> Column:
     """Spans of the matches ``hits`` that are ``wanted``, where ``gaps`` is the text between them."""
     rank = [*FORMATS, "random"].index(kind)
     chosen = F.filter(F.transform(hits, lambda hit, n: F.struct(
         n.alias("n"), F.length(hit).alias("length"), wanted(hit, n).alias("wanted"))),
         lambda match: match["wanted"])
-    advance = F.zip_with(hits, gaps, lambda hit, gap: F.coalesce(F.length(hit), F.lit(0))
-                         + F.length(gap))
-
-    def span(match: Column) -> Column:
-        end = F.aggregate(F.slice(advance, F.lit(1), match["n"] + 1), F.lit(0), lambda a, b: a + b)
-        return F.struct((end - match["length"]).alias("start"), F.lit(rank).alias("rank"),
-                        end.alias("end"), F.lit(kind).alias("kind"))
-    return F.transform(chosen, span)
+    advances = F.zip_with(hits, gaps, lambda hit, gap: F.coalesce(F.length(hit), F.lit(0))
+                          + F.length(gap))
+
+    def located(advance: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(advance) / SUMMED).cast("int")),
+                             lambda n: _sum(advance, n * SUMMED + 1, F.lit(SUMMED)))
+
+        def spans(block: Column) -> Column:
+            def span(match: Column) -> Column:
+                # A match ends after all blocks of advances before its own, and those up to it.
+                full = F.floor((match["n"] + 1) / SUMMED).cast("int")
+                end = (_sum(block, F.lit(1), full)
+                       + _sum(advance, full * SUMMED + 1, match["n"] + 1 - full * SUMMED))
+                return F.struct((end - match["length"]).alias("start"), F.lit(rank).alias("rank"),
+                                end.alias("end"), F.lit(kind).alias("kind"))
+            return F.transform(chosen, span)
+        return _with_value(blocks, spans)
+    return _with_value(advances, located)
 
 
 def _matches(docs: DataFrame, kind: str, pattern: str) -> DataFrame:
@@ -124,7 +147,6 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
         rows = _matches(rows, kind, pattern)
     values = F.when(F.size("assign_hits") > 0,
                     F.regexp_extract_all("text", F.lit(FORMATS["assign"]), F.lit(2)))
-    rows = rows.withColumn("values", values)
     # A constant text becomes one constant array, which spares a join with the table.
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
 
@@ -132,9 +154,10 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
         ratio = F.aggregate(_pairs(token), F.lit(0.0), lambda a, pair: a + F.get(table, pair))
         return ratio >= LEAST_RATIO
 
-    wanted = {"assign": lambda hit, n: F.length(F.get("values", n)) >= LEAST_VALUE,
-              "access": lambda hit, n: F.lit(True), "hex": lambda hit, n: F.lit(True)}
-    base = F.concat(*[_spans(kind, f"{kind}_hits", f"{kind}_gaps", wanted[kind]) for kind in FORMATS])
+    assigned = _with_value(values, lambda value: _spans(
+        "assign", "assign_hits", "assign_gaps", lambda hit, n: F.length(F.get(value, n)) >= LEAST_VALUE))
+    base = F.concat(assigned, *[_spans(kind, f"{kind}_hits", f"{kind}_gaps", lambda hit, n: F.lit(True))
+                                for kind in FORMATS if kind != "assign"])
     rows = rows.select("id", F.array_sort(base).alias("base"),
                        _spans("random", "random_hits", "random_gaps", is_random).alias("random"))
     free = F.filter("random", lambda new: ~F.exists(
