@@ -33,9 +33,10 @@ def build_store(rows: DataFrame, error_rate: float = 0.01, load_no: int = 1,
                          F.lit(load_no).cast("int").alias("created_in"))
 
 
-def merge_store(store: DataFrame, rows: DataFrame, as_of, error_rate: float = 0.01,
-                load_no: int = 2, retention: int = RETENTION_SECONDS) -> DataFrame:
-    """Add a later load to an existing store without rebuilding any filter.
+def merge_layers(store: DataFrame, rows: DataFrame, as_of, error_rate: float = 0.01, load_no: int = 2,
+                 retention: int = RETENTION_SECONDS) -> tuple[DataFrame, DataFrame]:
+    """What a later load adds to a store: new filter layers, and the ``expires_at`` and ``created_in`` of all
+    live keys.
 
     Keys expired at ``as_of`` are dropped first.  Members that a key's filters already
     (probably) hold are skipped; the rest form one new layer per key.  Expiry only ever
@@ -49,13 +50,20 @@ def merge_store(store: DataFrame, rows: DataFrame, as_of, error_rate: float = 0.
     probed = probe(pairs.select("key", "member"), live)
     fresh = probed.where(~F.col("maybe_present")).join(old_keys, "key", "left").select(
         "key", "member", (F.coalesce(F.col("_top"), F.lit(-1)) + 1).cast("int").alias("layer"))
-    added = build_layers(fresh, error_rate)
     new_exp = pairs.groupBy("key").agg(
         F.timestamp_seconds(F.max("last_s") + F.lit(retention)).alias("_new_exp"))
     info = old_keys.join(new_exp, "key", "full").select(
         "key", F.greatest("_old_exp", "_new_exp").alias("expires_at"),
         F.coalesce(F.col("_created"), F.lit(load_no)).cast("int").alias("created_in"))
-    filters = live.select(*FILTER_COLUMNS).unionByName(added.select(*FILTER_COLUMNS))
+    return build_layers(fresh, error_rate).select(*FILTER_COLUMNS), info
+
+
+def merge_store(store: DataFrame, rows: DataFrame, as_of, error_rate: float = 0.01,
+                load_no: int = 2, retention: int = RETENTION_SECONDS) -> DataFrame:
+    """The whole store after a later load; see :func:`merge_layers`."""
+    added, info = merge_layers(store, rows, as_of, error_rate, load_no, retention)
+    live = store.where(F.col("expires_at") > instant(as_of))
+    filters = live.select(*FILTER_COLUMNS).unionByName(added)
     return filters.join(info, "key").select(*FILTER_COLUMNS, "expires_at", "created_in")
 
 

@@ -1,9 +1,9 @@
 """Membership-set jobs over the install table.
 
 A *load* takes the install rows of a time slice (both ids not null; empty strings count) and
-adds each row's app to its device key's set.  The store of filters is a
-:class:`~keelson.sinks.versioned.VersionedTable`: every load writes a new version, so a reader
-of the previous version is never disturbed and a failed load leaves the store as it was.
+adds each row's app to its device key's set.  Loads that follow each other go to a
+:class:`~keelson.sinks.filter_store.FilterStore`, where each only adds files: a reader is never
+disturbed, and a failed load leaves the store as it was.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from keelson.operators.bloom import filter_sizes
 from keelson.operators import membership as mops
 from keelson.session import new_run_dir, work_dir
 from keelson.operators.store_calls import outcome_metrics, request_results, with_reply_status, write_summary
+from keelson.sinks.filter_store import FilterStore
 from keelson.sinks.store import publish
 from keelson.sinks.versioned import VersionedTable
 from keelson.sources.tables import read_table
@@ -135,11 +136,11 @@ def install_membership_reload_job(spark: SparkSession, root: str, first=NOVEMBER
     ``n_members`` counts distinct members over both loads exactly (from the loaded rows);
     ``expires_at`` and ``created_in`` come from the store.
     """
-    store = VersionedTable(spark, store_dir or new_run_dir(spark, "membership_store"))
+    store = FilterStore(spark, store_dir or new_run_dir(spark, "membership_store"))
     rows1 = _load_rows(spark, root, *first)
     rows2 = _load_rows(spark, root, *second)
-    store.write(mops.build_store(rows1, error_rate, load_no=1))
-    store.write(mops.merge_store(store.read(), rows2, as_of, error_rate, load_no=2))
+    store.load(rows1, as_of, error_rate)
+    store.load(rows2, as_of, error_rate)
     members = rows1.select("key", "member").unionByName(rows2.select("key", "member")).distinct() \
         .groupBy("key").agg(F.count(F.lit(1)).alias("n_members"))
     current = mops.store_keys(store.read())
@@ -165,11 +166,11 @@ def probe_memberships(spark: SparkSession, root: str, start=DECEMBER[0], end=DEC
 def merge_membership_slices(spark: SparkSession, root: str, first=NOVEMBER, second=DECEMBER,
                             as_of=AS_OF, error_rate: float = 0.01, store_dir: str | None = None) -> DataFrame:
     """Probe every candidate pair after loading ``first`` then merging ``second``."""
-    store = VersionedTable(spark, store_dir or new_run_dir(spark, "membership_store"))
+    store = FilterStore(spark, store_dir or new_run_dir(spark, "membership_store"))
     rows1 = _load_rows(spark, root, *first)
     rows2 = _load_rows(spark, root, *second)
-    store.write(mops.build_store(rows1, error_rate, load_no=1))
-    store.write(mops.merge_store(store.read(), rows2, as_of, error_rate, load_no=2))
+    store.load(rows1, as_of, error_rate)
+    store.load(rows2, as_of, error_rate)
     truth = rows1.select("key", "member").unionByName(rows2.select("key", "member")).distinct() \
         .withColumn("in_loads", F.lit(True))
     probed = mops.probe_candidates(_candidates(spark, root), store.read(), as_of)

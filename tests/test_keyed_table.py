@@ -10,14 +10,18 @@ import itertools
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from keelson.operators import offsets as offs
 from keelson.operators.statuses import status_changes
 from keelson.plans import log
+from keelson.operators.bloom import probe
+from keelson.sinks.filter_store import LAYER_SCHEMA, FilterStore
 from keelson.sinks.keyed_table import KeyedTable
 from keelson.sinks.ledger import OffsetLedger
 from keelson.sources.log import LOG_SCHEMA, LogSource, record_deletion
 from keelson.streaming import jobs
+from keelson.streaming.reliable import _without_copies
 
 T0 = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)
 UPDATES = "id bigint, follower_cnt int, ord bigint, deleted boolean"
@@ -128,3 +132,33 @@ def test_overlapping_backfills_archive_records_once(spark, sf0001, tmp_path, end
     both = log.log_archive_backfill(spark, sf0001, start="2025-12-01", end=end, work=work).count()
     longest = max(end, "2025-12-08")
     assert both == log.log_archive_backfill(spark, sf0001, start="2025-12-01", end=longest).count()
+
+
+def test_a_second_load_adds_only_its_new_filters(spark, tmp_path):
+    """A key that expires and returns starts afresh."""
+    store = FilterStore(spark, str(tmp_path / "store"))
+    day = dt.timedelta(days=1)
+
+    def rows(*members):
+        return spark.createDataFrame([(k, m, T0 + d * day) for k, m, d in members],
+                                     "key string, member string, timestamp timestamp")
+
+    store.load(rows(("a", "x", 0), ("b", "x", 0), ("gone", "x", -400)), T0)
+    files = {f for f in (tmp_path / "store" / "layers").rglob("*.parquet")}
+    store.load(rows(("a", "x", 5), ("a", "y", 1), ("gone", "y", 1)), T0)
+    assert files <= {f for f in (tmp_path / "store" / "layers").rglob("*.parquet")}
+    layers = {(r.key, r.layer, r.created_in) for r in store.read().collect()}
+    assert layers == {("a", 0, 1), ("a", 1, 1), ("b", 0, 1), ("gone", 0, 2)}
+    candidates = spark.createDataFrame([("a", "x"), ("a", "y"), ("gone", "y")], "key string, member string")
+    assert probe(candidates, store.read(), T0).where("maybe_present").count() == 3
+    second = store.layers.read(LAYER_SCHEMA, with_batch=True).where("commit_seq = 2")
+    assert sorted(r.key for r in second.collect()) == ["a", "gone"]
+
+
+def test_copies_are_found_without_moving_payloads(spark):
+    records = spark.createDataFrame([record(spark, n // 2, "{}") for n in range(10)], LOG_SCHEMA)
+    numbered = records.withColumn("_row", F.monotonically_increasing_id()).persist()
+    single = _without_copies(numbered)
+    assert sorted(r.offset for r in single.collect()) == list(range(5))
+    plan = single._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
