@@ -238,9 +238,10 @@ def upsert_latest(spark: SparkSession, root: str, table_dir: str | None = None)
     older ones, never replaces a newer value.
     """
     table = follower_table(spark, table_dir or new_run_dir(spark, "follower_table"))
+    rows = ups.latest_from_log(_log(spark, root)).select("id", "follower_cnt", "ord")
     if table.version() is None:
-        table.merge(ups.with_order(read_table(spark, root, TARGET)))
-    table.merge(ups.latest_from_log(_log(spark, root)))
+        rows = rows.unionByName(ups.with_order(read_table(spark, root, TARGET)))
+    table.merge(rows)
     return table.read().select("id", "follower_cnt")
 
 

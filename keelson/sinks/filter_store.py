@@ -48,6 +48,11 @@ class FilterStore:
             written = self.layers.read(f"{LAYER_SCHEMA}, expires_at timestamp")
             info = store_keys(written.withColumn("created_in", F.lit(number)))
         else:
-            added, info = merge_layers(self.read(), rows, as_of, error_rate, number)
+            # The filters are probed and also give the keys, so they are read from the files once.
+            held = self.read().persist()
+            added, info = merge_layers(held, rows, as_of, error_rate, number)
             self.layers.write(added, number)
+            self.keys.write(info.select("key", "expires_at", "created_in"), number)
+            held.unpersist()
+            return number
         return self.keys.write(info.select("key", "expires_at", "created_in"), number)
