@@ -165,8 +165,8 @@ def normalize_country_codes(installs: DataFrame, codes: DataFrame, country: str
         "_alpha3", "_alpha2")
 
 
-def clean_install_postbacks(installs: DataFrame, codes: DataFrame, click_zone: str = "+09:00") -> DataFrame:
-    """One clean row per postback id, with parsed times and normalised country and platform.
+def first_postbacks(installs: DataFrame) -> DataFrame:
+    """One row per postback id.
 
     Re-sent and repeated rows collapse to the earliest ``received_at``; remaining ties go to
     the least row by its other columns, nulls first.  The choice is a partial ``min`` over a
@@ -174,9 +174,34 @@ def clean_install_postbacks(installs: DataFrame, codes: DataFrame, click_zone: s
     """
     order = ["received_at", TS, DEV, APP, "install_time_text", "click_time_local", "country",
              "platform", "publisher_id"]
-    chosen = installs.groupBy("postback_id").agg(F.min(F.struct(*order)).alias("_r")).select(
+    return installs.groupBy("postback_id").agg(F.min(F.struct(*order)).alias("_r")).select(
         "postback_id", "_r.*")
-    with_codes = normalize_country_codes(chosen, codes)
+
+
+def publisher_credit(installs: DataFrame) -> DataFrame:
+    """Per UTC day, app and publisher: installs, devices, and installs that were a device's first of the app.
+
+    Organic installs have a null publisher.  Rows are counted per device, app, day and publisher before
+    the first install of each pair is sought, so a device id that many phones share is spread by
+    its apps and brings few rows to each.
+    """
+    rows = require_keys(first_postbacks(installs), (DEV, APP, TS))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(TS) / 86400).cast("int")).alias("install_date")
+    group = ["install_date", APP, "publisher_id"]
+    counted = rows.select(DEV, APP, "publisher_id", day, F.struct(TS, "postback_id").alias("_at")).groupBy(
+        DEV, *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
+    is_new = F.col("_first") == F.min("_first").over(Window.partitionBy(DEV, APP))
+    return counted.withColumn("_new", is_new).groupBy(*group).agg(
+        F.sum("_n").alias("n_installs"), F.count_if("_new").alias("n_new_installs"),
+        F.count(F.lit(1)).alias("n_devices"))
+
+
+def clean_install_postbacks(installs: DataFrame, codes: DataFrame, click_zone: str = "+09:00") -> DataFrame:
+    """One clean row per postback id, with parsed times and normalised country and platform.
+
+    See :func:`first_postbacks` for the row that is taken.
+    """
+    with_codes = normalize_country_codes(first_postbacks(installs), codes)
     platform = F.lower(F.regexp_replace(F.col("platform"), r"^\s+|\s+$", ""))
     return with_codes.select(
         "postback_id", DEV, APP, TS,

@@ -182,6 +182,46 @@ def consumer_lag(ledger: DataFrame, records: DataFrame) -> DataFrame:
         F.when(has_pos, F.coalesce(F.col("_unread"), F.lit(0))).cast("bigint").alias("unread"))
 
 
+def skipped_ranges(ledger: DataFrame, group: str) -> DataFrame:
+    """Offsets that a group passed without committing them: ``topic, partition, from_offset, next_offset``.
+
+    They lie between the least offset that the group ever committed in a partition and its saved
+    position, outside every committed range.  Ranges from before a reset count as committed.
+    """
+    positions = group_positions(ledger, group).withColumnRenamed("next_offset", "position")
+    committed = (ledger.where((F.col("group_id") == group) & F.col("from_offset").isNotNull()
+                              & F.col("next_offset").isNotNull())
+                 .join(positions, PARTITION).where(F.col("from_offset") < F.col("position"))
+                 .select(*PARTITION, "from_offset", "next_offset"))
+    # The position ends the last skipped range, as the start of a commit ends those before it.
+    ends = positions.select(*PARTITION, F.col("position").alias("from_offset"),
+                            F.lit(None).cast("bigint").alias("next_offset"))
+    earlier = Window.partitionBy(*PARTITION).orderBy("from_offset").rowsBetween(Window.unboundedPreceding, -1)
+    return (committed.unionByName(ends)
+            .select(*PARTITION, F.max("next_offset").over(earlier).alias("_reached"), "from_offset")
+            .where(F.col("_reached") < F.col("from_offset"))
+            .select(*PARTITION, F.col("_reached").alias("from_offset"), F.col("from_offset").alias("next_offset")))
+
+
+def in_ranges(records: DataFrame, ranges: DataFrame, span: int = 10_000) -> DataFrame:
+    """Records whose offset lies in one of ``ranges`` (``topic, partition, from_offset, next_offset``).
+
+    Ranges are cut at multiples of ``span``, so a record meets only those near it and a large
+    partition is spread over many tasks.
+    """
+    def block(offset):
+        return F.floor(offset / span)
+
+    pieces = ranges.select(
+        F.col("topic").alias("_t"), F.col("partition").alias("_p"), F.col("from_offset").alias("_from"),
+        F.col("next_offset").alias("_next"),
+        F.explode(F.sequence(block(F.col("from_offset")), block(F.col("next_offset") - 1))).alias("_block"))
+    inside = ((F.col("topic") == F.col("_t")) & (F.col("partition") == F.col("_p"))
+              & (block(F.col("offset")) == F.col("_block"))
+              & (F.col("offset") >= F.col("_from")) & (F.col("offset") < F.col("_next")))
+    return join_small(records, pieces, inside, "left_semi")
+
+
 def ledger_audit(ledger: DataFrame) -> DataFrame:
     """Replay every group's commit history and report gaps, overlaps and missing partitions.
 

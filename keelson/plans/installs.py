@@ -124,10 +124,15 @@ __all__ = [
     "normalize_country_codes", "event_age_seconds", "key_and_ttl", "late_install_reload",
     "hot_device_keys", "store_write_requests", "require_keys", "time_range_filter",
     "warehouse_slice_scan", "key_expiry", "exact_device_memberships", "clean_install_postbacks",
-    "install_arrival_delay",
+    "install_arrival_delay", "publisher_credit_report",
 ]
 
 
 def install_arrival_delay(spark: SparkSession, root: str) -> DataFrame:
     """Per install day: rows, rows arriving over an hour late, and delay percentiles."""
     return ops.arrival_delay(_installs(spark, root))
+
+
+def publisher_credit_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, app and publisher: installs, first installs to pay for, and devices."""
+    return ops.publisher_credit(_installs(spark, root))

@@ -21,7 +21,7 @@ from keelson.session import new_run_dir, work_dir
 from keelson.sinks.dbapi import UpsertTable, create_table, read_table_parallel, upsert
 from keelson.sinks.ledger import OffsetLedger
 from keelson.sinks.versioned import VersionedTable
-from keelson.streaming.jobs import archive_rows, archive_sink, follower_table, read_archive
+from keelson.streaming.jobs import archive_rows, archive_sink, follower_table, read_archive, repair_archive
 from keelson.sources.tables import join_small, read_table
 
 LOG, LEDGER, TARGET = "log_records", "offset_commits", "follower_counts"
@@ -275,6 +275,16 @@ def log_archive_backfill(spark: SparkSession, root: str, group: str = "archive-b
     return read_archive(spark, f"{work}/archive", ledger, group).select("topic", "value")
 
 
+def archive_gap_repair_job(spark: SparkSession, root: str, group: str = "archiver",
+                           work: str | None = None) -> DataFrame:
+    """Archive, late, every record that a group's commits skipped, so that its archive has no holes."""
+    work_dir(spark)
+    work = work or new_run_dir(spark, "archive_gap_repair_job")
+    ledger = _working_ledger(spark, root, f"{work}/ledger", "archive_gap_repair_job")
+    return repair_archive(_log(spark, root), f"{work}/archive", ledger, group).select(
+        "topic", "partition", "offset", "value")
+
+
 # -- relational upsert ------------------------------------------------------------------------
 
 FOLLOWER_TABLE = UpsertTable(

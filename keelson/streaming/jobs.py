@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.payload import decode_utf8
-from keelson.operators.log import classify_payloads
+from keelson.operators.log import RECORD_ID, classify_payloads
+from keelson.operators.offsets import in_ranges, skipped_ranges
 from keelson.operators.statuses import STATUS_SCHEMA, status_changes
 from keelson.operators.upsert import ORDER_TYPE, latest_from_log, with_order
 from keelson.sinks.batch_folder import BatchFolderSink
@@ -192,6 +193,38 @@ def log_archive_job(spark: SparkSession, settings: StreamSettings, ledger: Offse
     return read_archive(spark, archive_root, ledger, group)
 
 
+def compact_archive(spark: SparkSession, archive_root: str, ledger: OffsetLedger, group: str) -> DataFrame:
+    """Merge the small files of a group's archive; the archive job may go on writing meanwhile.
+
+    One row per topic: ``n_records`` and ``n_chars`` (code points of all values) as read back from the
+    archive, and ``files_before`` and ``files_after``.
+    """
+    sink, last = archive_sink(spark, archive_root), ledger.last_commit_seq(group)
+    # Counted now: in one plan, Spark takes two listings of a folder for the same and reads only one.
+    before = sink.file_counts(ARCHIVE_SCHEMA, last).withColumnRenamed("n_files", "files_before").checkpoint()
+    sink.merge(ARCHIVE_SCHEMA, last)
+    after = sink.file_counts(ARCHIVE_SCHEMA, last).withColumnRenamed("n_files", "files_after")
+    held = sink.read(ARCHIVE_SCHEMA, last).groupBy("topic").agg(
+        F.count(F.lit(1)).alias("n_records"), F.coalesce(F.sum(F.length("value")), F.lit(0)).alias("n_chars"))
+    return held.join(before, "topic").join(after, "topic")
+
+
+def repair_archive(log: DataFrame, archive_root: str, ledger: OffsetLedger, group: str) -> DataFrame:
+    """Archive the records of ``log`` that the group's commits skipped, and read them back.
+
+    Records that the archive already holds are not added again, and saved positions stay as they are.
+    """
+    spark = log.sparkSession
+    ranges = skipped_ranges(ledger.read(), group).checkpoint()
+    late = archive_rows(in_ranges(log, ranges).dropDuplicates(RECORD_ID))
+    held = in_ranges(read_archive(spark, archive_root, ledger, group).select(*RECORD_ID), ranges)
+    late = late.join(held, RECORD_ID, "left_anti").persist()
+    if not late.isEmpty():
+        archive_sink(spark, archive_root).add(late)
+    late.unpersist()
+    return in_ranges(read_archive(spark, archive_root, ledger, group), ranges)
+
+
 def archive_every_group(spark: SparkSession, settings: StreamSettings, ledger: OffsetLedger,
                         archive_root: str) -> DataFrame:
     """Resume every group of the ledger and archive its unread records into a folder per group.
