@@ -15,8 +15,8 @@ members per shard, with 5% slack when split) rounded up to whole 64-bit words, a
 rebuilding, with layer ``j`` given the error budget ``p / 2^(j+1)`` so that the compound
 false-positive rate stays below ``p`` (Almeida et al., "Scalable Bloom Filters", 2007).
 
-Building is distributed by ``(key, layer, shard, word)``: members are exploded into bit
-positions and OR-ed per word with a partial aggregation.  Probing joins candidates to their
+Building is distributed by ``(key, shard)``: members are exploded into bit positions and OR-ed
+per word, and one task holds at most a shard of a key.  Probing joins candidates to their
 key's layers, picks the shard from the member's hash, and tests the bits.
 """
 
@@ -90,9 +90,10 @@ def build_layers(pairs: DataFrame, error_rate: float = 0.01, shard_size: int = S
     sized = pairs.select("key", "member").join(sizes, "key")
     # Per-layer values ride along as grouping columns (they depend on the key only).
     keys = ["key", "layer", "shards", "n", "m", "k", *carry]
-    positions = sized.select(
-        *keys, member_shard(F.col("member"), F.col("shards")).alias("shard"),
-        F.explode(member_positions(F.col("member"), F.col("m"), F.col("k"))).alias("_pos"))
+    # Members move to their shard before they are hashed, so no task holds all members of a hot key.
+    sharded = sized.withColumn("shard", member_shard(F.col("member"), F.col("shards"))).repartition("key", "shard")
+    positions = sharded.select(
+        *keys, "shard", F.explode(member_positions(F.col("member"), F.col("m"), F.col("k"))).alias("_pos"))
     words = positions.groupBy(*keys, "shard", (F.col("_pos") / 64).cast("bigint").alias("_w")) \
         .agg(F.bit_or(_bit_mask(F.col("_pos") % 64)).alias("_bits"))
     per_shard_rows = words.groupBy(*keys, "shard").agg(

@@ -10,6 +10,9 @@ broadcast after a size check.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +24,8 @@ LEDGER_COLUMNS = ["group_id", "topic", "partition", "commit_seq", "from_offset",
 LEDGER_SCHEMA = ("group_id string, topic string, partition int, commit_seq bigint, "
                  "from_offset bigint, next_offset bigint, committed_at timestamp")
 PARTITION = ["topic", "partition"]
+#: Topics up to this number get a plain offset filter each when a group resumes.
+FILTERED_TOPICS = 500
 
 
 def batch_offset_ranges(records: DataFrame) -> DataFrame:
@@ -68,8 +73,13 @@ def resume_from_positions(records: DataFrame, positions: DataFrame) -> DataFrame
     """Records at or after their partition's saved position; unsaved partitions yield nothing.
 
     This is the table form of starting each partition at the group's position: a semi-join
-    on ``(topic, partition)`` with the offset condition, broadcasting the positions.
+    on ``(topic, partition)`` with the offset condition, broadcasting the positions.  Each topic's
+    least position is also a plain filter, with which the scan skips files that were read before.
     """
+    least = positions.groupBy("topic").agg(F.min("next_offset").alias("least")).limit(FILTERED_TOPICS + 1).collect()
+    if len(least) <= FILTERED_TOPICS:
+        unread = [(F.col("topic") == r.topic) & (F.col("offset") >= r.least) for r in least]
+        records = records.where(reduce(or_, unread, F.lit(False)))
     pos = positions.select(F.col("topic").alias("_t"), F.col("partition").alias("_p"),
                            F.col("next_offset").alias("_next"))
     cond = ((F.col("topic") == F.col("_t")) & (F.col("partition") == F.col("_p"))

@@ -245,6 +245,16 @@ def upsert_latest(spark: SparkSession, root: str, table_dir: str | None = None)
     return table.read().select("id", "follower_cnt")
 
 
+def keyed_table_rebucketing(spark: SparkSession, root: str, table_dir: str | None = None,
+                            buckets: int = 64) -> DataFrame:
+    """Merge the whole log into the target table, move the table to more buckets, and read it back."""
+    table_dir = table_dir or new_run_dir(spark, "keyed_table_rebucketing")
+    upsert_latest(spark, root, table_dir)
+    table = follower_table(spark, table_dir)
+    table.rebucket(buckets)
+    return table.read().select("id", "follower_cnt")
+
+
 def upsert_change_report(spark: SparkSession, root: str) -> DataFrame:
     """Per user in the log: old and new count and whether the upsert inserted, updated or kept it."""
     return ups.upsert_change_report(read_table(spark, root, TARGET), ups.latest_from_log(_log(spark, root)))
@@ -263,11 +273,13 @@ def log_archive_backfill(spark: SparkSession, root: str, group: str = "archive-b
     work_dir(spark)
     work = work or new_run_dir(spark, "log_archive_backfill")
     ledger = _working_ledger(spark, root, f"{work}/ledger", "log_archive_backfill")
-    log = _batch(spark, root, start, end).where(F.col("topic").isin(*topics))
+    # A row's place in its file tells copies apart, however often the files are read.
+    log = (_batch(spark, root, start, end).where(F.col("topic").isin(*topics))
+           .withColumn("_row", F.struct("_metadata.file_path", "_metadata.row_index")))
     if last := ledger.last_commit_seq(group):
         archived = read_archive(spark, f"{work}/archive", ledger, group).select(*logops.RECORD_ID)
         log = log.join(archived, logops.RECORD_ID, "left_anti")
-    records = log.dropDuplicates(logops.RECORD_ID)
+    records = logops.without_copies(log)
     ranges = offs.batch_offset_ranges(log).checkpoint()
     if not ranges.isEmpty():
         archive_sink(spark, f"{work}/archive").write(archive_rows(records), last + 1)

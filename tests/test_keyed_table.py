@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelson.operators import offsets as offs
+from keelson.operators.log import without_copies
 from keelson.operators.statuses import status_changes
 from keelson.plans import log
 from keelson.operators.bloom import probe
@@ -21,7 +22,6 @@ from keelson.sinks.keyed_table import KeyedTable
 from keelson.sinks.ledger import OffsetLedger
 from keelson.sources.log import LOG_SCHEMA, LogSource, record_deletion
 from keelson.streaming import jobs
-from keelson.streaming.reliable import _without_copies
 
 T0 = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)
 UPDATES = "id bigint, follower_cnt int, ord bigint, deleted boolean"
@@ -55,6 +55,43 @@ def test_order_and_repeats_of_writes_change_nothing(spark, tmp_path):
     assert users.merge(spark.createDataFrame([], UPDATES)) == []
 
 
+def test_a_table_moves_to_more_buckets_while_readers_go_on(spark, tmp_path):
+    users = table(spark, tmp_path, buckets=2)
+    assert users.rebucket(4) == 2
+    users.merge(spark.createDataFrame([(n, n, 1, False) for n in range(40)] + [(99, None, 5, True)], UPDATES))
+    reader = table(spark, tmp_path)
+    held = reader.read()
+    assert users.rebucket(2) == 2 and users.rebucket() == 2
+    assert users.rebucket(300) == 300
+    expected = {n: n for n in range(40)}
+    assert {r.id: r.follower_cnt for r in held.collect()} == expected
+    fresh = table(spark, tmp_path)
+    assert {r.id: r.follower_cnt for r in fresh.read().collect()} == expected
+    touched = fresh.merge(spark.createDataFrame([(7, -7, 2, False), (99, 1, 9, False), (500, 5, 1, False)], UPDATES))
+    assert len(touched) == 3
+    again = table(spark, tmp_path)
+    assert {r.id: r.follower_cnt for r in again.read().collect()} == expected | {7: -7, 500: 5}
+
+
+def test_resuming_skips_files_that_were_read_before(spark, tmp_path):
+    spark.createDataFrame([record(spark, n, "{}", n % 2) for n in range(10)], LOG_SCHEMA).write.parquet(str(tmp_path / "log"))
+    positions = spark.createDataFrame([("t", 0, 6), ("t", 1, 3), ("gone", 0, 1)],
+                                      "topic string, partition int, next_offset bigint")
+    found = offs.resume_from_positions(spark.read.parquet(str(tmp_path / "log")), positions)
+    assert sorted(r.offset for r in found.collect()) == [3, 5, 6, 7, 8, 9]
+    assert "GreaterThanOrEqual(offset,3)" in found._jdf.queryExecution().executedPlan().toString()
+    assert offs.resume_from_positions(found, positions.where("false")).count() == 0
+
+
+def test_backfill_archives_one_of_redelivered_copies(spark, sf0001, tmp_path):
+    """The log is written twice over, so each record has copies in other files."""
+    rows = spark.read.parquet(f"{sf0001}/log_records.parquet")
+    rows.write.parquet(str(tmp_path / "log_records.parquet"))
+    rows.write.mode("append").parquet(str(tmp_path / "log_records.parquet"))
+    spark.read.parquet(f"{sf0001}/offset_commits.parquet").write.parquet(str(tmp_path / "offset_commits.parquet"))
+    assert (log.log_archive_backfill(spark, str(tmp_path)).count() == log.log_archive_backfill(spark, sf0001).count())
+
+
 def record(spark, offset, payload, partition=0):
     value = payload if isinstance(payload, str) else json.dumps(payload)
     return None, value.encode(), "t", partition, offset, T0 + dt.timedelta(seconds=offset), 0
@@ -158,7 +195,7 @@ def test_a_second_load_adds_only_its_new_filters(spark, tmp_path):
 def test_copies_are_found_without_moving_payloads(spark):
     records = spark.createDataFrame([record(spark, n // 2, "{}") for n in range(10)], LOG_SCHEMA)
     numbered = records.withColumn("_row", F.monotonically_increasing_id()).persist()
-    single = _without_copies(numbered)
+    single = without_copies(numbered)
     assert sorted(r.offset for r in single.collect()) == list(range(5))
     plan = single._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
