@@ -6,18 +6,19 @@ line.  In shorter lines, and in scripts without spaces, a word is too much of a
 characters.  Lines of under ``LEAST_CHARS`` characters and few words are near to equal lines only.
 
 Every line emits the hash of each variant with one item left out.  Lines that share a variant at the
-same place differ in that item; a line that equals a variant of another lacks one item.  Each line is
-compared with the earliest line of each such group only, so very common lines give no more pairs than
-lines.
+same place differ in that item; a line that equals a variant of another lacks one item.  All lines of
+such a group are near each other, so groups stand for their pairs, and very common lines give no more
+rows than lines.
 
 Near lines also share their first or their second half, so only lines with a half in common with
-another line emit variants.  Of near lines, the earliest stays: the one with the smallest document id
-and line number.
+another line emit variants.  Lines are taken by document id and line number, and a line goes if it is near
+to an earlier one that stays.  A line that is near to dropped lines only therefore stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -197,10 +198,34 @@ def _verify(a: Column, b: Column) -> Column:
     return compare(a, b)
 
 
+def covered(members: DataFrame) -> DataFrame:
+    """Take items in order and drop each that shares a group with an earlier item that stays.
+
+    ``members`` has ``group`` and ``item``.  Returns the dropped items with ``keeper``, the earliest item that
+    drops them.  Each round settles the items that come first in all of their groups and those
+    that they drop, so the rounds grow with the longest chain of items that wait for each other.
+    """
+    rounds = []
+    while True:
+        firsts = (members.groupBy("group").agg(F.min("item").alias("first"), F.max("item").alias("last"))
+                  .where("first != last").drop("last"))
+        open_rows = members.join(firsts, "group").checkpoint()
+        stay = (open_rows.groupBy(F.col("item").alias("keeper"))
+                .agg(F.bool_and(F.col("item") == F.col("first")).alias("stays"))
+                .where("stays").select("keeper"))
+        dropped = (open_rows.where("item != first").join(stay, F.col("first") == F.col("keeper"))
+                   .groupBy("item").agg(F.min("keeper").alias("keeper")).checkpoint())
+        rounds.append(dropped)
+        if dropped.isEmpty():
+            return reduce(DataFrame.union, rounds)
+        settled = dropped.select("item").union(stay)
+        members = open_rows.select("group", "item").join(settled, "item", "left_anti")
+
+
 def near_lines(lines: DataFrame) -> DataFrame:
-    """For distinct lines (``whole``, ``place``, ``text``): those with an earlier near line.
+    """For distinct lines (``whole``, ``place``, ``text``): those that are near to an earlier line that stays.
 
-    Returns ``whole`` and ``earlier``, the ``whole`` of the earliest near line.
+    Returns ``whole`` and ``earlier``, the ``whole`` of the earliest such line.
     """
     item = F.struct("place", "whole")
     rows = (lines.select("whole", item.alias("item"), _line_variants(F.col("text")).alias("x"))
@@ -212,13 +237,13 @@ def near_lines(lines: DataFrame) -> DataFrame:
     replaced = (left_out.groupBy("variant", "word")
                 .agg(F.min("item").alias("first"), F.max("item").alias("last"))
                 .where("first != last")
-                .select(F.col("variant").alias("v"), F.col("word").alias("w"), "first"))
-    pairs = (left_out.join(replaced, (F.col("variant") == F.col("v")) & (F.col("word") == F.col("w")))
-             .select("item", F.col("first").alias("other")))
-    shorter = left_out.join(hashes, F.col("variant") == F.col("hash")).select("item", "short")
-    pairs = pairs.union(shorter).union(shorter.select("short", "item"))
-    best = (pairs.where(F.col("other") < F.col("item")).groupBy("item").agg(F.min("other").alias("other"))
-            .select(F.col("item.whole").alias("whole"), F.col("other.whole").alias("earlier")))
+                .select(F.col("variant").alias("v"), F.col("word").alias("w")))
+    same = (left_out.join(replaced, (F.col("variant") == F.col("v")) & (F.col("word") == F.col("w")))
+            .select(F.xxhash64("variant", "word").alias("group"), "item"))
+    shorter = (left_out.join(hashes, F.col("variant") == F.col("hash"))
+               .select(F.xxhash64("item", "short").alias("group"), F.explode(F.array("item", "short")).alias("item")))
+    best = covered(same.union(shorter).distinct().checkpoint()).select(
+        F.col("item.whole").alias("whole"), F.col("keeper.whole").alias("earlier"))
     texts = lines.select(F.col("whole").alias("key"), "text")
     checked = (best.join(texts.toDF("k1", "t1"), F.col("whole") == F.col("k1"))
                .join(texts.toDF("k2", "t2"), F.col("earlier") == F.col("k2")))
