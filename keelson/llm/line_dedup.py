@@ -227,23 +227,22 @@ def near_lines(lines: DataFrame) -> DataFrame:
 
     Returns ``whole`` and ``earlier``, the ``whole`` of the earliest such line.
     """
-    item = F.struct("place", "whole")
-    rows = (lines.select("whole", item.alias("item"), _line_variants(F.col("text")).alias("x"))
-            .select("whole", "item", "x.*"))
-    left_out = (rows.select("item", F.posexplode("variants").alias("word", "variant"))
+    rows = lines.select("whole", _line_variants(F.col("text")).alias("x")).select("whole", "x.*")
+    # Variants are by far the most rows, so they carry only the hash of their line.
+    left_out = (rows.select("whole", F.posexplode("variants").alias("word", "variant"))
                 .where("variant is not null"))
-    hashes = rows.select(F.col("item").alias("short"),
+    hashes = rows.select(F.col("whole").alias("short"),
                          F.explode(F.array("whole", "characters")).alias("hash"))
-    replaced = (left_out.groupBy("variant", "word")
-                .agg(F.min("item").alias("first"), F.max("item").alias("last"))
-                .where("first != last")
-                .select(F.col("variant").alias("v"), F.col("word").alias("w")))
+    replaced = (left_out.groupBy(F.col("variant").alias("v"), F.col("word").alias("w"))
+                .agg(F.min("whole").alias("least"), F.max("whole").alias("most"))
+                .where("least != most").select("v", "w"))
     same = (left_out.join(replaced, (F.col("variant") == F.col("v")) & (F.col("word") == F.col("w")))
-            .select(F.xxhash64("variant", "word").alias("group"), "item"))
+            .select(F.xxhash64("variant", "word").alias("group"), "whole"))
     shorter = (left_out.join(hashes, F.col("variant") == F.col("hash"))
-               .select(F.xxhash64("item", "short").alias("group"), F.explode(F.array("item", "short")).alias("item")))
-    best = covered(same.union(shorter).distinct().checkpoint()).select(
-        F.col("item.whole").alias("whole"), F.col("keeper.whole").alias("earlier"))
+               .select(F.xxhash64("whole", "short").alias("group"), F.explode(F.array("whole", "short")).alias("whole")))
+    groups = same.union(shorter).distinct().checkpoint()
+    members = groups.join(lines.select("whole", "place"), "whole").select("group", F.struct("place", "whole").alias("item"))
+    best = covered(members).select(F.col("item.whole").alias("whole"), F.col("keeper.whole").alias("earlier"))
     texts = lines.select(F.col("whole").alias("key"), "text")
     checked = (best.join(texts.toDF("k1", "t1"), F.col("whole") == F.col("k1"))
                .join(texts.toDF("k2", "t2"), F.col("earlier") == F.col("k2")))
