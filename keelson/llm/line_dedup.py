@@ -231,12 +231,13 @@ def near_lines(lines: DataFrame) -> DataFrame:
     # Variants are by far the most rows, so they carry only the hash of their line.
     left_out = (rows.select("whole", F.posexplode("variants").alias("word", "variant"))
                 .where("variant is not null"))
+    dealt = left_out.repartition("variant", "word")
     hashes = rows.select(F.col("whole").alias("short"),
                          F.explode(F.array("whole", "characters")).alias("hash"))
-    replaced = (left_out.groupBy(F.col("variant").alias("v"), F.col("word").alias("w"))
+    replaced = (dealt.groupBy(F.col("variant").alias("v"), F.col("word").alias("w"))
                 .agg(F.min("whole").alias("least"), F.max("whole").alias("most"))
                 .where("least != most").select("v", "w"))
-    same = (left_out.join(replaced, (F.col("variant") == F.col("v")) & (F.col("word") == F.col("w")))
+    same = (dealt.join(replaced, (F.col("variant") == F.col("v")) & (F.col("word") == F.col("w")))
             .select(F.xxhash64("variant", "word").alias("group"), "whole"))
     shorter = (left_out.join(hashes, F.col("variant") == F.col("hash"))
                .select(F.xxhash64("whole", "short").alias("group"), F.explode(F.array("whole", "short")).alias("whole")))
@@ -263,11 +264,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     place = F.struct("id", "line")
     firsts = (found.where("whole is not null").groupBy("whole")
               .agg(F.min(place).alias("place"), F.first("halves").alias("halves")))
-    keys = firsts.select("whole", "place", F.explode(F.array_distinct("halves")).alias("half"))
+    # Both the search for shared halves and the join with them use this one exchange.
+    keys = firsts.select("whole", F.explode(F.array_distinct("halves")).alias("half")).repartition("half")
     shared = (keys.groupBy(F.col("half").alias("common"))
               .agg(F.min("whole").alias("least"), F.max("whole").alias("most")).where("least != most"))
     chosen = (keys.join(shared, F.col("half") == F.col("common"), "left_semi")
-              .select("whole", "place").distinct())
+              .select("whole").distinct().join(firsts.select("whole", "place"), "whole"))
     # Texts are read again only for the documents where a chosen line stands first.
     by_doc = chosen.groupBy(F.col("place.id").alias("doc")).agg(
         F.collect_list(F.struct(F.col("place.line").alias("line"), "whole")).alias("wanted"))
