@@ -211,3 +211,14 @@ def test_upsert_stream_into_a_database_is_idempotent(spark, run):
     again = {r.id: r.follower_cnt for r in
              read_table_parallel(spark, connect, "follower_counts", "id bigint, follower_cnt int", "id", 2).collect()}
     assert again == first and set(first) == {0, 1, 2, 3, 4}
+
+
+def test_records_meet_only_the_commits_near_them(spark, tmp_path):
+    ledger = OffsetLedger(spark, str(tmp_path / "ledger"))
+    ranges = [(1, 9_990, 10_009), (2, 10_010, 30_004), (3, 30_005, 30_005)]
+    for seq, first, last in ranges:
+        ledger.commit_ranges("g", seq, [("a", 0, first, last)], {})
+    log = spark.range(9_980, 30_010).selectExpr("'a' AS topic", "0 AS partition", "id AS offset")
+    audit = jobs.archive_audit(spark, str(tmp_path / "archive"), ledger, "g", log)
+    assert {r.commit_seq: r.expected for r in audit.collect()} == {seq: last - first + 1 for seq, first, last in ranges}
+    assert "_block" in audit._jdf.queryExecution().optimizedPlan().toString()
