@@ -213,6 +213,19 @@ def test_upsert_stream_into_a_database_is_idempotent(spark, run):
     assert again == first and set(first) == {0, 1, 2, 3, 4}
 
 
+def test_commits_do_not_list_the_ledger_each_time(spark, tmp_path, monkeypatch):
+    """Commits that follow another process's compaction still count."""
+    ledger, listed = _ledger(spark, str(tmp_path / "ledger"), {("a", 0): 5}), []
+    files = OffsetLedger._files
+    monkeypatch.setattr(OffsetLedger, "_files", lambda self: listed.append(1) or files(self))
+    ledger.commit_ranges("g", 2, [("a", 0, 5, 9)], {("a", 0): 5})
+    ledger.commit_ranges("g", 3, [("a", 0, 10, 14)], {("a", 0): 10})
+    assert len(listed) <= 1
+    OffsetLedger(spark, str(tmp_path / "ledger")).compact()
+    ledger.commit_ranges("g", 4, [("a", 0, 15, 19)], {("a", 0): 15})
+    assert OffsetLedger(spark, str(tmp_path / "ledger")).snapshot("g") == ({("a", 0): 20}, 4)
+
+
 def test_records_meet_only_the_commits_near_them(spark, tmp_path):
     ledger = OffsetLedger(spark, str(tmp_path / "ledger"))
     ranges = [(1, 9_990, 10_009), (2, 10_010, 30_004), (3, 30_005, 30_005)]
