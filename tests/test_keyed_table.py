@@ -44,6 +44,19 @@ def test_a_small_batch_rewrites_few_buckets(spark, tmp_path):
     assert found == {n: -1 if n < 10 else n for n in range(2000)}
 
 
+def test_small_writes_leave_the_rows_of_a_large_one_alone(spark, tmp_path):
+    users = table(spark, tmp_path, buckets=2)
+    users.merge(spark.createDataFrame([(n, n, None, False) for n in range(2000)], UPDATES))
+    for order in range(1, 9):
+        users.merge(spark.createDataFrame([(n, -order, order, False) for n in range(20)], UPDATES))
+    # A row is rewritten at most as often as the number of small writes can be halved.
+    written = spark.read.option("recursiveFileLookup", "true").parquet(str(tmp_path / "data"))
+    assert written.count() <= 2000 + 8 * 20 * 4
+    fresh = table(spark, tmp_path)
+    assert all(len(stack) <= 5 for stack in fresh._load().values())
+    assert {r.id: r.follower_cnt for r in fresh.read().collect()} == {n: -8 if n < 20 else n for n in range(2000)}
+
+
 def test_order_and_repeats_of_writes_change_nothing(spark, tmp_path):
     batches = [[(1, 10, 1, False), (2, 20, 9, False)], [(1, 11, 3, False), (2, None, 2, True)],
                [(1, None, 2, False), (3, 1, None, False)]]
