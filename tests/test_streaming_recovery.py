@@ -20,7 +20,7 @@ from keelson.sinks.dbapi import SqliteConnector, create_table, read_table_parall
 from keelson.sinks.ledger import OffsetLedger
 from keelson.sources.log import LOG_SCHEMA, LogSource
 from keelson.streaming import jobs
-from keelson.streaming.reliable import verify
+from keelson.streaming.reliable import ReliableBatch, verify
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2025, 12, 1, tzinfo=UTC)
@@ -226,6 +226,19 @@ def test_commits_do_not_list_the_ledger_each_time(spark, tmp_path, monkeypatch):
     assert OffsetLedger(spark, str(tmp_path / "ledger")).snapshot("g") == ({("a", 0): 20}, 4)
 
 
+def test_only_a_batch_with_copies_is_written_with_a_join(spark, tmp_path):
+    ledger, written = _ledger(spark, str(tmp_path / "ledger"), {("a", 0): 3}), []
+
+    def write(rows, seq):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        written.append(("Join" in plan, sorted((r.topic, r.partition, r.offset) for r in rows.collect())))
+
+    runner = ReliableBatch(ledger, "g", write)
+    runner(spark.createDataFrame(_records("a", 0, range(6)) + _records("b", 7, [0]), LOG_SCHEMA), 0)
+    runner(spark.createDataFrame(_records("a", 0, [5, 6, 6, 7]), LOG_SCHEMA), 1)
+    assert written == [(False, [("a", 0, 3), ("a", 0, 4), ("a", 0, 5), ("b", 7, 0)]), (True, [("a", 0, 6), ("a", 0, 7)])]
+
+
 def test_records_meet_only_the_commits_near_them(spark, tmp_path):
     ledger = OffsetLedger(spark, str(tmp_path / "ledger"))
     ranges = [(1, 9_990, 10_009), (2, 10_010, 30_004), (3, 30_005, 30_005)]
