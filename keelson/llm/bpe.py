@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -42,9 +43,9 @@ def piece_pattern() -> re.Pattern:
 
 #: Pieces that a worker remembers before it starts afresh, characters that it splits at a time, and
 #: symbols merged side by side.  They bound its memory and do not change results.
-KNOWN_PIECES = 600_000
-SPLIT_CHARACTERS = 1 << 21
-MERGED_CELLS = 1 << 19
+KNOWN_PIECES = 300_000
+SPLIT_CHARACTERS = 1 << 20
+MERGED_CELLS = 1 << 17
 
 #: Longest piece, in bytes, that is merged side by side with others.
 WIDEST_MERGED = 64
@@ -248,6 +249,19 @@ class Tokenizer(dict):
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode(errors="replace")
 
 
+def parts_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The values of all batches, in order, as arrays of about ``SPLIT_CHARACTERS`` bytes.
+
+    The ids of a text take more room than the text, so a worker holds those of one part only.
+    """
+    for values in batches:
+        sizes = pc.fill_null(pc.binary_length(values), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // SPLIT_CHARACTERS
+        cuts = (np.flatnonzero(np.diff(part)) + 1).tolist()
+        for start, end in zip([0, *cuts], [*cuts, len(values)]):
+            yield values[start:end]
+
+
 @lru_cache(maxsize=1)
 def _tokenizer(definition: str) -> Tokenizer:
     """One tokenizer per worker process, with the pieces it remembers."""
@@ -268,21 +282,21 @@ class BytePairCodec:
         @F.arrow_udf("binary")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokenizer = _tokenizer(definition.value)
-            for texts in batches:
+            for texts in parts_of(batches):
                 yield pa.array(tokenizer.encode_all(t.as_py() or "" for t in texts),
                                pa.binary(), size=len(texts))
 
         @F.arrow_udf("string")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokenizer = _tokenizer(definition.value)
-            for ids in batches:
+            for ids in parts_of(batches):
                 yield pa.array((tokenizer.decode(i.as_py() or b"") for i in ids), pa.string(),
                                size=len(ids))
 
         @F.arrow_udf("ids binary, decoded string")
         def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokenizer = _tokenizer(definition.value)
-            for texts in batches:
+            for texts in parts_of(batches):
                 ids = pa.array(tokenizer.encode_all(t.as_py() or "" for t in texts), pa.binary(),
                                size=len(texts))
                 decoded = pa.array((tokenizer.decode(i.as_py()) for i in ids), pa.string(),
