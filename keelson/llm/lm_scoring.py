@@ -7,12 +7,12 @@ in powers of two, and expectation-maximisation learns it on documents whose own
 No table of counts fits one machine, so documents are scored in blocks.  Each block asks for the counts
 of its distinct n-grams.  The requests are cut by ranges of the n-gram's hash, summed per range, and the
 answers go back to the blocks in the order asked.  What is shuffled are packed arrays of distinct
-n-grams, never one row per token.
+n-grams, never one row per token, and texts that were compressed once for all steps that read them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -49,17 +49,29 @@ def fold(id_col: Column) -> Column:
     return F.coalesce(F.crc32(id_col.cast("string")) % FOLDS, F.lit(FOLDS - 1))
 
 
+def compressed(text: Column) -> Column:
+    """Each text in UTF-8, compressed on its own; null counts as empty."""
+    @F.arrow_udf("binary")
+    def compress(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array((zstandard.compress((t.as_py() or "").encode(), 1) for t in texts), pa.binary(),
+                           size=len(texts))
+    return compress(text)
+
+
 class Block:
     """The tokens of a block's documents, and its distinct unigrams and bigrams.
 
     A-Z is lower-cased and words are separated by ASCII white space.
     """
 
-    def __init__(self, texts: list[str | None]):
+    def __init__(self, texts: pa.ChunkedArray):
+        """``texts`` as :func:`compressed` gives them."""
         parts = []
-        for text in texts:
-            words = (text or "").encode().lower().split()
-            parts += [np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words)), [END]]
+        for chunk in texts.chunks:
+            for text in chunk:
+                words = zstandard.decompress(text.as_py()).lower().split()
+                parts += [np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words)), [END]]
         lengths = np.array([len(p) + 1 for p in parts[::2]])
         tokens = np.concatenate(parts).astype(np.uint64)
         self.starts, self.lengths = np.cumsum(lengths) - lengths, lengths
@@ -95,7 +107,7 @@ def _requests(ranges: int) -> Callable[[pa.Table], pa.Table]:
     bounds = np.array([n * (1 << 64) // ranges for n in range(1, ranges)], np.uint64)
 
     def ask(docs: pa.Table) -> pa.Table:
-        block = Block(docs["text"].to_pylist())
+        block = Block(docs["text"])
         learnt = np.array(docs["fold"].to_pylist()) != HELD_OUT_FOLD
         rows = []
         for order, grams in enumerate(block.grams):
@@ -197,12 +209,12 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ship_package(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length(text_col)), F.count(F.lit(1))).first()
     blocks = 1 + (size[0] or 0) // BLOCK_BYTES
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                       fold(F.col(id_col)).alias("fold"))
+    rows = docs.select(F.col(id_col).alias("id"), compressed(F.col(text_col)).alias("text"),
+                       F.octet_length(text_col).alias("bytes"), fold(F.col(id_col)).alias("fold"))
     tuning = F.when(F.col("fold") == TUNING_FOLD, blocks).otherwise(0)
     # The tuning fold is small, so fewer blocks hold it.
     number = F.when(F.col("fold") == TUNING_FOLD, 1 + blocks // FOLDS).otherwise(blocks)
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("id", F.octet_length("text")), number) + tuning)
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "bytes"), number) + tuning).drop("bytes")
 
     answers = (rows.groupBy("block").applyInArrow(
         _requests(int(blocks * RANGES_PER_BLOCK)),
@@ -212,7 +224,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     tokens, types = tokens or 0, types or 0
 
     def tune(docs: pa.Table, found: pa.Table) -> pa.Table:
-        block = Block(docs["text"].to_pylist())
+        block = Block(docs["text"])
         tuned = _gather(found, "tuned")
         kept = [total - own for total, own in zip(_gather(found, "totals"), tuned)]
         _, base, after, before = _estimates(block, kept, tokens, types)
@@ -230,7 +242,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     weights = np.array(learn_weights([tuple(e) for e in events]))
 
     def score(docs: pa.Table, found: pa.Table) -> pa.Table:
-        block = Block(docs["text"].to_pylist())
+        block = Block(docs["text"])
         own, base, after, before = _estimates(block, _gather(found, "totals"), tokens, types)
         weight = weights[_bucket(before)]
 
