@@ -76,7 +76,7 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     labels = read_table(spark, root, "labels").select(F.col("doc_id").alias("id"), "toxic")
     model = toxicity.fit(docs.select(F.col("doc_id").alias("id"), "text"), labels)
     return (docs.select("doc_id", toxicity.severity(docs, F.col("text"), model).alias("severity"))
-            .withColumn("toxic", F.col("severity") >= toxicity.REJECT_FROM))
+            .withColumn("toxic", F.col("severity") >= model.reject_from))
 
 
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     work_dir(spark)
     labels = read_table(spark, root, "labels").select(F.col("doc_id").alias("id"), "toxic")
     model = toxicity.fit(docs.select(F.col("doc_id").alias("id"), "text"), labels)
-    return docs.where(toxicity.severity(docs, F.col("text"), model) < toxicity.REJECT_FROM)
+    return docs.where(toxicity.severity(docs, F.col("text"), model) < model.reject_from)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -4,6 +4,9 @@ Severity has ordered grades: 0 for clean, 1 for toxic, 2 for toxic throughout.
 is shared by all grades, and ordered thresholds separate them:
 ``P(grade >= k) = sigmoid(score - threshold_k)``.  The expected grade is the severity of a text.
 
+Expected grades are low where toxic texts are rare, so the grade from which a text is rejected is
+learned too: the least that spares nearly all texts labelled clean.
+
 The model is fitted on a bounded sample of labelled documents.  Spark counts their words and picks
 the words that tell the labels apart, so that only a small sparse matrix reaches the driver.
 """
@@ -30,18 +33,21 @@ VOCABULARY = 2_000
 LEAST_EVIDENCE = 16.0
 LEAST_DOCUMENTS = 3
 
-#: Expected grade from which a document is rejected.
+#: Expected grade from which a document is rejected at the latest, and the share of the documents
+#: labelled clean that a lower one must spare.
 REJECT_FROM = 0.3
+SPARED_CLEAN = 0.99
 
 TOKEN = r"[\p{L}\p{N}]+"
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Word weights and ascending thresholds of a cumulative-link model."""
+    """Word weights and ascending thresholds of a cumulative-link model, and where it rejects."""
 
     weights: dict[str, float]
     thresholds: tuple[float, ...]
+    reject_from: float = REJECT_FROM
 
     def severity(self, text: str) -> float:
         """Expected grade of a text, between 0 and the number of thresholds."""
@@ -50,7 +56,7 @@ class SeverityModel:
             if word in self.weights:
                 counts[word] = counts.get(word, 0) + 1
         score = sum(self.weights[w] * feature(n) for w, n in counts.items())
-        return float(sum(1 / (1 + np.exp(np.clip(t - score, -30, 30))) for t in self.thresholds))
+        return float(expected_grade(score, self.thresholds))
 
 
 def feature(count):
@@ -58,6 +64,18 @@ def feature(count):
     return np.log2(1 + count)
 
 
+def expected_grade(score, thresholds):
+    """Expected grade at a score, or at each of an array of scores."""
+    return sum(1 / (1 + np.exp(np.clip(t - score, -30, 30))) for t in thresholds)
+
+
+def rejection_grade(clean: np.ndarray, floor: float) -> float:
+    """The grade from which to reject, given those of clean texts and of a text without telling words."""
+    spared = max(float(np.quantile(clean, SPARED_CLEAN, method="higher")), floor)
+    # Sums of the same weights may differ in their last digits.
+    return min(REJECT_FROM, spared + 1e-6)
+
+
 def sample_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Word counts of the sampled labelled documents: ``id``, ``toxic``, ``word``, ``count``.
 
@@ -148,7 +166,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> SeverityModel:
     order = np.lexsort((columns, rows))
     weights, thresholds = fit_ordinal(rows[order], columns[order], feature(counts[order]),
                                       is_toxic.astype(int) + heavy, len(names), 3)
-    return SeverityModel(dict(zip(names, weights.tolist())), tuple(thresholds.tolist()))
+    grades = expected_grade(np.bincount(rows, weights[columns] * feature(counts), len(sizes)), thresholds)
+    return SeverityModel(dict(zip(names, weights.tolist())), tuple(thresholds.tolist()),
+                         rejection_grade(grades[~is_toxic], float(expected_grade(0.0, thresholds))))
 
 
 def severity(docs: DataFrame, text: Column, model: SeverityModel) -> Column:
