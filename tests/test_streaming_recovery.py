@@ -226,6 +226,19 @@ def test_commits_do_not_list_the_ledger_each_time(spark, tmp_path, monkeypatch):
     assert OffsetLedger(spark, str(tmp_path / "ledger")).snapshot("g") == ({("a", 0): 20}, 4)
 
 
+def test_a_commit_is_one_file_and_needs_no_spark_job(spark, tmp_path):
+    ledger = _ledger(spark, str(tmp_path / "ledger"), {("a", 0): 5})
+    held = set(ledger._files())
+    spark.sparkContext.setJobGroup("commit", "one commit")
+    try:
+        ledger.commit_ranges("g", 2, [("a", 0, 5, 9), ("a", 1, 0, 3)], {("a", 0): 5})
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("commit")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(set(ledger._files()) - held) == 1
+    assert OffsetLedger(spark, str(tmp_path / "ledger")).snapshot("g") == ({("a", 0): 10, ("a", 1): 4}, 2)
+
+
 def test_only_a_batch_with_copies_is_written_with_a_join(spark, tmp_path):
     ledger, written = _ledger(spark, str(tmp_path / "ledger"), {("a", 0): 3}), []
 
